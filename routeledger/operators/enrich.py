@@ -215,3 +215,9 @@ def prepare_trips(current: DataFrame, distances: DataFrame, capacities: DataFram
     return (with_period_rate(enriched, rates)
             .withColumn("month", month_start("trip_date"))
             .select(*PREPARED_COLUMNS))
+
+
+def unit_numbers(roster: DataFrame) -> DataFrame:
+    """Each distinct non-null unit label of the roster with its short unit number."""
+    labels = roster.where(F.col("unit_label").isNotNull()).select("unit_label").distinct()
+    return labels.select("unit_label", unit_from_label("unit_label").alias("fleet_unit"))

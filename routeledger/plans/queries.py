@@ -9,8 +9,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from routeledger.operators import enrich, plan_fact, trips
+from routeledger.operators import audits, completion, damage, enrich, incidents, plan_fact, trips
 from routeledger.sources.tables import TransitTables
 
 
@@ -152,3 +153,248 @@ def route_loss_ranking(spark: SparkSession, root: str) -> DataFrame:
 def route_month_valuation(spark: SparkSession, root: str) -> DataFrame:
     """Monthly km, revenue and penalty per route."""
     return plan_fact.route_month_valuation(prepared_trips(spark, root))
+
+
+# ---------------------------------------------------------------- completion
+
+def completion_base(spark: SparkSession, root: str) -> DataFrame:
+    """Plan, fact and percent per route, fleet unit, day and site."""
+    return completion.completion_base(prepared_trips(spark, root))
+
+
+def completion_route_day(spark: SparkSession, root: str) -> DataFrame:
+    """Completion per fleet unit, route and day across sites."""
+    return completion.completion_route_day(completion_base(spark, root))
+
+
+def completion_unit_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily completion per fleet unit across its routes."""
+    return completion.completion_unit_day(completion_route_day(spark, root))
+
+
+def completion_month_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Month completion per fleet unit and route, and per fleet unit."""
+    return completion.completion_month_totals(completion_route_day(spark, root))
+
+
+def completion_site_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Month completion per site and fleet unit, and per site."""
+    return completion.completion_site_summary(completion_base(spark, root))
+
+
+def completion_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Supervisor sheet: route and unit-total rows by day of month with a month-total column."""
+    return completion.completion_pivot(completion_base(spark, root))
+
+
+def duty_completion(spark: SparkSession, root: str) -> DataFrame:
+    """Completion per route and duty over each month."""
+    return completion.duty_completion(prepared_trips(spark, root))
+
+
+def route_shortfall_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive days on which a route delivered under 90% of plan."""
+    return completion.route_shortfall_streaks(prepared_trips(spark, root))
+
+
+def approx_completion_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily route completion per month."""
+    return completion.approx_completion_quantiles(prepared_trips(spark, root))
+
+
+# ---------------------------------------------------------------- incidents and damage
+
+def _facts(spark: SparkSession, root: str, with_site: bool = True) -> DataFrame:
+    t = _tables(spark, root)
+    return incidents.incident_facts(t.forecast_incidents, t.confirmed_incidents, t.forecast_prices,
+                                    t.confirmed_prices, t.event_rules, t.fleet_units if with_site else None)
+
+
+def incidents_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast incidents that count toward damage."""
+    return (incidents.forecast_selection(_tables(spark, root).forecast_incidents)
+            .select(*incidents.INCIDENT_COLUMNS))
+
+
+def incidents_confirmed(spark: SparkSession, root: str) -> DataFrame:
+    """Confirmed incidents that count toward damage."""
+    return (incidents.confirmed_selection(_tables(spark, root).confirmed_incidents)
+            .select(*incidents.INCIDENT_COLUMNS))
+
+
+def join_incident_price(spark: SparkSession, root: str) -> DataFrame:
+    """Counted incidents of both registers with their price rows."""
+    t = _tables(spark, root)
+    rows = incidents.priced(incidents.counted_incidents(t.forecast_incidents, t.confirmed_incidents),
+                            incidents.stacked_prices(t.forecast_prices, t.confirmed_prices))
+    return rows.select("register", "id", "event_date", "route", "event", "reason", "department", "damage",
+                       "unit_label", "trip_price")
+
+
+def impute_damage(spark: SparkSession, root: str) -> DataFrame:
+    """Priced incidents with missing damage estimated from price and penalty rules."""
+    return _facts(spark, root, with_site=False).select("register", "id", "trip_price", "damage_in", "damage")
+
+
+def impute_department(spark: SparkSession, root: str) -> DataFrame:
+    """Priced incidents with a missing department filled from the event type."""
+    return _facts(spark, root, with_site=False).select("register", "id", "event", "department_in", "department")
+
+
+def classify_responsibility(spark: SparkSession, root: str) -> DataFrame:
+    """Priced incidents assigned to a responsibility group."""
+    return _facts(spark, root, with_site=False).select("register", "id", "department", "reason", "grp")
+
+
+def unclassified_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents no rule classifies, with the department test of each rule."""
+    facts = _facts(spark, root, with_site=False).where(F.col("grp") == "unknown")
+    return facts.select("register", "id", "department", "reason", *incidents.rule_flags(F.col("department")))
+
+
+def join_unit_site(spark: SparkSession, root: str) -> DataFrame:
+    """Counted incidents of both registers with their unit's depot site."""
+    t = _tables(spark, root)
+    counted = incidents.counted_incidents(t.forecast_incidents, t.confirmed_incidents)
+    return incidents.with_unit_site(counted, t.fleet_units).select("register", "id", "unit_label", "site")
+
+
+def damage_by_site_group(spark: SparkSession, root: str) -> DataFrame:
+    """Daily damage and distinct incidents per register, site and group."""
+    return damage.damage_by_site_group(_facts(spark, root))
+
+
+def damage_all_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Daily damage and incidents per register and group across sites."""
+    return damage.damage_all_sites(damage_by_site_group(spark, root))
+
+
+def department_damage_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly damage and incidents per register and group."""
+    return damage.department_damage_monthly(_facts(spark, root, with_site=False))
+
+
+def forecast_confirmed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast against confirmed damage per month and group."""
+    return damage.forecast_confirmed_reconciliation(department_damage_monthly(spark, root))
+
+
+def incident_price_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Counted incidents whose price is missing, repeated or null."""
+    t = _tables(spark, root)
+    return damage.price_anomalies(incidents.counted_incidents(t.forecast_incidents, t.confirmed_incidents),
+                                  incidents.stacked_prices(t.forecast_prices, t.confirmed_prices))
+
+
+def late_incident_report(spark: SparkSession, root: str) -> DataFrame:
+    """How late incidents are recorded, per register and month."""
+    t = _tables(spark, root)
+    return damage.late_incident_report(incidents.all_incidents(t.forecast_incidents, t.confirmed_incidents))
+
+
+def incident_lateness_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    """Daily forecast incidents and damage closing three days after each day."""
+    return damage.lateness_cutoff_daily(_facts(spark, root, with_site=False))
+
+
+def approx_distinct_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct incidents per register, site and day."""
+    t = _tables(spark, root)
+    rows = incidents.with_unit_site(incidents.all_incidents(t.forecast_incidents, t.confirmed_incidents),
+                                    t.fleet_units)
+    return damage.approx_distinct_incidents(rows)
+
+
+def _matrices(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    t = _tables(spark, root)
+    prepared = prepared_trips(spark, root)
+    daily = plan_fact.daily_totals(prepared)
+    daily_by_site = plan_fact.daily_totals(prepared, by_site=True)
+    by_site = damage.damage_by_site_group(_facts(spark, root))
+    all_sites = damage.damage_all_sites(by_site)
+    cal = damage.report_calendar((all_sites, "event_date"), (daily, "trip_date"))
+    overall = damage.damage_matrix(cal, all_sites, daily)
+    per_site = damage.damage_matrix_by_site(damage.site_calendar(cal, damage.site_names(t.fleet_units)),
+                                            by_site, daily_by_site)
+    return overall, per_site
+
+
+def damage_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Daily responsibility matrix for the whole operator."""
+    return _matrices(spark, root)[0]
+
+
+def damage_matrix_by_site(spark: SparkSession, root: str) -> DataFrame:
+    """Daily responsibility matrix per depot site."""
+    return _matrices(spark, root)[1]
+
+
+def damage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily responsibility matrix overall (scope all) and per site."""
+    overall, per_site = _matrices(spark, root)
+    return damage.damage_report_rows(overall, per_site)
+
+
+def damage_per_lost_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast incident damage against lost trips per route and day."""
+    valuation = plan_fact.plan_fact_valuation(plan_fact.plan_fact_counts(prepared_trips(spark, root)))
+    return damage.damage_per_lost_trip(valuation, _facts(spark, root, with_site=False))
+
+
+def site_daily_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Daily delivery, loss, penalty and incident damage per site."""
+    daily_by_site = plan_fact.daily_totals(prepared_trips(spark, root), by_site=True)
+    return damage.site_daily_scorecard(daily_by_site, damage.damage_by_site_group(_facts(spark, root)))
+
+
+# ---------------------------------------------------------------- audits
+
+def enrichment_gap_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and route, prepared trips lacking each enrichment."""
+    return audits.enrichment_gap_audit(prepared_trips(spark, root))
+
+
+def roster_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and route, trips matched by duty, by fallback, or without roster."""
+    t = _tables(spark, root)
+    dated = trips.current_trips(t.trip_records).where("trip_date IS NOT NULL")
+    return audits.roster_coverage(enrich.with_roster(dated, t.duty_roster))
+
+
+def route_catalogue_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Trip routes missing from a route dimension, with near misses flagged."""
+    t = _tables(spark, root)
+    return audits.route_catalogue_mismatch(trips.current_trips(t.trip_records), t.route_distances,
+                                           t.route_capacities, t.route_rates, t.duty_roster)
+
+
+def unit_site_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Roster rows whose site disagrees with their unit's registered site."""
+    t = _tables(spark, root)
+    return audits.unit_site_conflicts(t.duty_roster, t.fleet_units)
+
+
+def top_failure_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """The most frequent failure reasons per month with their share."""
+    return audits.top_failure_reasons(prepared_trips(spark, root))
+
+
+def trip_audit_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A seeded random sample of up to 20 trips per route and month."""
+    return audits.trip_audit_sample(current_trips(spark, root))
+
+
+def consolidate_trip_exports(spark: SparkSession, root: str) -> DataFrame:
+    """The current trip table: one row per trip, latest export wins."""
+    return current_trips(spark, root)
+
+
+def prepare_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Prepared trips (enriched, by month)."""
+    return prepared_trips(spark, root)
+
+
+def unit_from_label(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct roster unit label with its short fleet unit number."""
+    roster = _tables(spark, root).duty_roster
+    return enrich.unit_numbers(roster)
