@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeledger.functions.text import normalise_reason, route_key_upper
-from routeledger.operators.joins import bounded_broadcast
+from routeledger.operators.joins import bounded_broadcast, input_sizes
 
 DIMENSIONS = ("distances", "capacities", "rates", "roster")
 
@@ -60,8 +60,9 @@ def route_catalogue_mismatch(current: DataFrame, distances: DataFrame, capacitie
 
 def unit_site_conflicts(roster: DataFrame, fleet_units: DataFrame) -> DataFrame:
     """Roster rows whose site differs from the site registered for their unit (null against a value differs)."""
+    units_rows = input_sizes({"fleet_units": (fleet_units, None)})["fleet_units"]
     units = bounded_broadcast(fleet_units.select(F.col("unit_label").alias("fu_label"),
-                                                 F.col("site").alias("registered_site")), fleet_units)
+                                                 F.col("site").alias("registered_site")), units_rows)
     r = roster.where(F.col("unit_label").isNotNull())
     joined = r.join(units, r["unit_label"] == units["fu_label"], "left")
     return (joined.where(~F.col("site").eqNullSafe(F.col("registered_site")))

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeledger import schemas
+from routeledger.operators import trips as trips_sql
 from routeledger.functions.dates import month_start, parse_service_date
 from routeledger.functions.text import digits_key, route_key_upper, unit_from_label
-from routeledger.operators.joins import bounded_broadcast
+from routeledger.operators.joins import bounded_broadcast, input_sizes
 from routeledger.rules import DEFAULT_RULES, ReportRules
 
 PREPARED_COLUMNS = (
@@ -25,6 +26,22 @@ PREPARED_COLUMNS = (
 )
 
 
+def lookup_sizes(distances: DataFrame | None = None, capacities: DataFrame | None = None,
+                 rates: DataFrame | None = None, roster: DataFrame | None = None) -> dict[str, int]:
+    """Upper bounds on the rows of each reduced lookup, measured together in one job."""
+    frames: dict = {}
+    if distances is not None:
+        frames["distances"] = (distances, None)
+    if capacities is not None:
+        frames["capacities"] = (capacities, None)
+    if rates is not None:
+        frames["rates"] = (rates, None)
+    if roster is not None:
+        frames["roster"] = (roster, None)
+        frames["roster_duties"] = (roster, F.size("duties"))
+    return input_sizes(frames)
+
+
 # ---------------------------------------------------------------- reasons
 
 def clear_excused_reason(reason: Column, rules: ReportRules = DEFAULT_RULES) -> Column:
@@ -79,8 +96,8 @@ def distance_intervals(distances: DataFrame) -> DataFrame:
             .select("route", "valid_from", "valid_to", "km_outbound", "km_inbound", "row_no"))
 
 
-def with_asof_distance(trips: DataFrame, distances: DataFrame,
-                       rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+def with_asof_distance(trips: DataFrame, distances: DataFrame, rules: ReportRules = DEFAULT_RULES,
+                       sizes: dict[str, int] | None = None) -> DataFrame:
     """Attach ``distance_km``: the version in force on the trip date, by direction.
 
     Backward, inclusive as-of join expressed as an equi-join on route plus a range
@@ -88,7 +105,8 @@ def with_asof_distance(trips: DataFrame, distances: DataFrame,
     most one version. Outbound directions take ``km_outbound``, any other non-null
     direction ``km_inbound``; a null direction or no earlier version gives null.
     """
-    iv = bounded_broadcast(distance_intervals(distances).alias("iv"), distances)
+    sizes = sizes or lookup_sizes(distances=distances)
+    iv = bounded_broadcast(distance_intervals(distances).alias("iv"), sizes["distances"])
     t = trips.alias("t")
     cond = ((F.col("t.route") == F.col("iv.route"))
             & (F.col("t.trip_date") >= F.col("iv.valid_from"))
@@ -119,16 +137,16 @@ def roster_lookups(roster: DataFrame) -> tuple[DataFrame, DataFrame]:
     return by_duty, by_day
 
 
-def with_roster(trips: DataFrame, roster: DataFrame) -> DataFrame:
+def with_roster(trips: DataFrame, roster: DataFrame, sizes: dict[str, int] | None = None) -> DataFrame:
     """Attach ``match`` (duty, fallback or none), ``roster_id``, ``fleet_unit`` and ``site``.
 
     The trip's duty matches when a roster row of its route and day lists the same
     integer; otherwise the day's first row is used; otherwise everything is null.
     """
+    sizes = sizes or lookup_sizes(roster=roster)
     by_duty, by_day = roster_lookups(roster)
-    by_duty = bounded_broadcast(by_duty, roster.select("duties").where(F.col("duties").isNotNull())
-                                .select(F.explode("duties")))
-    by_day = bounded_broadcast(by_day, roster)
+    by_duty = bounded_broadcast(by_duty, sizes["roster_duties"])
+    by_day = bounded_broadcast(by_day, sizes["roster"])
     t = trips.withColumn("_duty_key", digits_key("duty")).alias("t")
     joined = (t.join(by_duty.alias("d"),
                      (F.col("t.route") == F.col("d.route"))
@@ -171,7 +189,7 @@ def rates_long(rates: DataFrame) -> DataFrame:
     return (rates.select(route_key_upper("route").alias("route_key"), F.inline(entries)))
 
 
-def with_period_rate(trips: DataFrame, rates: DataFrame) -> DataFrame:
+def with_period_rate(trips: DataFrame, rates: DataFrame, sizes: dict[str, int] | None = None) -> DataFrame:
     """Attach ``rate``: the trip date's period column of every rate row whose upper-cased route matches.
 
     Only the rate side is upper-cased, so a trip route with lower-case letters finds
@@ -181,7 +199,8 @@ def with_period_rate(trips: DataFrame, rates: DataFrame) -> DataFrame:
     periods = rate_periods(rates)
     sheet = rates.select(route_key_upper("route").alias("route_key"),
                          *[F.col(name).cast("decimal(8,4)").alias(name) for name, _, _ in periods])
-    sheet = bounded_broadcast(sheet.alias("r"), rates)
+    sizes = sizes or lookup_sizes(rates=rates)
+    sheet = bounded_broadcast(sheet.alias("r"), sizes["rates"])
     t = trips.alias("t")
     d = F.col("t.trip_date")
     rate = F.lit(None).cast("decimal(8,4)")
@@ -208,11 +227,12 @@ def prepare_trips(current: DataFrame, distances: DataFrame, capacities: DataFram
     trips = (trips_for_reports(current, rules)
              .select("trip_id", "route", "trip_date", clear_excused_reason(F.col("reason"), rules).alias("reason"),
                      "direction", "planned_start", "duty"))
-    cap = bounded_broadcast(route_capacity(capacities).alias("c"), capacities)
+    sizes = lookup_sizes(distances=distances, capacities=capacities, rates=rates, roster=roster)
+    cap = bounded_broadcast(route_capacity(capacities).alias("c"), sizes["capacities"])
     with_cap = (trips.alias("t").join(cap, F.col("t.route") == F.col("c.route"), "left")
                 .select("t.*", F.col("c.capacity")))
-    enriched = with_roster(with_asof_distance(with_cap, distances, rules), roster)
-    return (with_period_rate(enriched, rates)
+    enriched = with_roster(with_asof_distance(with_cap, distances, rules, sizes), roster, sizes)
+    return (with_period_rate(enriched, rates, sizes)
             .withColumn("month", month_start("trip_date"))
             .select(*PREPARED_COLUMNS))
 
@@ -221,3 +241,146 @@ def unit_numbers(roster: DataFrame) -> DataFrame:
     """Each distinct non-null unit label of the roster with its short unit number."""
     labels = roster.where(F.col("unit_label").isNotNull()).select("unit_label").distinct()
     return labels.select("unit_label", unit_from_label("unit_label").alias("fleet_unit"))
+
+
+# DuckDB statement of the prepared trips, used to check the Spark plan. It takes a
+# different route on purpose: an ASOF join for distances, a candidate join ranked
+# by a window for the roster, and a CASE over the sheet's period columns for rates.
+PREPARED_TRIPS_SQL_CTE = trips_sql.CURRENT_TRIPS_SQL_CTE + r""",
+rep AS (
+    SELECT trip_id, route, trip_date,
+           CASE WHEN regexp_matches(reason, '(?i)р/с') THEN NULL ELSE reason END AS reason,
+           direction, planned_start, duty, month,
+           CASE WHEN regexp_full_match(duty, '[0-9]+') THEN coalesce(nullif(ltrim(duty, '0'), ''), '0') END AS duty_key
+    FROM cur_m WHERE trip_date IS NOT NULL AND route <> '557'
+),
+cap AS (
+    SELECT route, capacity FROM (
+        SELECT *, row_number() OVER (PARTITION BY route ORDER BY row_no DESC) AS rn FROM route_capacities)
+    WHERE rn = 1
+),
+dv AS (
+    SELECT * FROM (
+        SELECT route, d, km_outbound, km_inbound, row_number() OVER (PARTITION BY route, d ORDER BY row_no) AS rn
+        FROM (SELECT *, CASE WHEN regexp_full_match(effective_date, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
+                             THEN CAST(try_strptime(effective_date, '%d.%m.%Y') AS DATE) END AS d
+              FROM route_distances))
+    WHERE rn = 1 AND d IS NOT NULL
+),
+with_dist AS (
+    SELECT t.*, CASE WHEN t.direction IS NULL THEN NULL
+                     WHEN t.direction IN ('от НП', 'Прямое', 'НП') THEN dv.km_outbound
+                     ELSE dv.km_inbound END AS distance_km
+    FROM rep t ASOF LEFT JOIN dv ON t.route = dv.route AND t.trip_date >= dv.d
+),
+cand AS (
+    SELECT t.trip_id, r.roster_id, r.unit_label, r.site,
+           row_number() OVER (
+               PARTITION BY t.trip_id
+               ORDER BY CASE WHEN t.duty_key IS NOT NULL AND list_contains(
+                            list_transform(r.duties, lambda x: CASE WHEN regexp_full_match(x, '[0-9]+')
+                                                          THEN coalesce(nullif(ltrim(x, '0'), ''), '0') END),
+                            t.duty_key) THEN 0 ELSE 1 END,
+                        r.roster_id) AS rn,
+           CASE WHEN t.duty_key IS NOT NULL AND list_contains(
+                    list_transform(r.duties, lambda x: CASE WHEN regexp_full_match(x, '[0-9]+')
+                                                  THEN coalesce(nullif(ltrim(x, '0'), ''), '0') END),
+                    t.duty_key) THEN 'duty' ELSE 'fallback' END AS match
+    FROM rep t JOIN duty_roster r ON r.route = t.route AND r.roster_date = t.trip_date
+),
+roster_pick AS (
+    SELECT trip_id, roster_id, match, site,
+           nullif(regexp_extract(unit_label, '([^\s\pZ]+)[\s\pZ]*$', 1), '') AS fleet_unit
+    FROM cand WHERE rn = 1
+),
+prepared AS (
+    SELECT t.trip_id, t.route, t.trip_date, t.reason, t.direction, t.planned_start, t.duty,
+           t.distance_km, c.capacity,
+           CASE WHEN t.trip_date BETWEEN DATE '2024-10-01' AND DATE '2024-12-31' THEN r.rate_20241001_20241231
+                WHEN t.trip_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31' THEN r.rate_20250101_20250331
+                WHEN t.trip_date BETWEEN DATE '2025-04-01' AND DATE '2025-06-30' THEN r.rate_20250401_20250630
+           END AS rate,
+           p.fleet_unit, p.site, t.month
+    FROM with_dist t
+    LEFT JOIN cap c ON c.route = t.route
+    LEFT JOIN roster_pick p ON p.trip_id = t.trip_id
+    LEFT JOIN route_rates r ON upper(r.route) = t.route
+)
+"""
+
+PREPARE_TRIPS_SQL = PREPARED_TRIPS_SQL_CTE + """
+SELECT * FROM prepared
+"""
+
+TRIPS_CLEAR_REASONS_SQL = trips_sql.CURRENT_TRIPS_SQL_CTE + r"""
+SELECT trip_id, reason AS reason_raw,
+       CASE WHEN regexp_matches(reason, '(?i)р/с') THEN NULL ELSE reason END AS reason,
+       (CASE WHEN regexp_matches(reason, '(?i)р/с') THEN NULL ELSE reason END) IS NULL AS completed
+FROM cur_m
+"""
+
+JOIN_CAPACITY_SQL = """
+SELECT route, capacity FROM (
+    SELECT *, row_number() OVER (PARTITION BY route ORDER BY row_no DESC) AS rn FROM route_capacities)
+WHERE rn = 1
+"""
+
+ASOF_DISTANCE_SQL = PREPARED_TRIPS_SQL_CTE.replace("FROM cur_m WHERE trip_date IS NOT NULL AND route <> '557'",
+                                                   "FROM cur_m WHERE trip_date IS NOT NULL") + """
+SELECT trip_id, route, trip_date, direction, distance_km FROM with_dist
+"""
+
+ASSIGN_ROSTER_SQL = PREPARED_TRIPS_SQL_CTE.replace("FROM cur_m WHERE trip_date IS NOT NULL AND route <> '557'",
+                                                   "FROM cur_m WHERE trip_date IS NOT NULL") + """
+SELECT t.trip_id, coalesce(p.match, 'none') AS match, p.roster_id, p.fleet_unit, p.site
+FROM rep t LEFT JOIN roster_pick p ON p.trip_id = t.trip_id
+"""
+
+LATEST_DISTANCE_VERSION_SQL = r"""
+SELECT route, d AS effective_date, km_outbound, km_inbound, row_no FROM (
+    SELECT *, row_number() OVER (PARTITION BY route ORDER BY d DESC, row_no) AS rn
+    FROM (SELECT *, CASE WHEN regexp_full_match(effective_date, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
+                         THEN CAST(try_strptime(effective_date, '%d.%m.%Y') AS DATE) END AS d
+          FROM route_distances)
+    WHERE d IS NOT NULL AND d <= DATE '2025-06-30')
+WHERE rn = 1
+"""
+
+DISTANCE_VALIDITY_INTERVALS_SQL = r"""
+WITH v AS (
+    SELECT * FROM (
+        SELECT route, d, km_outbound, km_inbound, row_no,
+               row_number() OVER (PARTITION BY route, d ORDER BY row_no) AS rn
+        FROM (SELECT *, CASE WHEN regexp_full_match(effective_date, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
+                             THEN CAST(try_strptime(effective_date, '%d.%m.%Y') AS DATE) END AS d
+              FROM route_distances))
+    WHERE rn = 1 AND d IS NOT NULL
+)
+SELECT route, d AS valid_from, lead(d) OVER (PARTITION BY route ORDER BY d) AS valid_to,
+       km_outbound, km_inbound, row_no
+FROM v
+"""
+
+UNIT_FROM_LABEL_SQL = r"""
+SELECT DISTINCT unit_label, nullif(regexp_extract(unit_label, '([^\s\pZ]+)[\s\pZ]*$', 1), '') AS fleet_unit
+FROM duty_roster WHERE unit_label IS NOT NULL
+"""
+
+RATE_LONG_FORM_SQL = """
+SELECT upper(route) AS route_key, DATE '2024-10-01' AS period_start, DATE '2024-12-31' AS period_end,
+       rate_20241001_20241231 AS rate FROM route_rates
+UNION ALL
+SELECT upper(route), DATE '2025-01-01', DATE '2025-03-31', rate_20250101_20250331 FROM route_rates
+UNION ALL
+SELECT upper(route), DATE '2025-04-01', DATE '2025-06-30', rate_20250401_20250630 FROM route_rates
+"""
+
+JOIN_PERIOD_RATE_SQL = trips_sql.CURRENT_TRIPS_SQL_CTE + """
+SELECT t.trip_id, t.route, t.trip_date,
+       CASE WHEN t.trip_date BETWEEN DATE '2024-10-01' AND DATE '2024-12-31' THEN r.rate_20241001_20241231
+            WHEN t.trip_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31' THEN r.rate_20250101_20250331
+            WHEN t.trip_date BETWEEN DATE '2025-04-01' AND DATE '2025-06-30' THEN r.rate_20250401_20250630
+       END AS rate
+FROM cur_m t LEFT JOIN route_rates r ON upper(r.route) = t.route
+WHERE t.trip_date IS NOT NULL
+"""

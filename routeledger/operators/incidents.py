@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from routeledger import rules as R
 from routeledger.functions.dates import month_start
-from routeledger.operators.joins import bounded_broadcast
+from routeledger.operators.joins import bounded_broadcast, input_sizes
 from routeledger.rules import DEFAULT_RULES, ReportRules
 
 FORECAST = "forecast"
@@ -112,9 +112,11 @@ def incident_facts(forecast: DataFrame, confirmed: DataFrame, forecast_prices: D
     The event and unit lookups are tiny and broadcast once their size is checked.
     """
     rows = priced(counted_incidents(forecast, confirmed, rules), stacked_prices(forecast_prices, confirmed_prices))
+    sizes = input_sizes({"event_rules": (event_rules, None)}
+                        | ({"fleet_units": (fleet_units, None)} if fleet_units is not None else {}))
     ev = bounded_broadcast(event_rules.select(F.col("event").alias("rule_event"),
                                               F.col("department").alias("rule_department"),
-                                              "penalty_free"), event_rules)
+                                              "penalty_free"), sizes["event_rules"])
     with_rule = rows.join(ev, rows["event"] == ev["rule_event"], "left")
     damage = imputed_damage(F.col("damage"), F.col("department"), F.col("trip_price"), F.col("penalty_free"), rules)
     department = F.coalesce(F.col("department"), F.col("rule_department"))
@@ -125,10 +127,12 @@ def incident_facts(forecast: DataFrame, confirmed: DataFrame, forecast_prices: D
     ).withColumn("grp", responsibility_group(F.col("department"), F.col("reason")))
     if fleet_units is None:
         return facts
-    return with_unit_site(facts, fleet_units)
+    return with_unit_site(facts, fleet_units, sizes["fleet_units"])
 
 
-def with_unit_site(incidents: DataFrame, fleet_units: DataFrame) -> DataFrame:
+def with_unit_site(incidents: DataFrame, fleet_units: DataFrame, units_rows: int | None = None) -> DataFrame:
     """Attach ``site`` by exact unit label; an unknown or null label, or a unit without site, gives null."""
-    units = bounded_broadcast(fleet_units.select(F.col("unit_label").alias("fu_label"), "site"), fleet_units)
+    if units_rows is None:
+        units_rows = input_sizes({"fleet_units": (fleet_units, None)})["fleet_units"]
+    units = bounded_broadcast(fleet_units.select(F.col("unit_label").alias("fu_label"), "site"), units_rows)
     return (incidents.join(units, incidents["unit_label"] == units["fu_label"], "left").drop("fu_label"))

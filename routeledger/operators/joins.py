@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Lookups (route dimensions, rosters) up to this many rows are shipped to every
@@ -10,15 +12,29 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def bounded_broadcast(lookup: DataFrame, size_source: DataFrame | None = None,
+def input_sizes(weighted: dict[str, tuple[DataFrame, Column | None]]) -> dict[str, int]:
+    """Row counts (or summed weights) of several lookup inputs, measured in one job.
+
+    ``weighted`` maps a name to a frame and an optional per-row weight (for
+    example the number of duties a roster row lists); without a weight each row
+    counts 1. Only one small row per name reaches the driver.
+    """
+    parts = [df.select(F.lit(name).alias("name"),
+                       (F.lit(1) if w is None else F.coalesce(w, F.lit(0))).cast("long").alias("w"))
+             for name, (df, w) in weighted.items()]
+    rows = reduce(DataFrame.unionByName, parts).groupBy("name").agg(F.sum("w").alias("n")).collect()
+    sizes = {name: 0 for name in weighted}
+    sizes.update({r["name"]: int(r["n"]) for r in rows})
+    return sizes
+
+
+def bounded_broadcast(lookup: DataFrame, upper_bound_rows: int,
                       limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``lookup`` for broadcast when ``size_source`` has at most ``limit_rows`` rows.
+    """Mark ``lookup`` for broadcast when ``upper_bound_rows`` (a proven bound on its rows) is within the limit.
 
-    ``size_source`` is the raw table the lookup is reduced from (an upper bound on
-    the lookup's rows, cheap to count from Parquet metadata). Above the limit the
-    lookup is returned unchanged and the planner picks a shuffle join.
+    Above the limit the lookup is returned unchanged and the planner picks a
+    shuffle join, with adaptive execution splitting skewed partitions.
     """
-    probe = size_source if size_source is not None else lookup
-    if probe.limit(limit_rows + 1).count() <= limit_rows:
+    if upper_bound_rows <= limit_rows:
         return F.broadcast(lookup)
     return lookup

@@ -96,11 +96,28 @@ def daily_totals(prepared: DataFrame, rules: ReportRules = DEFAULT_RULES, by_sit
     return _sum_measures(valued, [*extra, "trip_date"])
 
 
+def daily_overall_and_sites(prepared: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Overall and per-site daily totals from one pass over the prepared trips.
+
+    Grouping sets count each group both without and with its site in a single
+    aggregate (one shuffle of the trips); ``site`` is null on the overall rows, which
+    ``overall`` marks. Site rows with a null site are dropped, as site totals only
+    cover trips with a known site.
+    """
+    complete = prepared.dropna(subset=list(GROUP_KEYS))
+    done = F.count_if(F.col("reason").isNull())
+    counts = (complete.groupingSets([list(GROUP_KEYS), ["site", *GROUP_KEYS]], "site", *GROUP_KEYS)
+              .agg(F.count("planned_start").alias("plan_trips"), F.when(done > 0, done).alias("fact_trips"),
+                   (F.grouping("site") == 1).alias("overall")))
+    counts = counts.where(F.col("overall") | F.col("site").isNotNull())
+    return _sum_measures(_valued(counts, rules, False), ["overall", "site", "trip_date"])
+
+
 def daily_report_rows(prepared: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Overall daily rows (scope ``all``) stacked with each site's daily rows (scope = site)."""
-    overall = daily_totals(prepared, rules).select(F.lit(SCOPE_ALL).alias("scope"), "*")
-    per_site = daily_totals(prepared, rules, by_site=True).withColumnRenamed("site", "scope")
-    return overall.unionByName(per_site)
+    both = daily_overall_and_sites(prepared, rules)
+    scope = F.when(F.col("overall"), F.lit(SCOPE_ALL)).otherwise(F.col("site"))
+    return both.select(scope.alias("scope"), "trip_date", *MEASURES)
 
 
 def monthly_report_rows(daily_rows: DataFrame) -> DataFrame:

@@ -35,13 +35,13 @@ def with_service_date(trips: DataFrame) -> DataFrame:
 def current_trips(trip_records: DataFrame) -> DataFrame:
     """One row per trip: the row of its latest export (``exported_at``), dates parsed.
 
-    ``max`` over a struct led by ``exported_at`` is an ordinary hash aggregate with a
-    map-side partial step, so repeated copies collapse before the shuffle. Rows that
-    tie on ``exported_at`` are identical, so the pick is deterministic.
+    ``max_by`` is an aggregate with a map-side partial step, so repeated copies of a
+    trip collapse before the shuffle even when one trip is exported many times.
+    Rows that tie on ``exported_at`` are identical, so the pick is deterministic.
     """
     latest = (trip_records
               .groupBy("trip_id")
-              .agg(F.max(F.struct("exported_at", *TRIP_VALUE_COLUMNS)).alias("r"))
+              .agg(F.max_by(F.struct("exported_at", *TRIP_VALUE_COLUMNS), "exported_at").alias("r"))
               .select("trip_id", "r.*"))
     return with_service_date(latest).select(*CURRENT_TRIP_COLUMNS)
 
@@ -147,3 +147,93 @@ def correction_effects(trip_records: DataFrame) -> DataFrame:
         (F.count_if(has_prev & F.col("reason").isNull())
          - F.count_if(has_prev & F.col("prev_reason").isNull())).alias("net_completed"),
     ))
+
+
+# DuckDB statement of the current trip table, used to check the Spark plan:
+# latest export per trip by a window (a different shape from the aggregate above).
+CURRENT_TRIPS_SQL_CTE = r"""
+WITH latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY exported_at DESC) AS rn
+        FROM trip_records) WHERE rn = 1
+),
+cur AS (
+    SELECT trip_id, route,
+           CASE WHEN regexp_full_match(trip_date, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
+                THEN CAST(try_strptime(trip_date, '%d.%m.%Y') AS DATE) END AS trip_date,
+           trip_date AS trip_date_text, reason, direction, planned_start, duty, export_file, exported_at
+    FROM latest
+),
+cur_m AS (
+    SELECT *, CAST(date_trunc('month', trip_date) AS DATE) AS month FROM cur
+)
+"""
+
+CONSOLIDATE_TRIP_EXPORTS_SQL = CURRENT_TRIPS_SQL_CTE + """
+SELECT trip_id, route, trip_date, trip_date_text, reason, direction, planned_start, duty, export_file,
+       exported_at, month
+FROM cur_m
+"""
+
+PARSE_SERVICE_DATE_SQL = r"""
+SELECT trip_date AS trip_date_text,
+       CASE WHEN regexp_full_match(trip_date, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
+            THEN CAST(try_strptime(trip_date, '%d.%m.%Y') AS DATE) END AS trip_date,
+       count(*) AS rows
+FROM trip_records WHERE trip_date IS NOT NULL GROUP BY trip_date
+"""
+
+TRIP_EXPORT_VALIDATION_SQL = r"""
+WITH flagged AS (
+    SELECT export_file,
+           CASE WHEN regexp_full_match(trip_date, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
+                     AND try_strptime(trip_date, '%d.%m.%Y') IS NOT NULL THEN 0 ELSE 1 END AS bad_date,
+           CASE WHEN direction IN ('от НП', 'Прямое', 'НП', 'от КП', 'Обратное', 'КП') THEN 0 ELSE 1 END AS bad_direction,
+           CASE WHEN regexp_full_match(duty, '[0-9]+') THEN 0 ELSE 1 END AS bad_duty,
+           CASE WHEN planned_start IS NULL THEN 1 ELSE 0 END AS no_start,
+           CASE WHEN regexp_matches(reason, '[рР]/[сС]') THEN 1 ELSE 0 END AS excused
+    FROM trip_records
+),
+distinct_rows AS (
+    SELECT export_file, count(*) AS n FROM (SELECT DISTINCT * FROM trip_records) GROUP BY export_file
+)
+SELECT f.export_file, CAST(count(*) AS BIGINT) AS rows, CAST(sum(bad_date) AS BIGINT) AS bad_date,
+       CAST(sum(bad_direction) AS BIGINT) AS bad_direction, CAST(sum(bad_duty) AS BIGINT) AS bad_duty,
+       CAST(sum(no_start) AS BIGINT) AS no_start, CAST(count(*) - any_value(d.n) AS BIGINT) AS repeated_rows,
+       CAST(sum(excused) AS BIGINT) AS excused
+FROM flagged f JOIN distinct_rows d USING (export_file)
+GROUP BY f.export_file
+"""
+
+EXPORT_ARRIVAL_MONITOR_SQL = r"""
+SELECT export_file,
+       CAST(strptime(regexp_extract(export_file, '_([0-9]{8})_v([0-9]+)\.csv$', 1), '%Y%m%d') AS DATE) AS operating_day,
+       CAST(regexp_extract(export_file, '_([0-9]{8})_v([0-9]+)\.csv$', 2) AS INTEGER) AS version,
+       max(exported_at) AS exported_at, count(*) AS rows, count(DISTINCT trip_id) AS trips,
+       (epoch(max(exported_at)) - epoch(CAST(strptime(regexp_extract(export_file, '_([0-9]{8})_v', 1), '%Y%m%d') AS DATE) + 1)) / 3600.0 AS lag_hours,
+       CAST(regexp_extract(export_file, '_v([0-9]+)\.csv$', 1) AS INTEGER) > 1 AS is_correction
+FROM trip_records GROUP BY export_file
+"""
+
+CORRECTION_IMPACT_SQL = r"""
+WITH versions AS (SELECT DISTINCT trip_id, exported_at, export_file, reason FROM trip_records),
+corr AS (
+    SELECT * FROM versions
+    WHERE CAST(nullif(regexp_extract(export_file, '_v([0-9]+)\.csv$', 1), '') AS INTEGER) > 1
+),
+paired AS (
+    SELECT c.export_file, c.exported_at, c.trip_id, c.reason,
+           (SELECT max(v.exported_at) FROM versions v WHERE v.trip_id = c.trip_id AND v.exported_at < c.exported_at) AS prev_at
+    FROM corr c
+),
+with_prev AS (
+    SELECT p.*, v.reason AS prev_reason FROM paired p
+    LEFT JOIN versions v ON v.trip_id = p.trip_id AND v.exported_at = p.prev_at
+)
+SELECT export_file, max(exported_at) AS exported_at, count(*) AS resent,
+       count(*) FILTER (WHERE prev_at IS NULL) AS new_trips,
+       count(*) FILTER (WHERE prev_at IS NOT NULL AND reason IS DISTINCT FROM prev_reason) AS changed,
+       count(*) FILTER (WHERE prev_at IS NOT NULL AND reason IS NULL)
+         - count(*) FILTER (WHERE prev_at IS NOT NULL AND prev_reason IS NULL) AS net_completed
+FROM with_prev GROUP BY export_file
+"""

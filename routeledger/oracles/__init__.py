@@ -1 +1,28 @@
-ORACLE_SQL = {}
+"""DuckDB statements of what the queries return, keyed by query name.
+
+Each statement runs over views named like the input tables. They are written in
+a different shape from the Spark plans (as-of joins, windows, unions) so that the
+two implementations check each other.
+"""
+
+from __future__ import annotations
+
+from routeledger.operators import enrich, trips
+
+ORACLE_SQL: dict[str, str] = {
+    "consolidate_trip_exports": trips.CONSOLIDATE_TRIP_EXPORTS_SQL,
+    "parse_service_date": trips.PARSE_SERVICE_DATE_SQL,
+    "trip_export_validation": trips.TRIP_EXPORT_VALIDATION_SQL,
+    "export_arrival_monitor": trips.EXPORT_ARRIVAL_MONITOR_SQL,
+    "correction_impact": trips.CORRECTION_IMPACT_SQL,
+    "prepare_trips": enrich.PREPARE_TRIPS_SQL,
+    "trips_clear_reasons": enrich.TRIPS_CLEAR_REASONS_SQL,
+    "join_capacity": enrich.JOIN_CAPACITY_SQL,
+    "asof_distance": enrich.ASOF_DISTANCE_SQL,
+    "assign_roster": enrich.ASSIGN_ROSTER_SQL,
+    "latest_distance_version": enrich.LATEST_DISTANCE_VERSION_SQL,
+    "distance_validity_intervals": enrich.DISTANCE_VALIDITY_INTERVALS_SQL,
+    "unit_from_label": enrich.UNIT_FROM_LABEL_SQL,
+    "rate_long_form": enrich.RATE_LONG_FORM_SQL,
+    "join_period_rate": enrich.JOIN_PERIOD_RATE_SQL,
+}

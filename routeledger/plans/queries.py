@@ -307,9 +307,9 @@ def approx_distinct_incidents(spark: SparkSession, root: str) -> DataFrame:
 
 def _matrices(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     t = _tables(spark, root)
-    prepared = prepared_trips(spark, root)
-    daily = plan_fact.daily_totals(prepared)
-    daily_by_site = plan_fact.daily_totals(prepared, by_site=True)
+    both = plan_fact.daily_overall_and_sites(prepared_trips(spark, root))
+    daily = both.where(F.col("overall")).drop("overall", "site")
+    daily_by_site = both.where(~F.col("overall")).drop("overall")
     by_site = damage.damage_by_site_group(_facts(spark, root))
     all_sites = damage.damage_all_sites(by_site)
     cal = damage.report_calendar((all_sites, "event_date"), (daily, "trip_date"))
