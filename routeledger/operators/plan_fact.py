@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeledger.functions.dates import month_start
+from routeledger.operators import enrich as enrich_sql
 from routeledger.rules import DEFAULT_RULES, SCOPE_ALL, ReportRules
 
 GROUP_KEYS = ("route", "direction", "distance_km", "rate", "capacity", "trip_date")
@@ -36,29 +37,33 @@ def plan_fact_counts(prepared: DataFrame, extra_keys: tuple[str, ...] = ()) -> D
 
 
 def _valued(counts: DataFrame, rules: ReportRules, count_unserved: bool) -> DataFrame:
-    """Add the valuation in decimals (internal form, before casting to double)."""
+    """Add the valuation in decimals (internal form, before casting to double).
+
+    Declared precisions are kept small enough that Spark never trims the scale:
+    trip counts as DECIMAL(10,0), the cost of one trip (km * rate * capacity) as
+    DECIMAL(27,7), so every product and the penalty stay exact.
+    """
     plan = F.col("plan_trips")
     fact = F.coalesce(F.col("fact_trips"), F.lit(0).cast("long")) if count_unserved else F.col("fact_trips")
     km = F.col("distance_km")
-    unit_cost = km * F.col("rate") * F.col("capacity").cast("decimal(10,0)")
+    unit_cost = (km * F.col("rate") * F.col("capacity").cast("decimal(10,0)")).cast("decimal(27,7)")
 
     def trips_dec(c: Column) -> Column:
-        return c.cast("decimal(12,0)")
+        return c.cast("decimal(10,0)")
 
     delta_trips = plan - fact
-    plan_cost = trips_dec(plan) * unit_cost
-    fact_cost = trips_dec(fact) * unit_cost
-    delta_cost = plan_cost - fact_cost
-    surcharge = F.lit(rules.lost_revenue_surcharge).cast("decimal(4,3)")
+    delta_cost = trips_dec(delta_trips) * unit_cost
+    surcharge = F.lit(rules.lost_revenue_surcharge).cast("decimal(3,2)")
+    cost_28 = delta_cost.cast("decimal(28,7)")
     max_damage = (trips_dec(delta_trips) * F.lit(rules.lost_trip_fine).cast("decimal(10,0)")
-                  + delta_cost * surcharge + delta_cost)
+                  + cost_28 * surcharge + cost_28)
     return counts.select(
         *[c for c in counts.columns if c not in ("plan_trips", "fact_trips")],
         plan.alias("plan_trips"), fact.alias("fact_trips"), delta_trips.alias("delta_trips"),
         (trips_dec(plan) * km).alias("plan_km"), (trips_dec(fact) * km).alias("fact_km"),
         (trips_dec(delta_trips) * km).alias("delta_km"),
-        plan_cost.alias("plan_cost"), fact_cost.alias("fact_cost"), delta_cost.alias("delta_cost"),
-        max_damage.alias("max_damage"),
+        (trips_dec(plan) * unit_cost).alias("plan_cost"), (trips_dec(fact) * unit_cost).alias("fact_cost"),
+        delta_cost.alias("delta_cost"), max_damage.alias("max_damage"),
     )
 
 
@@ -164,3 +169,128 @@ def route_loss_ranking(prepared: DataFrame, rules: ReportRules = DEFAULT_RULES,
     return (per_route.withColumn("rank", F.rank().over(w).cast("int"))
             .where(F.col("rank") <= top)
             .select("month", "route", "rank", "delta_trips", F.col("max_damage_dec").cast("double").alias("max_damage")))
+
+
+# DuckDB statements used to check the Spark plans. Counts come from two separate
+# aggregates joined back (rather than one conditional aggregate), and valuation is
+# done in the same decimal arithmetic, cast to double last.
+_COUNTS_SQL = enrich_sql.PREPARED_TRIPS_SQL_CTE + r""",
+complete AS (
+    SELECT * FROM prepared
+    WHERE route IS NOT NULL AND direction IS NOT NULL AND distance_km IS NOT NULL AND rate IS NOT NULL
+      AND capacity IS NOT NULL AND trip_date IS NOT NULL
+),
+plan AS (
+    SELECT route, direction, distance_km, rate, capacity, trip_date, count(planned_start) AS plan_trips
+    FROM complete GROUP BY ALL
+),
+fact AS (
+    SELECT route, direction, distance_km, rate, capacity, trip_date, count(*) AS fact_trips
+    FROM complete WHERE reason IS NULL GROUP BY ALL
+),
+counts AS (
+    SELECT p.*, CAST(f.fact_trips AS BIGINT) AS fact_trips FROM plan p
+    LEFT JOIN fact f USING (route, direction, distance_km, rate, capacity, trip_date)
+),
+valued AS (
+    SELECT *, plan_trips - fact_trips AS delta_trips,
+           plan_trips * distance_km AS plan_km, fact_trips * distance_km AS fact_km,
+           (plan_trips - fact_trips) * distance_km AS delta_km,
+           plan_trips * distance_km * rate * capacity AS plan_cost,
+           fact_trips * distance_km * rate * capacity AS fact_cost,
+           (plan_trips - fact_trips) * distance_km * rate * capacity AS delta_cost,
+           (plan_trips - fact_trips) * 1000
+             + (plan_trips - fact_trips) * distance_km * rate * capacity * 0.01
+             + (plan_trips - fact_trips) * distance_km * rate * capacity AS max_damage
+    FROM counts
+)
+"""
+
+_DAILY_SUMS = """
+       CAST(coalesce(sum(plan_trips), 0) AS BIGINT) AS plan_trips, CAST(coalesce(sum(fact_trips), 0) AS BIGINT) AS fact_trips,
+       CAST(coalesce(sum(delta_trips), 0) AS BIGINT) AS delta_trips,
+       CAST(coalesce(sum(plan_km), 0) AS DOUBLE) AS plan_km, CAST(coalesce(sum(fact_km), 0) AS DOUBLE) AS fact_km,
+       CAST(coalesce(sum(delta_km), 0) AS DOUBLE) AS delta_km,
+       CAST(coalesce(sum(plan_cost), 0) AS DOUBLE) AS plan_cost, CAST(coalesce(sum(fact_cost), 0) AS DOUBLE) AS fact_cost,
+       CAST(coalesce(sum(delta_cost), 0) AS DOUBLE) AS delta_cost, CAST(coalesce(sum(max_damage), 0) AS DOUBLE) AS max_damage
+"""
+
+PLAN_FACT_COUNTS_SQL = _COUNTS_SQL + """
+SELECT route, direction, distance_km, rate, capacity, trip_date, plan_trips, fact_trips FROM counts
+"""
+
+PLAN_FACT_VALUATION_SQL = _COUNTS_SQL + """
+SELECT route, direction, distance_km, rate, capacity, trip_date, plan_trips, fact_trips, delta_trips,
+       CAST(plan_km AS DOUBLE) AS plan_km, CAST(fact_km AS DOUBLE) AS fact_km, CAST(delta_km AS DOUBLE) AS delta_km,
+       CAST(plan_cost AS DOUBLE) AS plan_cost, CAST(fact_cost AS DOUBLE) AS fact_cost,
+       CAST(delta_cost AS DOUBLE) AS delta_cost, CAST(max_damage AS DOUBLE) AS max_damage
+FROM valued
+"""
+
+PLAN_FACT_DAILY_SQL = _COUNTS_SQL + f"""
+SELECT trip_date, {_DAILY_SUMS} FROM valued GROUP BY trip_date
+"""
+
+PLAN_FACT_DAILY_UNSERVED_SQL = _COUNTS_SQL.replace(
+    "CAST(f.fact_trips AS BIGINT) AS fact_trips", "CAST(coalesce(f.fact_trips, 0) AS BIGINT) AS fact_trips"
+) + f"""
+SELECT trip_date, {_DAILY_SUMS} FROM valued GROUP BY trip_date
+"""
+
+_SITE_COUNTS_SQL = (_COUNTS_SQL
+                    .replace("AND capacity IS NOT NULL AND trip_date IS NOT NULL",
+                             "AND capacity IS NOT NULL AND trip_date IS NOT NULL AND site IS NOT NULL")
+                    .replace("SELECT route, direction, distance_km, rate, capacity, trip_date, count(",
+                             "SELECT site, route, direction, distance_km, rate, capacity, trip_date, count(")
+                    .replace("USING (route, direction", "USING (site, route, direction"))
+
+PLAN_FACT_DAILY_BY_SITE_SQL = _SITE_COUNTS_SQL + f"""
+SELECT site, trip_date, {_DAILY_SUMS} FROM valued GROUP BY site, trip_date
+"""
+
+PLAN_FACT_REPORT_SQL = _COUNTS_SQL + f"""
+SELECT 'all' AS scope, trip_date, {_DAILY_SUMS} FROM valued GROUP BY trip_date
+UNION ALL
+SELECT * FROM ({_SITE_COUNTS_SQL.replace("WITH latest AS", "WITH latest2 AS").replace("FROM latest", "FROM latest2")}
+SELECT site AS scope, trip_date, {_DAILY_SUMS} FROM valued GROUP BY site, trip_date)
+"""
+
+PLAN_FACT_MONTHLY_BY_SITE_SQL = f"""
+SELECT scope, CAST(date_trunc('month', trip_date) AS DATE) AS month, count(*) AS days,
+       CAST(sum(plan_trips) AS BIGINT) AS plan_trips, CAST(sum(fact_trips) AS BIGINT) AS fact_trips,
+       CAST(sum(delta_trips) AS BIGINT) AS delta_trips, sum(plan_km) AS plan_km, sum(fact_km) AS fact_km,
+       sum(delta_km) AS delta_km, sum(plan_cost) AS plan_cost, sum(fact_cost) AS fact_cost,
+       sum(delta_cost) AS delta_cost, sum(max_damage) AS max_damage
+FROM ({PLAN_FACT_REPORT_SQL}) GROUP BY ALL
+"""
+
+FINANCE_ROUTE_MONTH_SQL = enrich_sql.PREPARED_TRIPS_SQL_CTE + """
+SELECT month, route, count(*) AS plan_trips, count(*) FILTER (WHERE reason IS NULL) AS fact_trips,
+       CAST(coalesce(sum(distance_km), 0) AS DECIMAL(20,3)) AS plan_km,
+       CAST(coalesce(sum(distance_km) FILTER (WHERE reason IS NULL), 0) AS DECIMAL(20,3)) AS fact_km
+FROM prepared
+WHERE route IS NOT NULL AND direction IS NOT NULL AND distance_km IS NOT NULL AND trip_date IS NOT NULL
+GROUP BY month, route
+"""
+
+ROUTE_MONTH_VALUATION_SQL = _COUNTS_SQL + """
+SELECT CAST(date_trunc('month', trip_date) AS DATE) AS month, route, count(*) AS groups,
+       count(*) FILTER (WHERE fact_trips IS NULL) AS unserved_groups,
+       CAST(coalesce(sum(plan_trips), 0) AS BIGINT) AS plan_trips, CAST(coalesce(sum(fact_trips), 0) AS BIGINT) AS fact_trips,
+       CAST(coalesce(sum(plan_km), 0) AS DOUBLE) AS plan_km, CAST(coalesce(sum(fact_km), 0) AS DOUBLE) AS fact_km,
+       CAST(coalesce(sum(plan_cost), 0) AS DOUBLE) AS plan_cost, CAST(coalesce(sum(fact_cost), 0) AS DOUBLE) AS fact_cost,
+       CAST(coalesce(sum(delta_cost), 0) AS DOUBLE) AS delta_cost, CAST(coalesce(sum(max_damage), 0) AS DOUBLE) AS max_damage
+FROM valued GROUP BY ALL
+"""
+
+ROUTE_LOSS_RANKING_SQL = _COUNTS_SQL + """,
+per_route AS (
+    SELECT CAST(date_trunc('month', trip_date) AS DATE) AS month, route,
+           CAST(coalesce(sum(delta_trips), 0) AS BIGINT) AS delta_trips, coalesce(sum(max_damage), 0) AS md
+    FROM valued GROUP BY ALL
+)
+SELECT month, route, rank, delta_trips, CAST(md AS DOUBLE) AS max_damage FROM (
+    SELECT *, CAST((SELECT count(*) FROM per_route q WHERE q.month = p.month AND q.md > p.md) + 1 AS INTEGER) AS rank
+    FROM per_route p)
+WHERE rank <= 10
+"""

@@ -7,7 +7,7 @@ two implementations check each other.
 
 from __future__ import annotations
 
-from routeledger.operators import enrich, trips
+from routeledger.operators import enrich, plan_fact, trips
 
 ORACLE_SQL: dict[str, str] = {
     "consolidate_trip_exports": trips.CONSOLIDATE_TRIP_EXPORTS_SQL,
@@ -25,4 +25,14 @@ ORACLE_SQL: dict[str, str] = {
     "unit_from_label": enrich.UNIT_FROM_LABEL_SQL,
     "rate_long_form": enrich.RATE_LONG_FORM_SQL,
     "join_period_rate": enrich.JOIN_PERIOD_RATE_SQL,
+    "plan_fact_counts": plan_fact.PLAN_FACT_COUNTS_SQL,
+    "plan_fact_valuation": plan_fact.PLAN_FACT_VALUATION_SQL,
+    "plan_fact_daily": plan_fact.PLAN_FACT_DAILY_SQL,
+    "plan_fact_daily_unserved": plan_fact.PLAN_FACT_DAILY_UNSERVED_SQL,
+    "plan_fact_daily_by_site": plan_fact.PLAN_FACT_DAILY_BY_SITE_SQL,
+    "plan_fact_report": plan_fact.PLAN_FACT_REPORT_SQL,
+    "plan_fact_monthly_by_site": plan_fact.PLAN_FACT_MONTHLY_BY_SITE_SQL,
+    "finance_route_month": plan_fact.FINANCE_ROUTE_MONTH_SQL,
+    "route_month_valuation": plan_fact.ROUTE_MONTH_VALUATION_SQL,
+    "route_loss_ranking": plan_fact.ROUTE_LOSS_RANKING_SQL,
 }
