@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from routeledger.functions.dates import month_start
 from routeledger.functions.ratios import completion_percent
+from routeledger.operators import enrich as enrich_sql
 
 DAY_COLUMNS = tuple(f"d{day:02d}" for day in range(1, 32))
 
@@ -155,3 +156,107 @@ def approx_completion_quantiles(prepared: DataFrame, accuracy: int = 10_000) ->
                 F.count(F.lit(1)).alias("n"),
                 F.percentile_approx("value", 0.5, accuracy).alias("p50"),
                 F.percentile_approx("value", 0.9, accuracy).alias("p90")))
+
+
+# DuckDB statements used to check the Spark plans: subtotals as separate
+# aggregates stacked with UNION ALL, the pivot as 31 filtered aggregates.
+_PCT_HUNDRED_FIRST = "round_even(100 * CAST(fact AS DOUBLE) / CAST(plan AS DOUBLE) * 100, 0) / 100"
+_PCT = "CASE WHEN plan > 0 THEN round_even(CAST(fact AS DOUBLE) / CAST(plan AS DOUBLE) * 100 * 100, 0) / 100 END"
+
+_BASE_SQL = enrich_sql.PREPARED_TRIPS_SQL_CTE + f""",
+base AS (
+    SELECT route, fleet_unit, trip_date, site, count(planned_start) AS plan,
+           CAST(nullif(count(*) FILTER (WHERE reason IS NULL), 0) AS BIGINT) AS fact
+    FROM prepared
+    WHERE route IS NOT NULL AND fleet_unit IS NOT NULL AND trip_date IS NOT NULL AND site IS NOT NULL
+    GROUP BY ALL
+),
+route_day AS (
+    SELECT fleet_unit, route, trip_date, CAST(sum(plan) AS BIGINT) AS plan,
+           CAST(sum(coalesce(fact, 0)) AS BIGINT) AS fact
+    FROM base GROUP BY ALL
+),
+unit_day AS (
+    SELECT fleet_unit, trip_date, CAST(sum(plan) AS BIGINT) AS plan, CAST(sum(fact) AS BIGINT) AS fact
+    FROM route_day GROUP BY ALL
+),
+month_totals AS (
+    SELECT CAST(date_trunc('month', trip_date) AS DATE) AS month, fleet_unit, route, false AS is_total,
+           CAST(sum(plan) AS BIGINT) AS plan, CAST(sum(fact) AS BIGINT) AS fact
+    FROM route_day GROUP BY ALL
+    UNION ALL
+    SELECT CAST(date_trunc('month', trip_date) AS DATE), fleet_unit, NULL, true,
+           CAST(sum(plan) AS BIGINT), CAST(sum(fact) AS BIGINT)
+    FROM route_day GROUP BY ALL
+)
+"""
+
+COMPLETION_BASE_SQL = _BASE_SQL + f"""
+SELECT route, fleet_unit, trip_date, site, plan, fact,
+       CASE WHEN plan > 0 AND fact IS NOT NULL THEN {_PCT_HUNDRED_FIRST} END AS pct
+FROM base
+"""
+
+COMPLETION_ROUTE_DAY_SQL = _BASE_SQL + f"SELECT *, {_PCT} AS pct FROM route_day"
+
+COMPLETION_UNIT_DAY_SQL = _BASE_SQL + f"SELECT *, {_PCT} AS pct FROM unit_day"
+
+COMPLETION_MONTH_TOTALS_SQL = _BASE_SQL + f"SELECT *, {_PCT} AS pct FROM month_totals"
+
+COMPLETION_SITE_SUMMARY_SQL = _BASE_SQL + f"""
+SELECT *, {_PCT} AS pct FROM (
+    SELECT CAST(date_trunc('month', trip_date) AS DATE) AS month, site, fleet_unit, false AS is_total,
+           CAST(sum(plan) AS BIGINT) AS plan, CAST(sum(coalesce(fact, 0)) AS BIGINT) AS fact
+    FROM base GROUP BY ALL
+    UNION ALL
+    SELECT CAST(date_trunc('month', trip_date) AS DATE), site, NULL, true,
+           CAST(sum(plan) AS BIGINT), CAST(sum(coalesce(fact, 0)) AS BIGINT)
+    FROM base GROUP BY ALL)
+"""
+
+_DAY_CELLS = ",\n".join(
+    f"       max(pct) FILTER (WHERE dom = {d}) AS d{d:02d}" for d in range(1, 32))
+
+COMPLETION_PIVOT_SQL = _BASE_SQL + f""",
+cells AS (
+    SELECT CAST(date_trunc('month', trip_date) AS DATE) AS month, fleet_unit, route, false AS is_total,
+           dayofmonth(trip_date) AS dom, {_PCT} AS pct FROM route_day
+    UNION ALL
+    SELECT CAST(date_trunc('month', trip_date) AS DATE), fleet_unit, NULL, true, dayofmonth(trip_date), {_PCT}
+    FROM unit_day
+),
+day_grid AS (
+    SELECT month, fleet_unit, route, is_total,
+{_DAY_CELLS}
+    FROM cells GROUP BY month, fleet_unit, route, is_total
+),
+totals AS (SELECT month, fleet_unit, route, is_total, {_PCT} AS month_total FROM month_totals)
+SELECT p.*, t.month_total FROM day_grid p
+JOIN totals t ON t.month = p.month AND t.fleet_unit = p.fleet_unit AND t.is_total = p.is_total
+             AND t.route IS NOT DISTINCT FROM p.route
+WHERE coalesce({", ".join(f"p.d{d:02d}" for d in range(1, 32))}, t.month_total) IS NOT NULL
+"""
+
+DUTY_COMPLETION_SQL = enrich_sql.PREPARED_TRIPS_SQL_CTE + f"""
+SELECT *, {_PCT} AS pct FROM (
+    SELECT month, route, duty, count(*) AS trips, count(DISTINCT trip_date) AS days,
+           count(planned_start) AS plan, count(*) FILTER (WHERE reason IS NULL) AS fact
+    FROM prepared WHERE duty IS NOT NULL GROUP BY ALL)
+"""
+
+ROUTE_SHORTFALL_STREAKS_SQL = enrich_sql.PREPARED_TRIPS_SQL_CTE + """,
+days AS (
+    SELECT route, trip_date, count(planned_start) AS plan, count(*) FILTER (WHERE reason IS NULL) AS fact
+    FROM prepared GROUP BY ALL
+),
+short AS (SELECT * FROM days WHERE plan > 0 AND fact < 0.9 * plan),
+marked AS (
+    SELECT *, CASE WHEN lag(trip_date) OVER (PARTITION BY route ORDER BY trip_date) = trip_date - 1
+                   THEN 0 ELSE 1 END AS starts
+    FROM short
+),
+runs AS (SELECT *, sum(starts) OVER (PARTITION BY route ORDER BY trip_date) AS run FROM marked)
+SELECT route, min(trip_date) AS streak_start, max(trip_date) AS streak_end, CAST(count(*) AS INTEGER) AS days,
+       CAST(sum(plan - fact) AS BIGINT) AS lost
+FROM runs GROUP BY route, run
+"""

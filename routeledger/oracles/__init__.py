@@ -7,7 +7,7 @@ two implementations check each other.
 
 from __future__ import annotations
 
-from routeledger.operators import enrich, plan_fact, trips
+from routeledger.operators import completion, enrich, plan_fact, trips
 
 ORACLE_SQL: dict[str, str] = {
     "consolidate_trip_exports": trips.CONSOLIDATE_TRIP_EXPORTS_SQL,
@@ -35,4 +35,12 @@ ORACLE_SQL: dict[str, str] = {
     "finance_route_month": plan_fact.FINANCE_ROUTE_MONTH_SQL,
     "route_month_valuation": plan_fact.ROUTE_MONTH_VALUATION_SQL,
     "route_loss_ranking": plan_fact.ROUTE_LOSS_RANKING_SQL,
+    "completion_base": completion.COMPLETION_BASE_SQL,
+    "completion_route_day": completion.COMPLETION_ROUTE_DAY_SQL,
+    "completion_unit_day": completion.COMPLETION_UNIT_DAY_SQL,
+    "completion_month_totals": completion.COMPLETION_MONTH_TOTALS_SQL,
+    "completion_site_summary": completion.COMPLETION_SITE_SUMMARY_SQL,
+    "completion_pivot": completion.COMPLETION_PIVOT_SQL,
+    "duty_completion": completion.DUTY_COMPLETION_SQL,
+    "route_shortfall_streaks": completion.ROUTE_SHORTFALL_STREAKS_SQL,
 }
