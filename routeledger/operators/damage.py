@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from routeledger.functions.dates import month_start, utc_date, utc_midnight_seconds
 from routeledger.functions.ratios import share_of
+from routeledger.operators import incidents as incidents_sql
+from routeledger.operators import plan_fact as plan_fact_sql
 from routeledger.operators.incidents import CONFIRMED, FORECAST
 from routeledger.rules import GROUPS, SCOPE_ALL
 
@@ -262,3 +264,163 @@ def site_daily_scorecard(daily_by_site: DataFrame, by_site: DataFrame) -> DataFr
     return agg.select("site", "day", "plan_trips", "fact_trips",
                       share_of(F.col("fact_trips"), F.col("plan_trips")).alias("completion"),
                       "delta_cost", "max_damage", "forecast_incidents", "forecast_damage", "confirmed_damage")
+
+
+# DuckDB statements used to check the Spark plans.
+_WITH_INCIDENTS = "WITH " + incidents_sql.INCIDENT_SQL_CTES
+
+DAMAGE_BY_SITE_GROUP_SQL = _WITH_INCIDENTS + "SELECT * FROM by_site"
+
+DAMAGE_ALL_SITES_SQL = _WITH_INCIDENTS + "SELECT * FROM all_sites"
+
+DEPARTMENT_DAMAGE_MONTHLY_SQL = _WITH_INCIDENTS + """
+SELECT register, month, grp, CAST(coalesce(sum(damage), 0) AS DECIMAL(30,4)) AS damage_sum,
+       count(DISTINCT id) AS incidents, count(*) AS priced_rows
+FROM classified GROUP BY ALL
+"""
+
+FORECAST_CONFIRMED_RECONCILIATION_SQL = f"""
+WITH m AS ({DEPARTMENT_DAMAGE_MONTHLY_SQL}),
+f AS (SELECT * FROM m WHERE register = 'forecast'),
+c AS (SELECT * FROM m WHERE register = 'confirmed')
+SELECT coalesce(f.month, c.month) AS month, coalesce(f.grp, c.grp) AS grp,
+       CAST(coalesce(f.incidents, 0) AS BIGINT) AS forecast_incidents,
+       CAST(coalesce(c.incidents, 0) AS BIGINT) AS confirmed_incidents,
+       CAST(coalesce(f.damage_sum, 0) AS DOUBLE) AS forecast_damage,
+       CAST(coalesce(c.damage_sum, 0) AS DOUBLE) AS confirmed_damage,
+       CASE WHEN coalesce(f.damage_sum, 0) <> 0 THEN CAST(coalesce(c.damage_sum, 0) AS DOUBLE)
+                                                     / CAST(f.damage_sum AS DOUBLE) END AS confirmed_ratio
+FROM f FULL JOIN c ON f.month = c.month AND f.grp = c.grp
+"""
+
+INCIDENT_PRICE_ANOMALIES_SQL = _WITH_INCIDENTS + """
+SELECT i.register, i.id, i.event_date, count(p.incident_id) AS price_rows,
+       count(DISTINCT p.trip_price) AS distinct_prices,
+       count(p.incident_id) FILTER (WHERE p.trip_price IS NULL) AS null_prices
+FROM inc i LEFT JOIN prices p ON p.register = i.register AND p.incident_id = i.id
+GROUP BY i.register, i.id, i.event_date
+HAVING count(p.incident_id) <> 1 OR count(p.incident_id) FILTER (WHERE p.trip_price IS NULL) > 0
+"""
+
+LATE_INCIDENT_REPORT_SQL = """
+WITH a AS (
+    SELECT 'forecast' AS register, event_date, created_at FROM forecast_incidents
+    UNION ALL SELECT 'confirmed', event_date, created_at FROM confirmed_incidents
+),
+d AS (
+    SELECT register, CAST(date_trunc('month', event_date) AS DATE) AS month,
+           CAST(timezone('UTC', created_at) AS DATE) - event_date AS delay_days
+    FROM a
+)
+SELECT register, month, count(*) AS incidents, count(*) FILTER (WHERE delay_days > 3) AS late,
+       CAST(max(delay_days) AS INTEGER) AS max_delay_days
+FROM d GROUP BY ALL
+"""
+
+INCIDENT_LATENESS_CUTOFF_SQL = _WITH_INCIDENTS + """,
+f AS (
+    SELECT *, epoch(created_at) < epoch(CAST(event_date AS TIMESTAMP)) + 4 * 86400 AS in_time
+    FROM facts WHERE register = 'forecast'
+)
+SELECT event_date, count(DISTINCT id) FILTER (WHERE in_time) AS incidents,
+       CAST(coalesce(sum(damage) FILTER (WHERE in_time), 0) AS DECIMAL(30,4)) AS damage_sum,
+       count(DISTINCT id) FILTER (WHERE NOT in_time) AS dropped
+FROM f GROUP BY event_date HAVING count(*) FILTER (WHERE in_time) > 0
+"""
+
+
+def _matrix_sql(site_level: bool) -> str:
+    """Statement of the daily matrix, overall or per site, over the plan/fact and incident statements."""
+    key = "site, " if site_level else ""
+    long_form = "by_site" if site_level else "all_sites"
+    daily = ("SELECT site, trip_date, CAST(coalesce(sum(max_damage), 0) AS DOUBLE) AS md FROM site_valued "
+             "GROUP BY site, trip_date") if site_level else \
+        "SELECT trip_date, CAST(coalesce(sum(max_damage), 0) AS DOUBLE) AS md FROM valued GROUP BY trip_date"
+    spine = ("SELECT s.site, g.event_date FROM g, (SELECT DISTINCT site FROM fleet_units WHERE site IS NOT NULL) s"
+             if site_level else "SELECT event_date FROM g")
+    cells, values, zero_tests = [], [], []
+    for grp in GROUPS:
+        cells.append(f"sum(l.incidents) FILTER (WHERE l.register = 'forecast' AND l.grp = '{grp}') AS {grp}_fc_raw")
+        cells.append(f"sum(l.damage_sum) FILTER (WHERE l.register = 'forecast' AND l.grp = '{grp}') AS {grp}_fd_raw")
+        cells.append(f"sum(l.damage_sum) FILTER (WHERE l.register = 'confirmed' AND l.grp = '{grp}') AS {grp}_cd_raw")
+        values += [
+            f"CAST(coalesce({grp}_fc_raw, 0) AS BIGINT) AS {grp}_fc",
+            f"CAST(coalesce({grp}_fd_raw, 0) AS DOUBLE) AS {grp}_fd",
+            f"CASE WHEN {grp}_fd_raw IS NULL OR md IS NULL THEN 0.0 WHEN {grp}_fd_raw = 0 AND md = 0 THEN 0.0 "
+            f"WHEN md = 0 THEN NULL ELSE CAST({grp}_fd_raw AS DOUBLE) / md END AS {grp}_fs",
+            f"CAST(coalesce({grp}_cd_raw, 0) AS DOUBLE) AS {grp}_cd"]
+    for c in MATRIX_COLUMNS:
+        zero_tests.append(f"coalesce({c} = 0, false)")
+    blank = ",\n       ".join(f"CASE WHEN NOT ({' AND '.join(zero_tests)}) THEN {c} END AS {c}" for c in MATRIX_COLUMNS)
+    sp_keys = "sp.site, sp.event_date" if site_level else "sp.event_date"
+    c_keys = "c.site, c.event_date" if site_level else "c.event_date"
+    join_site = "AND l.site = sp.site " if site_level else ""
+    join_daily = "AND d.site = sp.site " if site_level else ""
+    return f""",
+daily AS ({daily}),
+bounds AS (
+    SELECT min(x) AS lo, max(x) AS hi FROM (SELECT event_date AS x FROM all_sites
+                                            UNION ALL SELECT trip_date FROM valued GROUP BY trip_date)
+),
+g AS (
+    SELECT CAST(unnest(generate_series(CAST(date_trunc('month', lo) AS DATE), last_day(hi), INTERVAL 1 DAY)) AS DATE)
+           AS event_date FROM bounds WHERE lo IS NOT NULL
+),
+sp AS ({spine}),
+cells AS (
+    SELECT {sp_keys}, {", ".join(cells)}
+    FROM sp LEFT JOIN {long_form} l ON l.event_date = sp.event_date {join_site}
+    GROUP BY ALL
+),
+vals AS (
+    SELECT {c_keys}, {", ".join(values)}
+    FROM cells c LEFT JOIN daily d ON d.trip_date = c.event_date {join_daily.replace('sp.', 'c.')}
+)
+SELECT {key}event_date,
+       {blank}
+FROM vals
+"""
+
+
+_MATRIX_BASE = plan_fact_sql.PLAN_FACT_COUNTS_SQL.split("\nSELECT route, direction, distance_km")[0]
+_SITE_VALUED = """,
+site_complete AS (SELECT * FROM complete WHERE site IS NOT NULL),
+site_plan AS (
+    SELECT site, route, direction, distance_km, rate, capacity, trip_date, count(planned_start) AS plan_trips
+    FROM site_complete GROUP BY ALL
+),
+site_fact AS (
+    SELECT site, route, direction, distance_km, rate, capacity, trip_date, count(*) AS fact_trips
+    FROM site_complete WHERE reason IS NULL GROUP BY ALL
+),
+site_valued AS (
+    SELECT p.site, p.trip_date,
+           (p.plan_trips - f.fact_trips) * 1000
+             + (p.plan_trips - f.fact_trips) * p.distance_km * p.rate * p.capacity * 0.01
+             + (p.plan_trips - f.fact_trips) * p.distance_km * p.rate * p.capacity AS max_damage
+    FROM site_plan p LEFT JOIN site_fact f USING (site, route, direction, distance_km, rate, capacity, trip_date)
+)
+"""
+
+DAMAGE_MATRIX_SQL = _MATRIX_BASE + ",\n" + incidents_sql.INCIDENT_SQL_CTES + _matrix_sql(False)
+
+DAMAGE_MATRIX_BY_SITE_SQL = (_MATRIX_BASE + _SITE_VALUED + ",\n" + incidents_sql.INCIDENT_SQL_CTES
+                             + _matrix_sql(True))
+
+DAMAGE_REPORT_SQL = f"""
+SELECT 'all' AS scope, * FROM ({DAMAGE_MATRIX_SQL})
+UNION ALL
+SELECT * RENAME (site AS scope) FROM ({DAMAGE_MATRIX_BY_SITE_SQL})
+"""
+
+DAMAGE_PER_LOST_TRIP_SQL = _MATRIX_BASE + ",\n" + incidents_sql.INCIDENT_SQL_CTES + """,
+lost AS (SELECT route, trip_date AS day, sum(delta_trips) AS lost_trips FROM valued GROUP BY ALL),
+dmg AS (SELECT route, event_date AS day, sum(damage) AS forecast_damage FROM facts
+        WHERE register = 'forecast' GROUP BY ALL)
+SELECT coalesce(l.route, d.route) AS route, coalesce(l.day, d.day) AS day,
+       CAST(coalesce(l.lost_trips, 0) AS BIGINT) AS lost_trips,
+       CAST(coalesce(d.forecast_damage, 0) AS DOUBLE) AS forecast_damage,
+       CASE WHEN coalesce(l.lost_trips, 0) <> 0
+            THEN CAST(coalesce(d.forecast_damage, 0) AS DOUBLE) / coalesce(l.lost_trips, 0) END AS damage_per_lost_trip
+FROM lost l FULL JOIN dmg d ON l.route = d.route AND l.day = d.day
+"""

@@ -136,3 +136,99 @@ def with_unit_site(incidents: DataFrame, fleet_units: DataFrame, units_rows: int
         units_rows = input_sizes({"fleet_units": (fleet_units, None)})["fleet_units"]
     units = bounded_broadcast(fleet_units.select(F.col("unit_label").alias("fu_label"), "site"), units_rows)
     return (incidents.join(units, incidents["unit_label"] == units["fu_label"], "left").drop("fu_label"))
+
+
+# DuckDB statements used to check the Spark plans. Registers are selected and
+# priced separately and stacked, the rules are one CASE, lookups are plain joins.
+INCIDENT_SQL_CTES = r"""
+inc AS (
+    SELECT 'forecast' AS register, id, event_date, CAST(date_trunc('month', event_date) AS DATE) AS month, route,
+           status, event, reason, department, damage, unit_label, created_at
+    FROM forecast_incidents
+    WHERE route IS NOT NULL AND route NOT IN ('557', '531', '462', '665', '670') AND status IS DISTINCT FROM 'Нет'
+    UNION ALL
+    SELECT 'confirmed', id, event_date, CAST(date_trunc('month', event_date) AS DATE), route,
+           status, event, reason, department, damage, unit_label, created_at
+    FROM confirmed_incidents WHERE status IS DISTINCT FROM 'Нарушение снято'
+),
+prices AS (
+    SELECT 'forecast' AS register, incident_id, trip_price FROM forecast_prices
+    UNION ALL SELECT 'confirmed', incident_id, trip_price FROM confirmed_prices
+),
+priced AS (
+    SELECT i.*, p.trip_price FROM inc i JOIN prices p ON p.register = i.register AND p.incident_id = i.id
+),
+facts AS (
+    SELECT p.register, p.id, p.event_date, p.month, p.route, p.event, p.reason, p.unit_label, p.created_at,
+           p.trip_price, p.department AS department_in, p.damage AS damage_in,
+           CAST(CASE WHEN p.department IS NULL AND p.damage = 0 THEN
+                     CASE WHEN coalesce(er.penalty_free, false) THEN p.trip_price ELSE p.trip_price * 1.01 + 1000 END
+                ELSE p.damage END AS DECIMAL(20,4)) AS damage,
+           coalesce(p.department, er.department) AS department
+    FROM priced p LEFT JOIN event_rules er ON er.event = p.event
+),
+classified AS (
+    SELECT *, CASE
+        WHEN department = 'Ремзона' THEN 'repair'
+        WHEN department = 'ОЭДО' THEN 'oedo'
+        WHEN department = 'Эксплуатация' AND NOT coalesce(contains(reason, 'Запланированный срыв'), false)
+            THEN 'no_driver'
+        WHEN (department IN ('ОЭ', 'Эксплуатация') OR regexp_full_match(department, 'Колонна № [0-9]+'))
+             AND NOT coalesce(contains(reason, 'Отсутствие водителя'), false) THEN 'operations'
+        WHEN department IN ('ОБД', 'Топливо', 'Другое', 'ОБД/Топливо/Другое', 'ЦДС') THEN 'other'
+        ELSE 'unknown' END AS grp
+    FROM facts
+),
+sited AS (
+    SELECT c.*, fu.site FROM classified c LEFT JOIN fleet_units fu ON fu.unit_label = c.unit_label
+),
+by_site AS (
+    SELECT register, site, event_date, grp, CAST(coalesce(sum(damage), 0) AS DECIMAL(30,4)) AS damage_sum,
+           count(DISTINCT id) AS incidents
+    FROM sited WHERE site IS NOT NULL GROUP BY ALL
+),
+all_sites AS (
+    SELECT register, event_date, grp, CAST(sum(damage_sum) AS DECIMAL(30,4)) AS damage_sum,
+           CAST(sum(incidents) AS BIGINT) AS incidents
+    FROM by_site GROUP BY ALL
+)
+"""
+
+INCIDENTS_FORECAST_SQL = "WITH " + INCIDENT_SQL_CTES + """
+SELECT id, event_date, month, route, status, event, reason, department, damage, unit_label
+FROM inc WHERE register = 'forecast'
+"""
+
+INCIDENTS_CONFIRMED_SQL = "WITH " + INCIDENT_SQL_CTES + """
+SELECT id, event_date, month, route, status, event, reason, department, damage, unit_label
+FROM inc WHERE register = 'confirmed'
+"""
+
+JOIN_INCIDENT_PRICE_SQL = "WITH " + INCIDENT_SQL_CTES + """
+SELECT register, id, event_date, route, event, reason, department, damage, unit_label, trip_price FROM priced
+"""
+
+IMPUTE_DAMAGE_SQL = "WITH " + INCIDENT_SQL_CTES + """
+SELECT register, id, trip_price, damage_in, damage FROM facts
+"""
+
+IMPUTE_DEPARTMENT_SQL = "WITH " + INCIDENT_SQL_CTES + """
+SELECT register, id, event, department_in, department FROM facts
+"""
+
+CLASSIFY_RESPONSIBILITY_SQL = "WITH " + INCIDENT_SQL_CTES + """
+SELECT register, id, department, reason, grp FROM classified
+"""
+
+UNCLASSIFIED_AUDIT_SQL = "WITH " + INCIDENT_SQL_CTES + """
+SELECT register, id, department, reason,
+       coalesce(department = 'Ремзона', false) AS rule1, coalesce(department = 'ОЭДО', false) AS rule2,
+       coalesce(department = 'Эксплуатация', false) AS rule3,
+       coalesce(department IN ('ОЭ', 'Эксплуатация') OR regexp_full_match(department, 'Колонна № [0-9]+'), false) AS rule4,
+       coalesce(department IN ('ОБД', 'Топливо', 'Другое', 'ОБД/Топливо/Другое', 'ЦДС'), false) AS rule5
+FROM classified WHERE grp = 'unknown'
+"""
+
+JOIN_UNIT_SITE_SQL = "WITH " + INCIDENT_SQL_CTES + """
+SELECT i.register, i.id, i.unit_label, fu.site FROM inc i LEFT JOIN fleet_units fu ON fu.unit_label = i.unit_label
+"""

@@ -7,7 +7,7 @@ two implementations check each other.
 
 from __future__ import annotations
 
-from routeledger.operators import completion, enrich, plan_fact, trips
+from routeledger.operators import completion, damage, enrich, incidents, plan_fact, trips
 
 ORACLE_SQL: dict[str, str] = {
     "consolidate_trip_exports": trips.CONSOLIDATE_TRIP_EXPORTS_SQL,
@@ -43,4 +43,23 @@ ORACLE_SQL: dict[str, str] = {
     "completion_pivot": completion.COMPLETION_PIVOT_SQL,
     "duty_completion": completion.DUTY_COMPLETION_SQL,
     "route_shortfall_streaks": completion.ROUTE_SHORTFALL_STREAKS_SQL,
+    "incidents_forecast": incidents.INCIDENTS_FORECAST_SQL,
+    "incidents_confirmed": incidents.INCIDENTS_CONFIRMED_SQL,
+    "join_incident_price": incidents.JOIN_INCIDENT_PRICE_SQL,
+    "impute_damage": incidents.IMPUTE_DAMAGE_SQL,
+    "impute_department": incidents.IMPUTE_DEPARTMENT_SQL,
+    "classify_responsibility": incidents.CLASSIFY_RESPONSIBILITY_SQL,
+    "unclassified_audit": incidents.UNCLASSIFIED_AUDIT_SQL,
+    "join_unit_site": incidents.JOIN_UNIT_SITE_SQL,
+    "damage_by_site_group": damage.DAMAGE_BY_SITE_GROUP_SQL,
+    "damage_all_sites": damage.DAMAGE_ALL_SITES_SQL,
+    "department_damage_monthly": damage.DEPARTMENT_DAMAGE_MONTHLY_SQL,
+    "forecast_confirmed_reconciliation": damage.FORECAST_CONFIRMED_RECONCILIATION_SQL,
+    "incident_price_anomalies": damage.INCIDENT_PRICE_ANOMALIES_SQL,
+    "late_incident_report": damage.LATE_INCIDENT_REPORT_SQL,
+    "incident_lateness_cutoff": damage.INCIDENT_LATENESS_CUTOFF_SQL,
+    "damage_matrix": damage.DAMAGE_MATRIX_SQL,
+    "damage_matrix_by_site": damage.DAMAGE_MATRIX_BY_SITE_SQL,
+    "damage_report": damage.DAMAGE_REPORT_SQL,
+    "damage_per_lost_trip": damage.DAMAGE_PER_LOST_TRIP_SQL,
 }
