@@ -24,17 +24,27 @@ INCIDENT_COLUMNS = ("id", "event_date", "month", "route", "status", "event", "re
 SELECTED_COLUMNS = (*INCIDENT_COLUMNS, "created_at")
 
 
-def forecast_selection(incidents: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """Forecast incidents that count: a route outside the excluded list, status not exactly rejected."""
-    keep = (F.col("route").isNotNull() & ~F.col("route").isin(*rules.incident_excluded_routes)
+def forecast_kept(rules: ReportRules = DEFAULT_RULES) -> Column:
+    """A forecast incident counts: a route outside the excluded list, status not exactly rejected."""
+    return (F.col("route").isNotNull() & ~F.col("route").isin(*rules.incident_excluded_routes)
             & ~F.col("status").eqNullSafe(F.lit(rules.forecast_rejected_status)))
-    return incidents.where(keep).withColumn("month", month_start("event_date")).select(*SELECTED_COLUMNS)
+
+
+def confirmed_kept(rules: ReportRules = DEFAULT_RULES) -> Column:
+    """A confirmed incident counts unless its violation was exactly withdrawn."""
+    return ~F.col("status").eqNullSafe(F.lit(rules.confirmed_withdrawn_status))
+
+
+def forecast_selection(incidents: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Forecast incidents that count, with their month."""
+    return (incidents.where(forecast_kept(rules)).withColumn("month", month_start("event_date"))
+            .select(*SELECTED_COLUMNS))
 
 
 def confirmed_selection(incidents: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """Confirmed incidents that count: all but those whose violation was exactly withdrawn."""
-    keep = ~F.col("status").eqNullSafe(F.lit(rules.confirmed_withdrawn_status))
-    return incidents.where(keep).withColumn("month", month_start("event_date")).select(*SELECTED_COLUMNS)
+    """Confirmed incidents that count, with their month."""
+    return (incidents.where(confirmed_kept(rules)).withColumn("month", month_start("event_date"))
+            .select(*SELECTED_COLUMNS))
 
 
 def counted_incidents(forecast: DataFrame, confirmed: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
