@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeledger.operators import audits, completion, damage, enrich, incidents, plan_fact, trips
+from routeledger.operators import audits, completion, damage, enrich, incidents, models, plan_fact, trips
 from routeledger.sources.tables import TransitTables
 
 
@@ -398,3 +398,25 @@ def unit_from_label(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct roster unit label with its short fleet unit number."""
     roster = _tables(spark, root).duty_roster
     return enrich.unit_numbers(roster)
+
+
+# ---------------------------------------------------------------- models
+
+def trip_failure_model(spark: SparkSession, root: str) -> DataFrame:
+    """Failure probability of each trip from June 2025, learned from earlier trips."""
+    return models.trip_failure_scores(prepared_trips(spark, root))
+
+
+def daily_loss_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of next week's daily worst-case penalty per scope, with actual values."""
+    return models.daily_loss_forecast(plan_fact.daily_report_rows(prepared_trips(spark, root)))
+
+
+def department_imputation_model(spark: SparkSession, root: str) -> DataFrame:
+    """Suggested responsibility group for incidents the rules leave unknown."""
+    return models.responsibility_suggestions(_facts(spark, root, with_site=False))[0]
+
+
+def route_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Routes grouped by their weekly completion and failure pattern."""
+    return models.route_profile_clusters(prepared_trips(spark, root))
