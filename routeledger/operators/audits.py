@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeledger.functions.text import normalise_reason, route_key_upper
+from routeledger.operators import enrich as enrich_sql
+from routeledger.operators import trips as trips_sql
 from routeledger.operators.joins import bounded_broadcast, input_sizes
 
 DIMENSIONS = ("distances", "capacities", "rates", "roster")
@@ -98,3 +100,59 @@ def trip_audit_sample(current: DataFrame, per_group: int = 20, seed: int = 7) ->
     w = Window.partitionBy("month", "route").orderBy(F.xxhash64(F.lit(seed), "trip_id"), "trip_id")
     return (trips.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") <= per_group)
             .select("month", "route", "trip_id", "trip_date", "reason", "direction", "planned_start", "duty"))
+
+
+# DuckDB statements used to check the Spark plans.
+ENRICHMENT_GAP_AUDIT_SQL = enrich_sql.PREPARED_TRIPS_SQL_CTE + """
+SELECT month, route, count(*) AS rows, count(*) FILTER (WHERE distance_km IS NULL) AS no_distance,
+       count(*) FILTER (WHERE capacity IS NULL) AS no_capacity, count(*) FILTER (WHERE rate IS NULL) AS no_rate,
+       count(*) FILTER (WHERE fleet_unit IS NULL) AS no_unit, count(*) FILTER (WHERE direction IS NULL) AS no_direction,
+       count(*) FILTER (WHERE planned_start IS NULL) AS unplanned
+FROM prepared GROUP BY month, route
+"""
+
+ROSTER_COVERAGE_SQL = (enrich_sql.ASSIGN_ROSTER_SQL.split("SELECT t.trip_id, coalesce(p.match")[0] + """
+SELECT t.month, t.route, count(*) AS trips,
+       count(*) FILTER (WHERE p.match = 'duty') AS by_duty,
+       count(*) FILTER (WHERE p.match = 'fallback') AS by_fallback,
+       count(*) FILTER (WHERE p.match IS NULL) AS no_roster
+FROM rep t LEFT JOIN roster_pick p ON p.trip_id = t.trip_id
+GROUP BY t.month, t.route
+""")
+
+ROUTE_CATALOGUE_MISMATCH_SQL = trips_sql.CURRENT_TRIPS_SQL_CTE + r""",
+dims AS (
+    SELECT 'distances' AS dimension, route FROM route_distances
+    UNION SELECT 'capacities', route FROM route_capacities
+    UNION SELECT 'rates', upper(route) FROM route_rates
+    UNION SELECT 'roster', route FROM duty_roster
+),
+tr AS (SELECT route, count(*) AS trips FROM cur_m GROUP BY route),
+pairs AS (SELECT tr.*, d.dimension FROM tr, (VALUES ('distances'), ('capacities'), ('rates'), ('roster')) d(dimension))
+SELECT p.route, p.dimension, p.trips,
+       EXISTS (SELECT 1 FROM dims x WHERE x.dimension = p.dimension AND x.route IS NOT NULL
+               AND upper(regexp_replace(x.route, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
+                 = upper(regexp_replace(p.route, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))) AS near_match
+FROM pairs p
+WHERE NOT EXISTS (SELECT 1 FROM dims x WHERE x.dimension = p.dimension AND x.route = p.route)
+"""
+
+UNIT_SITE_CONFLICTS_SQL = """
+SELECT r.roster_id, r.route, r.roster_date, r.unit_label, r.site AS roster_site, f.site AS registered_site
+FROM duty_roster r LEFT JOIN fleet_units f ON f.unit_label = r.unit_label
+WHERE r.unit_label IS NOT NULL AND r.site IS DISTINCT FROM f.site
+"""
+
+TOP_FAILURE_REASONS_SQL = enrich_sql.PREPARED_TRIPS_SQL_CTE + r""",
+failed AS (
+    SELECT month, lower(regexp_replace(regexp_replace(reason, '[\s\pZ]+', ' ', 'g'), '^ | $', '', 'g')) AS reason
+    FROM prepared WHERE reason IS NOT NULL
+),
+counts AS (SELECT month, reason, count(*) AS failed FROM failed GROUP BY ALL),
+ranked AS (
+    SELECT *, CAST(rank() OVER (PARTITION BY month ORDER BY failed DESC) AS INTEGER) AS rank,
+           CAST(failed AS DOUBLE) / sum(failed) OVER (PARTITION BY month) AS share
+    FROM counts
+)
+SELECT month, reason, rank, failed, share FROM ranked WHERE rank <= 5
+"""

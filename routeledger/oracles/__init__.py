@@ -7,7 +7,7 @@ two implementations check each other.
 
 from __future__ import annotations
 
-from routeledger.operators import completion, damage, enrich, incidents, plan_fact, trips
+from routeledger.operators import audits, completion, damage, enrich, incidents, plan_fact, trips
 
 ORACLE_SQL: dict[str, str] = {
     "consolidate_trip_exports": trips.CONSOLIDATE_TRIP_EXPORTS_SQL,
@@ -62,4 +62,9 @@ ORACLE_SQL: dict[str, str] = {
     "damage_matrix_by_site": damage.DAMAGE_MATRIX_BY_SITE_SQL,
     "damage_report": damage.DAMAGE_REPORT_SQL,
     "damage_per_lost_trip": damage.DAMAGE_PER_LOST_TRIP_SQL,
+    "enrichment_gap_audit": audits.ENRICHMENT_GAP_AUDIT_SQL,
+    "roster_coverage": audits.ROSTER_COVERAGE_SQL,
+    "route_catalogue_mismatch": audits.ROUTE_CATALOGUE_MISMATCH_SQL,
+    "unit_site_conflicts": audits.UNIT_SITE_CONFLICTS_SQL,
+    "top_failure_reasons": audits.TOP_FAILURE_REASONS_SQL,
 }
