@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Lookups (route dimensions, rosters) up to this many rows are shipped to every
 # task; bigger ones are joined by shuffle, where adaptive execution splits skew.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def input_sizes(weighted: dict[str, tuple[DataFrame, Column | None]]) -> dict[str, int]:
@@ -38,3 +38,17 @@ def bounded_broadcast(lookup: DataFrame, upper_bound_rows: int,
     if upper_bound_rows <= limit_rows:
         return F.broadcast(lookup)
     return lookup
+
+
+def reuse(small: DataFrame) -> DataFrame:
+    """Compute an intermediate once for a plan or model fit that reads it several times.
+
+    Spark re-runs a subtree for every reference unless the exchanges line up, and
+    pushed filters or pruned columns often stop that. Aggregated report tables
+    (days x scopes) and model training sets are cut with a reliable checkpoint when
+    the cluster names a checkpoint folder, and otherwise cached in memory and disk
+    (recomputed from lineage if an executor is lost).
+    """
+    if small.sparkSession.sparkContext.getCheckpointDir():
+        return small.checkpoint(eager=True)
+    return small.cache()

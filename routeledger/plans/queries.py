@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeledger.operators import audits, completion, damage, enrich, incidents, models, plan_fact, trips
+from routeledger.operators.joins import reuse
 from routeledger.sources.tables import TransitTables
 
 
@@ -307,10 +308,10 @@ def approx_distinct_incidents(spark: SparkSession, root: str) -> DataFrame:
 
 def _matrices(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     t = _tables(spark, root)
-    both = plan_fact.daily_overall_and_sites(prepared_trips(spark, root))
+    both = reuse(plan_fact.daily_overall_and_sites(prepared_trips(spark, root)))
     daily = both.where(F.col("overall")).drop("overall", "site")
     daily_by_site = both.where(~F.col("overall")).drop("overall")
-    by_site = damage.damage_by_site_group(_facts(spark, root))
+    by_site = reuse(damage.damage_by_site_group(_facts(spark, root)))
     all_sites = damage.damage_all_sites(by_site)
     cal = damage.report_calendar((all_sites, "event_date"), (daily, "trip_date"))
     overall = damage.damage_matrix(cal, all_sites, daily)
