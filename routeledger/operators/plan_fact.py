@@ -89,13 +89,13 @@ def _sum_measures(valued: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def daily_totals(prepared: DataFrame, rules: ReportRules = DEFAULT_RULES, by_site: bool = False,
-                 count_unserved: bool = False) -> DataFrame:
-    """Daily sums of the ten measures, overall or recounted per non-null site.
+                 count_unserved: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+    """Daily sums of the ten measures, overall or recounted per non-null site (or other ``by`` keys).
 
     Per site, groups are recounted within the site, so a group's fact may be null
     in one site and not in another and site rows need not add up to the overall.
     """
-    extra = ("site",) if by_site else ()
+    extra = ("site",) if by_site else tuple(by)
     counts = plan_fact_counts(prepared, extra)
     valued = _valued(counts, rules, count_unserved)
     return _sum_measures(valued, [*extra, "trip_date"])
@@ -248,6 +248,15 @@ PLAN_FACT_DAILY_BY_SITE_SQL = _SITE_COUNTS_SQL + f"""
 SELECT site, trip_date, {_DAILY_SUMS} FROM valued GROUP BY site, trip_date
 """
 
+PLAN_FACT_DAILY_BY_UNIT_SQL = (_COUNTS_SQL
+                               .replace("AND capacity IS NOT NULL AND trip_date IS NOT NULL",
+                                        "AND capacity IS NOT NULL AND trip_date IS NOT NULL AND fleet_unit IS NOT NULL")
+                               .replace("SELECT route, direction, distance_km, rate, capacity, trip_date, count(",
+                                        "SELECT fleet_unit, route, direction, distance_km, rate, capacity, trip_date, count(")
+                               .replace("USING (route, direction", "USING (fleet_unit, route, direction")) + f"""
+SELECT fleet_unit, trip_date, {_DAILY_SUMS} FROM valued GROUP BY fleet_unit, trip_date
+"""
+
 PLAN_FACT_REPORT_SQL = _COUNTS_SQL + f"""
 SELECT 'all' AS scope, trip_date, {_DAILY_SUMS} FROM valued GROUP BY trip_date
 UNION ALL

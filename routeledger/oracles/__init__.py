@@ -30,6 +30,7 @@ ORACLE_SQL: dict[str, str] = {
     "plan_fact_daily": plan_fact.PLAN_FACT_DAILY_SQL,
     "plan_fact_daily_unserved": plan_fact.PLAN_FACT_DAILY_UNSERVED_SQL,
     "plan_fact_daily_by_site": plan_fact.PLAN_FACT_DAILY_BY_SITE_SQL,
+    "plan_fact_daily_by_unit": plan_fact.PLAN_FACT_DAILY_BY_UNIT_SQL,
     "plan_fact_report": plan_fact.PLAN_FACT_REPORT_SQL,
     "plan_fact_monthly_by_site": plan_fact.PLAN_FACT_MONTHLY_BY_SITE_SQL,
     "finance_route_month": plan_fact.FINANCE_ROUTE_MONTH_SQL,

@@ -126,6 +126,11 @@ def plan_fact_daily_by_site(spark: SparkSession, root: str) -> DataFrame:
     return plan_fact.daily_totals(prepared_trips(spark, root), by_site=True)
 
 
+def plan_fact_daily_by_unit(spark: SparkSession, root: str) -> DataFrame:
+    """Daily plan/fact totals recounted per fleet unit, the level a supervisor answers for."""
+    return plan_fact.daily_totals(prepared_trips(spark, root), by=("fleet_unit",))
+
+
 def plan_fact_daily_unserved(spark: SparkSession, root: str) -> DataFrame:
     """Daily totals where a group without any delivered trip counts as fully lost."""
     return plan_fact.daily_totals(prepared_trips(spark, root), count_unserved=True)
