@@ -35,3 +35,26 @@ def utc_midnight_seconds(day: Column | str) -> Column:
     """Epoch seconds of 00:00 UTC on a date."""
     c = F.col(day) if isinstance(day, str) else day
     return F.unix_date(c).cast("long") * F.lit(86400)
+
+
+# Month names as printed on the reports (nominative, capitalised), January first.
+MONTH_NAMES_RU = ("Январь", "Февраль", "Март", "Апрель", "Май", "Июнь",
+                  "Июль", "Август", "Сентябрь", "Октябрь", "Ноябрь", "Декабрь")
+
+
+def day_label(day: Column | str) -> Column:
+    """``dd.mm`` label of a date, as used for report columns."""
+    c = F.col(day) if isinstance(day, str) else day
+    return F.date_format(c, "dd.MM")
+
+
+def previous_day(day: Column | str) -> Column:
+    """The day before a date (the operating day of an export that arrives on ``day``)."""
+    c = F.col(day) if isinstance(day, str) else day
+    return F.date_sub(c, 1)
+
+
+def month_name(day: Column | str) -> Column:
+    """Capitalised Russian name of a date's month (``date_format`` would give English)."""
+    c = F.col(day) if isinstance(day, str) else day
+    return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES_RU]), F.month(c))

@@ -6,7 +6,7 @@ the five groups fixed in advance, so no job has to discover pivot values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeledger.functions.dates import month_start, utc_date, utc_midnight_seconds
@@ -210,6 +210,13 @@ def damage_matrix_by_site(site_spine: DataFrame, by_site: DataFrame, daily_by_si
     return _blank_empty_days(matrix, ["site", "event_date"])
 
 
+def with_next_day_empty(rows: DataFrame, keys: tuple[str, ...] = ("scope",)) -> DataFrame:
+    """Flag rows whose next day (within the same scope) has all matrix values blank; false on the last day."""
+    empty = F.coalesce(*[F.col(c) for c in MATRIX_COLUMNS]).isNull()
+    w = Window.partitionBy(*keys).orderBy("event_date")
+    return rows.withColumn("next_day_empty", F.lead(empty, 1, False).over(w))
+
+
 def damage_report_rows(matrix: DataFrame, matrix_by_site: DataFrame) -> DataFrame:
     """The overall matrix (scope all) stacked with the per-site matrices (scope = site)."""
     return (matrix.select(F.lit(SCOPE_ALL).alias("scope"), "*")

@@ -211,6 +211,28 @@ def with_period_rate(trips: DataFrame, rates: DataFrame, sizes: dict[str, int] |
 
 # ---------------------------------------------------------------- whole enrichment
 
+TRIP_COLUMNS = ("trip_id", "route", "trip_date", "reason", "direction", "planned_start", "duty")
+
+
+def normalise_trip_columns(trips: DataFrame) -> DataFrame:
+    """Keep the trip columns the reports use, with route and duty as text (nulls stay null).
+
+    Whole numbers that arrive as numbers render without a fractional part, so a
+    duty read as ``7.0`` and one read as ``7`` become the same text.
+    """
+    def as_text(name: str) -> Column:
+        c = F.col(name)
+        return F.regexp_replace(c.cast("string"), r"^(-?[0-9]+)\.0+$", "$1")
+
+    cols = [as_text(c).alias(c) if c in ("route", "duty") else F.col(c) for c in TRIP_COLUMNS]
+    return trips.select(*cols)
+
+
+def for_sites(df: DataFrame, sites: list[str] | tuple[str, ...]) -> DataFrame:
+    """Rows of the given depot sites only."""
+    return df.where(F.col("site").isin(*sites))
+
+
 def trips_for_reports(current: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Current trips that enter the reports: a valid service date and not an excluded route."""
     return current.where(F.col("trip_date").isNotNull()

@@ -164,3 +164,29 @@ def test_service_dates_and_unit_labels(spark):
                                 ("2025-01-05", "7"), ("31.02.2025", None), ("", "Колонна № 7 ")], "t string, u string")
     got = [(r.d, r.f) for r in df.select(parse_service_date("t").alias("d"), unit_from_label("u").alias("f")).collect()]
     assert got == [(D(2025, 1, 5), "7"), (D(2025, 1, 5), "12"), (None, "7"), (None, None), (None, "7")]
+
+
+def test_calendar_labels_and_trip_columns(spark):
+    from routeledger.functions.dates import day_label, month_name, previous_day
+    from routeledger.operators.enrich import for_sites, normalise_trip_columns
+    r = spark.createDataFrame([(D(2025, 3, 1),)], "d date").select(
+        day_label("d").alias("l"), previous_day("d").alias("p"), month_name("d").alias("m")).first()
+    assert (r.l, r.p, r.m) == ("01.03", D(2025, 2, 28), "Март")
+    trips = spark.createDataFrame([(1, 105.0, D(2025, 1, 1), None, "НП", "06:00", 7.0, "x"),
+                                   (2, None, D(2025, 1, 1), "Сход", None, None, None, "y")],
+                                  "trip_id long, route double, trip_date date, reason string, direction string, "
+                                  "planned_start string, duty double, site string")
+    out = normalise_trip_columns(trips).collect()
+    assert [(o.route, o.duty) for o in out] == [("105", "7"), (None, None)]
+    assert for_sites(trips, ["x"]).count() == 1
+
+
+def test_next_day_empty_flag(spark):
+    cal = spark.createDataFrame([(D(2025, 2, d),) for d in range(1, 4)], "event_date date")
+    long_form = spark.createDataFrame([("forecast", D(2025, 2, 1), "repair", Decimal(1), 1)],
+                                      "register string, event_date date, grp string, damage_sum decimal(30,4), "
+                                      "incidents long")
+    daily = spark.createDataFrame([(D(2025, 2, 1), 10.0)], "trip_date date, max_damage double")
+    m = damage.damage_matrix(cal, long_form, daily).withColumn("scope", F.lit("all"))
+    got = {r.event_date.day: r.next_day_empty for r in damage.with_next_day_empty(m).collect()}
+    assert got == {1: True, 2: True, 3: False}
