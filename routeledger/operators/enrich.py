@@ -125,8 +125,9 @@ def roster_lookups(roster: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``by_duty``: per route, day and duty number, the lowest-id roster row listing it.
     ``by_day``: per route and day, the lowest-id row whatever its duties (the fallback).
+    The short unit number is derived here, once per roster row rather than per trip.
     """
-    row = F.struct("roster_id", "unit_label", "site")
+    row = F.struct("roster_id", unit_from_label("unit_label").alias("fleet_unit"), "site")
     by_duty = (roster.select("route", "roster_date", "roster_id", "unit_label", "site",
                              F.explode("duties").alias("duty_raw"))
                .withColumn("duty_key", digits_key("duty_raw"))
@@ -161,7 +162,7 @@ def with_roster(trips: DataFrame, roster: DataFrame, sizes: dict[str, int] | Non
              .otherwise(F.lit("none")))
     return joined.select(
         "t.*", match.alias("match"), chosen["roster_id"].alias("roster_id"),
-        unit_from_label(chosen["unit_label"]).alias("fleet_unit"), chosen["site"].alias("site"),
+        chosen["fleet_unit"].alias("fleet_unit"), chosen["site"].alias("site"),
     ).drop("_duty_key")
 
 
