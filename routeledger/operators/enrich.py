@@ -125,16 +125,19 @@ def roster_lookups(roster: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``by_duty``: per route, day and duty number, the lowest-id roster row listing it.
     ``by_day``: per route and day, the lowest-id row whatever its duties (the fallback).
-    The short unit number is derived here, once per roster row rather than per trip.
+    Both pick the row id with a hash aggregate (``min`` of a number) and then attach
+    that row's short unit number and site, derived once per roster row.
     """
-    row = F.struct("roster_id", unit_from_label("unit_label").alias("fleet_unit"), "site")
-    by_duty = (roster.select("route", "roster_date", "roster_id", "unit_label", "site",
-                             F.explode("duties").alias("duty_raw"))
-               .withColumn("duty_key", digits_key("duty_raw"))
-               .where(F.col("duty_key").isNotNull())
-               .groupBy("route", "roster_date", "duty_key")
-               .agg(F.min(row).alias("hit")))
-    by_day = roster.groupBy("route", "roster_date").agg(F.min(row).alias("first"))
+    info = roster.select("roster_id", unit_from_label("unit_label").alias("fleet_unit"), "site")
+    by_duty_ids = (roster.select("route", "roster_date", "roster_id", F.explode("duties").alias("duty_raw"))
+                   .withColumn("duty_key", digits_key("duty_raw"))
+                   .where(F.col("duty_key").isNotNull())
+                   .groupBy("route", "roster_date", "duty_key")
+                   .agg(F.min("roster_id").alias("roster_id")))
+    by_day_ids = roster.groupBy("route", "roster_date").agg(F.min("roster_id").alias("roster_id"))
+    row = F.struct("roster_id", "fleet_unit", "site")
+    by_duty = by_duty_ids.join(info, "roster_id").select("route", "roster_date", "duty_key", row.alias("hit"))
+    by_day = by_day_ids.join(info, "roster_id").select("route", "roster_date", row.alias("first"))
     return by_duty, by_day
 
 
