@@ -16,15 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from routeledger import schemas
 from routeledger.operators import incidents as inc
 from routeledger.operators.damage import recorded_in_time
 from routeledger.operators.joins import bounded_broadcast, input_sizes
 from routeledger.rules import DEFAULT_RULES, ReportRules
-from routeledger.sources import sinks
-from routeledger.streaming.trips import materialise
+from routeledger.streaming.state import merge_updates
 
 
 INCIDENT_FILES = T.StructType([*schemas.INCIDENTS.fields, T.StructField("register", T.StringType())])
@@ -98,24 +96,6 @@ def counted_selection(stream: DataFrame, registers: tuple[str, ...] = (inc.FOREC
     return stream.where(register.isin(*registers) & keep)
 
 
-def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def merge_updates(updates: DataFrame, path: str, keys: list[str], partition_cols: list[str]) -> None:
-    """Replace the rows of ``updates``' keys in a partitioned table, rewriting only touched partitions."""
-    spark = updates.sparkSession
-    stored = _stored(spark, path, updates.schema)
-    parts = updates.select(*partition_cols).distinct()
-    touched = stored.join(parts, partition_cols, "inner").select(*stored.columns)
-    kept = touched.join(updates.select(*keys), keys, "left_anti").select(*stored.columns)
-    merged = materialise(kept.unionByName(updates.select(*stored.columns)))
-    sinks.write_partitions(merged, path, partition_cols)
-
-
 DAILY_DAMAGE_KEYS = ["register", "site", "event_date", "grp"]
 
 
