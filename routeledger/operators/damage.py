@@ -431,3 +431,29 @@ SELECT coalesce(l.route, d.route) AS route, coalesce(l.day, d.day) AS day,
             THEN CAST(coalesce(d.forecast_damage, 0) AS DOUBLE) / coalesce(l.lost_trips, 0) END AS damage_per_lost_trip
 FROM lost l FULL JOIN dmg d ON l.route = d.route AND l.day = d.day
 """
+
+SITE_DAILY_SCORECARD_SQL = plan_fact_sql.PLAN_FACT_DAILY_BY_SITE_SQL.split("\nSELECT site, trip_date,")[0] + ",\n" \
+    + incidents_sql.INCIDENT_SQL_CTES + """,
+pf AS (
+    SELECT site, trip_date AS day, CAST(coalesce(sum(plan_trips), 0) AS BIGINT) AS plan_trips,
+           CAST(coalesce(sum(fact_trips), 0) AS BIGINT) AS fact_trips,
+           CAST(coalesce(sum(delta_cost), 0) AS DOUBLE) AS delta_cost,
+           CAST(coalesce(sum(max_damage), 0) AS DOUBLE) AS max_damage
+    FROM valued GROUP BY site, trip_date
+),
+dm AS (
+    SELECT site, event_date AS day,
+           coalesce(sum(incidents) FILTER (WHERE register = 'forecast'), 0) AS forecast_incidents,
+           coalesce(sum(damage_sum) FILTER (WHERE register = 'forecast'), 0) AS forecast_damage,
+           coalesce(sum(damage_sum) FILTER (WHERE register = 'confirmed'), 0) AS confirmed_damage
+    FROM by_site GROUP BY site, event_date
+)
+SELECT coalesce(pf.site, dm.site) AS site, coalesce(pf.day, dm.day) AS day,
+       coalesce(pf.plan_trips, 0) AS plan_trips, coalesce(pf.fact_trips, 0) AS fact_trips,
+       CASE WHEN coalesce(pf.plan_trips, 0) <> 0 THEN CAST(pf.fact_trips AS DOUBLE) / pf.plan_trips END AS completion,
+       coalesce(pf.delta_cost, 0) AS delta_cost, coalesce(pf.max_damage, 0) AS max_damage,
+       CAST(coalesce(dm.forecast_incidents, 0) AS BIGINT) AS forecast_incidents,
+       CAST(coalesce(dm.forecast_damage, 0) AS DOUBLE) AS forecast_damage,
+       CAST(coalesce(dm.confirmed_damage, 0) AS DOUBLE) AS confirmed_damage
+FROM pf FULL JOIN dm ON pf.site = dm.site AND pf.day = dm.day
+"""

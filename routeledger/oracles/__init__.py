@@ -63,6 +63,7 @@ ORACLE_SQL: dict[str, str] = {
     "damage_matrix_by_site": damage.DAMAGE_MATRIX_BY_SITE_SQL,
     "damage_report": damage.DAMAGE_REPORT_SQL,
     "damage_per_lost_trip": damage.DAMAGE_PER_LOST_TRIP_SQL,
+    "site_daily_scorecard": damage.SITE_DAILY_SCORECARD_SQL,
     "enrichment_gap_audit": audits.ENRICHMENT_GAP_AUDIT_SQL,
     "roster_coverage": audits.ROSTER_COVERAGE_SQL,
     "route_catalogue_mismatch": audits.ROUTE_CATALOGUE_MISMATCH_SQL,

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeledger.operators import completion, damage, enrich, incidents, plan_fact, trips
+from routeledger.operators.joins import reuse
+from routeledger.rules import SCOPE_ALL
 from routeledger.sources import sinks
 from routeledger.sources.tables import TransitTables
 
 
 def month_bounds(month: str) -> tuple[dt.date, dt.date]:
     """First and last day of a month given as ``YYYY-MM`` or ``MM_YYYY``."""
-    m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})", month) or None
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})", month)
     if m:
         year, mon = int(m.group(1)), int(m.group(2))
     else:
@@ -137,9 +139,10 @@ def completion_report_job(spark: SparkSession, layout: Layout, month: str) -> Da
     """Publish the month's completion pivot and site summary from the stored prepared trips."""
     first, _ = month_bounds(month)
     base = completion.completion_base(stored_prepared_trips(spark, layout, month))
-    pivot = completion.completion_display_order(completion.completion_pivot(base)).drop("month")
+    pivot = completion.completion_pivot(base)
     summary = completion.completion_site_summary(base).drop("month")
-    sinks.replace_csv_report(pivot.coalesce(1), layout.completion_pivot(first))
+    sinks.replace_csv_report(completion.completion_display_order(pivot).drop("month").coalesce(1),
+                             layout.completion_pivot(first))
     sinks.replace_csv_report(summary.coalesce(1), layout.completion_summary(first))
     return pivot
 
@@ -161,10 +164,10 @@ def damage_report_job(spark: SparkSession, source_root: str, layout: Layout, mon
                         layout.unclassified(first))
     daily_rows = (spark.read.parquet(layout.plan_fact_daily)
                   .where(F.col("month") == F.lit(first)))
-    daily = daily_rows.where(F.col("scope") == "all").select("trip_date", "max_damage")
-    daily_by_site = (daily_rows.where(F.col("scope") != "all")
+    daily = daily_rows.where(F.col("scope") == SCOPE_ALL).select("trip_date", "max_damage")
+    daily_by_site = (daily_rows.where(F.col("scope") != SCOPE_ALL)
                      .select(F.col("scope").alias("site"), "trip_date", "max_damage"))
-    by_site = damage.damage_by_site_group(facts)
+    by_site = reuse(damage.damage_by_site_group(facts))
     all_sites = damage.damage_all_sites(by_site)
     cal = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("event_date"))
     overall = damage.damage_matrix(cal, all_sites, daily)

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeledger.operators.incidents import CONFIRMED, FORECAST
 
 
 def _bounds(spark: SparkSession, url: str, table: str, column: str, props: dict[str, str]) -> tuple[int, int]:
@@ -56,5 +55,3 @@ def read_incident_registers(spark: SparkSession, url: str, props: dict[str, str]
     out["duty_roster"] = read_table(spark, url, names["duty_roster"], props, "roster_id", partitions)
     return out
 
-
-REGISTERS = (FORECAST, CONFIRMED)
