@@ -46,9 +46,11 @@ def reuse(small: DataFrame) -> DataFrame:
     Spark re-runs a subtree for every reference unless the exchanges line up, and
     pushed filters or pruned columns often stop that. Aggregated report tables
     (days x scopes) and model training sets are cut with a reliable checkpoint when
-    the cluster names a checkpoint folder, and otherwise cached in memory and disk
-    (recomputed from lineage if an executor is lost).
+    the cluster names a checkpoint folder, and otherwise cached in memory and disk,
+    filled once up front (and recomputed from lineage if an executor is lost).
     """
     if small.sparkSession.sparkContext.getCheckpointDir():
         return small.checkpoint(eager=True)
-    return small.cache()
+    cached = small.cache()
+    cached.count()
+    return cached
