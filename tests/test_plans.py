@@ -52,3 +52,9 @@ def test_register_month_filter_reaches_the_scan(spark, small_root):
 def test_consolidation_partial_aggregate_before_shuffle(spark, small_root):
     text = plan_text(queries.current_trips(spark, small_root))
     assert "partial_max_by" in text and text.count("Exchange (") == 1
+
+
+@pytest.mark.parametrize("name", ["trip_audit_sample", "top_failure_reasons", "route_loss_ranking"])
+def test_top_k_is_cut_before_the_shuffle(spark, small_root, name):
+    text = plan_text(getattr(queries, name)(spark, small_root))
+    assert "WindowGroupLimit" in text
