@@ -205,6 +205,21 @@ FROM flagged f JOIN distinct_rows d USING (export_file)
 GROUP BY f.export_file
 """
 
+EXPORT_VIOLATION_ROWS_SQL = r"""
+WITH flagged AS (
+    SELECT *,
+           [CASE WHEN NOT (regexp_full_match(coalesce(trip_date, ''), '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
+                           AND try_strptime(trip_date, '%d.%m.%Y') IS NOT NULL) THEN 'bad_date' END,
+            CASE WHEN direction IS NULL OR direction NOT IN ('от НП', 'Прямое', 'НП', 'от КП', 'Обратное', 'КП')
+                 THEN 'bad_direction' END,
+            CASE WHEN NOT regexp_full_match(coalesce(duty, ''), '[0-9]+') THEN 'bad_duty' END] AS flags
+    FROM trip_records
+)
+SELECT trip_id, route, trip_date, reason, direction, planned_start, duty, export_file, exported_at,
+       list_filter(flags, lambda x: x IS NOT NULL) AS failed_rules
+FROM flagged WHERE len(list_filter(flags, lambda x: x IS NOT NULL)) > 0
+"""
+
 EXPORT_ARRIVAL_MONITOR_SQL = r"""
 SELECT export_file,
        CAST(strptime(regexp_extract(export_file, '_([0-9]{8})_v([0-9]+)\.csv$', 1), '%Y%m%d') AS DATE) AS operating_day,

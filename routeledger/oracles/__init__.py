@@ -14,6 +14,7 @@ ORACLE_SQL: dict[str, str] = {
     "parse_service_date": trips.PARSE_SERVICE_DATE_SQL,
     "trip_export_validation": trips.TRIP_EXPORT_VALIDATION_SQL,
     "export_arrival_monitor": trips.EXPORT_ARRIVAL_MONITOR_SQL,
+    "export_violation_rows": trips.EXPORT_VIOLATION_ROWS_SQL,
     "correction_impact": trips.CORRECTION_IMPACT_SQL,
     "prepare_trips": enrich.PREPARE_TRIPS_SQL,
     "trips_clear_reasons": enrich.TRIPS_CLEAR_REASONS_SQL,

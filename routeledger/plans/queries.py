@@ -426,3 +426,8 @@ def department_imputation_model(spark: SparkSession, root: str) -> DataFrame:
 def route_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Routes grouped by their weekly completion and failure pattern."""
     return models.route_profile_clusters(prepared_trips(spark, root))
+
+
+def export_violation_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Export rows that break the date, direction or duty rule, each with the rules it failed."""
+    return trips.export_violations(_tables(spark, root).trip_records)
