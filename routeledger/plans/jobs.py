@@ -98,15 +98,30 @@ def export_validation_job(spark: SparkSession, source_root: str, layout: Layout)
     return trips.export_validation(records)
 
 
+def current_trips_for(spark: SparkSession, source_root: str, layout: Layout, month: str | None = None,
+                      stored_trips: bool = False) -> DataFrame:
+    """Current trips, from the stored month-partitioned table or consolidated from the raw exports.
+
+    The stored table (kept by the consolidation job or the upsert stream) is read
+    with the month's partition filter, so a monthly run touches one month of trips
+    instead of the whole export history.
+    """
+    if stored_trips:
+        current = spark.read.parquet(layout.current_trips)
+    else:
+        current = trips.current_trips(TransitTables(spark, source_root).trip_records)
+    if month is not None:
+        first, _ = month_bounds(month)
+        current = current.where(F.col("month") == F.lit(first))
+    return current
+
+
 def prepare_trips_job(spark: SparkSession, source_root: str, layout: Layout,
-                      month: str | None = None) -> None:
+                      month: str | None = None, stored_trips: bool = False) -> None:
     """Enrich current trips and store them by month, replacing only the recomputed months."""
     t = TransitTables(spark, source_root)
-    prepared = enrich.prepare_trips(trips.current_trips(t.trip_records), t.route_distances,
-                                    t.route_capacities, t.route_rates, t.duty_roster)
-    if month is not None:
-        first, _ = month_bounds(month)
-        prepared = prepared.where(F.col("month") == F.lit(first))
+    current = current_trips_for(spark, source_root, layout, month, stored_trips)
+    prepared = enrich.prepare_trips(current, t.route_distances, t.route_capacities, t.route_rates, t.duty_roster)
     sinks.write_partitions(prepared, layout.prepared_trips, ["month"])
 
 
@@ -121,13 +136,14 @@ def stored_prepared_trips(spark: SparkSession, layout: Layout, month: str | None
 
 # ---------------------------------------------------------------- reports
 
-def plan_fact_report_job(spark: SparkSession, source_root: str, layout: Layout, month: str) -> DataFrame:
+def plan_fact_report_job(spark: SparkSession, source_root: str, layout: Layout, month: str,
+                         stored_trips: bool = False) -> DataFrame:
     """Build and store the month's prepared trips, then publish its daily rows per scope.
 
     The daily table is partitioned by month and scope; a rerun replaces exactly
     those partitions. The finance report for the month is written alongside.
     """
-    prepare_trips_job(spark, source_root, layout, month)
+    prepare_trips_job(spark, source_root, layout, month, stored_trips)
     prepared = stored_prepared_trips(spark, layout, month)
     rows = plan_fact.daily_report_rows(prepared).withColumn("month", F.trunc("trip_date", "month"))
     sinks.write_partitions(rows, layout.plan_fact_daily, ["month", "scope"])
@@ -178,9 +194,15 @@ def damage_report_job(spark: SparkSession, source_root: str, layout: Layout, mon
     return rows
 
 
-def monthly_reporting_run(spark: SparkSession, source_root: str, output_root: str, month: str) -> None:
-    """Run the plan/fact, completion and damage reports for one month, in that order."""
+def monthly_reporting_run(spark: SparkSession, source_root: str, output_root: str, month: str,
+                          stored_trips: bool = False) -> None:
+    """Run the plan/fact, completion and damage reports for one month, in that order.
+
+    With ``stored_trips`` the current trips come from the stored table under the
+    output root (kept by the consolidation job or the upsert stream) rather than
+    from consolidating every raw export again.
+    """
     layout = Layout(output_root)
-    plan_fact_report_job(spark, source_root, layout, month)
+    plan_fact_report_job(spark, source_root, layout, month, stored_trips)
     completion_report_job(spark, layout, month)
     damage_report_job(spark, source_root, layout, month)

@@ -62,3 +62,16 @@ def test_consolidation_quarantines_undated_rows(spark, small_root, tmp_path):
 def test_cli_reports_failure():
     from routeledger.__main__ import main
     assert main(["run", "--source", "/nonexistent-input", "--output", "/nonexistent-output", "--month", "13-2025"]) == 1
+
+
+def test_monthly_run_from_stored_trips_matches_raw(spark, small_root, tmp_path):
+    raw, stored = str(tmp_path / "raw"), str(tmp_path / "stored")
+    jobs.monthly_reporting_run(spark, small_root, raw, "2025-04")
+    jobs.consolidate_exports_job(spark, small_root, jobs.Layout(stored))
+    jobs.monthly_reporting_run(spark, small_root, stored, "2025-04", stored_trips=True)
+    cols = ["scope", "event_date", "no_driver_fc", "repair_fd", "operations_fs", "oedo_cd"]
+    a = _rows(spark.read.parquet(jobs.Layout(raw).damage_matrix), cols)
+    b = _rows(spark.read.parquet(jobs.Layout(stored).damage_matrix), cols)
+    assert len(a) == len(b) and all(rows_equal(x, y) for x, y in zip(a, b))
+    pa = spark.read.parquet(jobs.Layout(raw).prepared_trips).count()
+    assert pa == spark.read.parquet(jobs.Layout(stored).prepared_trips).count() > 0
