@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-# Route excluded from the trip-based reports (a service not run under contract).
+# Route left out of the trip-based reports.
 TRIP_EXCLUDED_ROUTES: tuple[str, ...] = ("557",)
 
 # Routes whose forecast incidents do not count toward damage.
