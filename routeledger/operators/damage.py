@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from routeledger.functions.dates import month_start, utc_date, utc_midnight_seconds
 from routeledger.functions.ratios import share_of
+from routeledger.functions.text import unit_from_label
 from routeledger.operators import incidents as incidents_sql
 from routeledger.operators import plan_fact as plan_fact_sql
 from routeledger.operators.incidents import CONFIRMED, FORECAST
@@ -146,9 +147,7 @@ def site_names(fleet_units: DataFrame, limit: int = 10_000) -> list[str]:
 
 def site_calendar(calendar: DataFrame, sites: list[str]) -> DataFrame:
     """Every calendar day for every site, without a join: sites are expanded per day."""
-    if not sites:
-        return calendar.select(F.lit(None).cast("string").alias("site"), "event_date").where(F.lit(False))
-    return calendar.select(F.explode(F.array(*[F.lit(s) for s in sites])).alias("site"), "event_date")
+    return keyed_calendar(calendar, "site", sites)
 
 
 def _group_cells(long_form: DataFrame, keys: list[str]) -> DataFrame:
@@ -200,14 +199,46 @@ def damage_matrix(spine: DataFrame, all_sites: DataFrame, daily: DataFrame) -> D
     return _blank_empty_days(matrix, ["event_date"])
 
 
+def damage_matrix_by_key(spine: DataFrame, long_form: DataFrame, daily: DataFrame, key: str) -> DataFrame:
+    """The daily matrix per value of ``key`` (a site or a fleet unit), each share against its own daily penalty.
+
+    ``spine`` holds ``key`` and every calendar day; ``daily`` supplies ``key``,
+    ``trip_date`` and ``max_damage``.
+    """
+    cells = _group_cells(long_form, [key, "event_date"])
+    pen = daily.select(key, F.col("trip_date").alias("event_date"), F.col("max_damage").alias("_max_damage"))
+    joined = spine.join(cells, [key, "event_date"], "left").join(pen, [key, "event_date"], "left")
+    matrix = joined.select(key, "event_date", *_matrix_values(F.col("_max_damage")))
+    return _blank_empty_days(matrix, [key, "event_date"])
+
+
 def damage_matrix_by_site(site_spine: DataFrame, by_site: DataFrame, daily_by_site: DataFrame) -> DataFrame:
     """The daily matrix per site, each share against that site's own daily penalty."""
-    cells = _group_cells(by_site, ["site", "event_date"])
-    pen = daily_by_site.select("site", F.col("trip_date").alias("event_date"),
-                               F.col("max_damage").alias("_max_damage"))
-    joined = site_spine.join(cells, ["site", "event_date"], "left").join(pen, ["site", "event_date"], "left")
-    matrix = joined.select("site", "event_date", *_matrix_values(F.col("_max_damage")))
-    return _blank_empty_days(matrix, ["site", "event_date"])
+    return damage_matrix_by_key(site_spine, by_site, daily_by_site, "site")
+
+
+def damage_by_unit_group(facts: DataFrame) -> DataFrame:
+    """Damage and exact distinct incidents per register, fleet unit, day and group (rows without unit left out)."""
+    return (facts.withColumn("fleet_unit", unit_from_label("unit_label"))
+            .where(F.col("fleet_unit").isNotNull())
+            .groupBy("register", "fleet_unit", "event_date", "grp")
+            .agg(_damage_sum().alias("damage_sum"), F.count_distinct("id").alias("incidents")))
+
+
+def unit_numbers(fleet_units: DataFrame, limit: int = 100_000) -> list[str]:
+    """Distinct short unit numbers of the fleet-unit register (a small fixed table, size checked)."""
+    rows = (fleet_units.select(unit_from_label("unit_label").alias("u")).where(F.col("u").isNotNull())
+            .distinct().limit(limit + 1).collect())
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} units in the fleet-unit register")
+    return sorted(r["u"] for r in rows)
+
+
+def keyed_calendar(calendar: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """Every calendar day for every key value, without a join: values are expanded per day."""
+    if not values:
+        return calendar.select(F.lit(None).cast("string").alias(key), "event_date").where(F.lit(False))
+    return calendar.select(F.explode(F.array(*[F.lit(v) for v in values])).alias(key), "event_date")
 
 
 def with_next_day_empty(rows: DataFrame, keys: tuple[str, ...] = ("scope",)) -> DataFrame:

@@ -431,3 +431,13 @@ def route_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
 def export_violation_rows(spark: SparkSession, root: str) -> DataFrame:
     """Export rows that break the date, direction or duty rule, each with the rules it failed."""
     return trips.export_violations(_tables(spark, root).trip_records)
+
+
+def damage_matrix_by_unit(spark: SparkSession, root: str) -> DataFrame:
+    """Daily responsibility matrix per fleet unit of the register, against that unit's own daily penalty."""
+    t = _tables(spark, root)
+    daily = reuse(plan_fact.daily_totals(prepared_trips(spark, root), by=("fleet_unit",)))
+    by_unit = reuse(damage.damage_by_unit_group(_facts(spark, root, with_site=False)))
+    cal = damage.report_calendar((by_unit, "event_date"), (daily, "trip_date"))
+    spine = damage.keyed_calendar(cal, "fleet_unit", damage.unit_numbers(t.fleet_units))
+    return damage.damage_matrix_by_key(spine, by_unit, daily, "fleet_unit")

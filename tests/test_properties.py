@@ -70,3 +70,18 @@ def test_matrix_has_every_calendar_day(spark, small_root):
     assert first.day == 1 and (last + dt.timedelta(days=1)).day == 1
     assert len(days) == len(set(days)) == (last - first).days + 1
     assert set(damage.MATRIX_COLUMNS) <= set(matrix.columns)
+
+
+def test_unit_matrix_is_dense_and_consistent(spark, small_root):
+    from routeledger.operators.incidents import FORECAST
+    matrix = queries.damage_matrix_by_unit(spark, small_root)
+    rows = matrix.collect()
+    units = {r.fleet_unit for r in rows}
+    days = {r.event_date for r in rows}
+    assert len(rows) == len(units) * len(days)
+    facts = queries._facts(spark, small_root, with_site=False)
+    long_form = damage.damage_by_unit_group(facts).where(
+        (F.col("register") == FORECAST) & (F.col("grp") == "repair") & F.col("fleet_unit").isin(*units))
+    want = sum(r.incidents for r in long_form.collect())
+    got = sum(r.repair_fc or 0 for r in rows)
+    assert got == want
