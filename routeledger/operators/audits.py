@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeledger.functions.text import normalise_reason, route_key_upper
+from routeledger.functions.text import normalise_reason, route_key_upper, unit_from_label
 from routeledger.operators import enrich as enrich_sql
 from routeledger.operators import trips as trips_sql
 from routeledger.operators.joins import bounded_broadcast, input_sizes
@@ -156,3 +156,27 @@ ranked AS (
 )
 SELECT month, reason, rank, failed, share FROM ranked WHERE rank <= 5
 """
+
+
+def unit_site_history(roster: DataFrame, fleet_units: DataFrame) -> DataFrame:
+    """Per fleet unit, day and site of the roster: roster rows, and whether that site is the unit's registered one.
+
+    Shows which depot each unit actually served from day to day, which explains
+    site totals that move when a unit works out of another depot.
+    """
+    units_rows = input_sizes({"fleet_units": (fleet_units, None)})["fleet_units"]
+    registered = bounded_broadcast(fleet_units.select(F.col("unit_label").alias("fu_label"),
+                                                      F.col("site").alias("registered_site")), units_rows)
+    r = roster.where(F.col("unit_label").isNotNull())
+    joined = r.join(registered, r["unit_label"] == registered["fu_label"], "left")
+    return (joined.groupBy(unit_from_label("unit_label").alias("fleet_unit"), "roster_date", "site")
+            .agg(F.count(F.lit(1)).alias("roster_rows"),
+                 F.max(F.coalesce(F.col("site") == F.col("registered_site"), F.lit(False))).alias("registered")))
+
+UNIT_SITE_HISTORY_SQL = r"""
+SELECT nullif(regexp_extract(r.unit_label, '([^\s\pZ]+)[\s\pZ]*$', 1), '') AS fleet_unit, r.roster_date, r.site,
+       count(*) AS roster_rows, bool_or(coalesce(r.site = f.site, false)) AS registered
+FROM duty_roster r LEFT JOIN fleet_units f ON f.unit_label = r.unit_label
+WHERE r.unit_label IS NOT NULL
+GROUP BY ALL
+"""

@@ -69,5 +69,6 @@ ORACLE_SQL: dict[str, str] = {
     "roster_coverage": audits.ROSTER_COVERAGE_SQL,
     "route_catalogue_mismatch": audits.ROUTE_CATALOGUE_MISMATCH_SQL,
     "unit_site_conflicts": audits.UNIT_SITE_CONFLICTS_SQL,
+    "unit_site_history": audits.UNIT_SITE_HISTORY_SQL,
     "top_failure_reasons": audits.TOP_FAILURE_REASONS_SQL,
 }

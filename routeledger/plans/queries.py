@@ -441,3 +441,9 @@ def damage_matrix_by_unit(spark: SparkSession, root: str) -> DataFrame:
     cal = damage.report_calendar((by_unit, "event_date"), (daily, "trip_date"))
     spine = damage.keyed_calendar(cal, "fleet_unit", damage.unit_numbers(t.fleet_units))
     return damage.damage_matrix_by_key(spine, by_unit, daily, "fleet_unit")
+
+
+def unit_site_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which site each fleet unit served on each roster day, against its registered site."""
+    t = _tables(spark, root)
+    return audits.unit_site_history(t.duty_roster, t.fleet_units)
