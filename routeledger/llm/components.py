@@ -29,6 +29,14 @@ def _small_star(links: DataFrame) -> DataFrame:
         smallest.select("high", F.col("least").alias("low"))).distinct()
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every id has one link down, or only links up."""
+    ends = links.select(F.col("high").alias("id"), F.lit(1).alias("down"), F.lit(0).alias("up")).unionAll(
+        links.select("low", F.lit(0), F.lit(1)))
+    ends = ends.groupBy("id").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return ends.where("down > 1 or (down = 1 and up = 1)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every id of ``links`` other than the smallest of its component, which names it.
 
@@ -38,10 +46,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     links = stored(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
                    .where((F.col(a) != F.col(b))).distinct(), "links")
-    before = None
-    while True:
-        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low")), F.sum(F.col("low") % 1000003)).first()
-        if now == before or not now[0]:
-            return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
-        before = now
+    while not _only_stars(links):
         links = stored(_small_star(_large_star(links)), "links")
+    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -162,23 +162,28 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = stored(_confirmed(close.groupBy("b").agg(F.min("a").alias("a")), texts), "links")
     components = connected_components(links)
     # 2: for each two components that a pivot still joins, the closest pair
-    joining = _apart(close, components).groupBy("component_a", "component_b").agg(
-        F.min(F.struct("distance", "a", "b")).alias("best"))
-    links = stored(links.unionAll(_confirmed(joining.select("best.a", "best.b"), texts)), "links")
-    components = connected_components(links)
+    joining = stored(_apart(close, components).groupBy("component_a", "component_b").agg(
+        F.min(F.struct("distance", "a", "b")).alias("best")).select("best.a", "best.b"), "joining")
+    if not joining.isEmpty():
+        links = stored(links.unionAll(_confirmed(joining, texts)), "links")
+        components = connected_components(links)
     # 3: all members of a bucket that are still apart
     placed = shared.select("bucket", "doc_id").join(
         components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = stored(placed.join(split.where("low != high").select("bucket"), "bucket", "left_semi")
-                    .join(sketches, "doc_id"), "placed")
+    placed = (placed.join(split.where("low != high").select("bucket"), "bucket", "left_semi")
+              .join(sketches, "doc_id"))
     x, y = placed.alias("x"), placed.alias("y")
     rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component"))
                   & _sketches_close("x", "y"))
-    rest = rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    links = links.unionAll(_confirmed(rest, texts))
-    components = connected_components(links.unionAll(copies.toDF("a", "b")))
+    rest = stored(rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+                  .join(joining, ["a", "b"], "left_anti"), "rest")
+    if not rest.isEmpty():
+        components = connected_components(links.unionAll(_confirmed(rest, texts)))
+    followed = copies.join(components, F.col("first") == F.col("node"), "left").select(
+        F.col("doc_id").alias("node"), F.coalesce("component", "first").alias("component"))
+    components = components.unionAll(followed)
 
     return (signed.select("doc_id", "n_shingles")
             .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
