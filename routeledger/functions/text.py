@@ -22,7 +22,7 @@ def digits_key(text: Column | str) -> Column:
     text keeps arbitrarily long numbers exact.
     """
     c = _col(text)
-    return F.when(c.rlike("^[0-9]+$"), F.regexp_replace(c, "^0+(?=[0-9])", ""))
+    return F.when(c.rlike(r"^[0-9]+\z"), F.regexp_replace(c, "^0+(?=[0-9])", ""))
 
 
 def unit_from_label(label: Column | str) -> Column:

@@ -140,13 +140,13 @@ def plan_fact_report_job(spark: SparkSession, source_root: str, layout: Layout,
                          stored_trips: bool = False) -> DataFrame:
     """Build and store the month's prepared trips, then publish its daily rows per scope.
 
-    The daily table is partitioned by month and scope; a rerun replaces exactly
-    those partitions. The finance report for the month is written alongside.
+    The daily table is partitioned by month and scope; a rerun replaces the whole
+    month, so a site that left the roster leaves no rows behind. The finance report for the month is written alongside.
     """
     prepare_trips_job(spark, source_root, layout, month, stored_trips)
     prepared = stored_prepared_trips(spark, layout, month)
     rows = plan_fact.daily_report_rows(prepared).withColumn("month", F.trunc("trip_date", "month"))
-    sinks.write_partitions(rows, layout.plan_fact_daily, ["month", "scope"])
+    sinks.replace_month_blocks(rows, layout.plan_fact_daily, month_bounds(month)[0], "scope")
     sinks.write_partitions(plan_fact.finance_route_month(prepared), layout.finance, ["month"])
     return rows
 
@@ -190,7 +190,7 @@ def damage_report_job(spark: SparkSession, source_root: str, layout: Layout, mon
     per_site = damage.damage_matrix_by_site(damage.site_calendar(cal, damage.site_names(t.fleet_units)),
                                             by_site, daily_by_site)
     rows = damage.damage_report_rows(overall, per_site).withColumn("month", F.lit(first))
-    sinks.write_partitions(rows, layout.damage_matrix, ["month", "scope"])
+    sinks.replace_month_blocks(rows, layout.damage_matrix, first, "scope")
     return rows
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 
 
@@ -17,6 +19,25 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str] | tuple
      .parquet(path))
 
 
+def replace_months(df: DataFrame, path: str, months: list[dt.date | None]) -> None:
+    """Replace all of ``months`` in a table partitioned by ``month`` with the rows of ``df``.
+
+    A month without rows becomes an empty partition, so nothing of its old content stays. ``df`` must not read
+    from ``path`` any more.
+    """
+    write_partitions(df, path, ["month"])
+    present = {row["month"] for row in df.select("month").distinct().collect()}
+    for month in set(months) - present:
+        name = "__HIVE_DEFAULT_PARTITION__" if month is None else month.isoformat()
+        df.drop("month").limit(0).write.mode("overwrite").parquet(f"{path}/month={name}")
+
+
+def replace_month_blocks(df: DataFrame, path: str, month: dt.date, block: str) -> None:
+    """Replace one month of a table partitioned by month and ``block``, with every block that it had."""
+    (df.drop("month").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(block).parquet(f"{path}/month={month.isoformat()}"))
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace a whole Parquet table (used for side outputs such as quarantined rows)."""
     df.write.mode("overwrite").parquet(path)

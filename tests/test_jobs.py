@@ -75,3 +75,15 @@ def test_monthly_run_from_stored_trips_matches_raw(spark, small_root, tmp_path):
     assert len(a) == len(b) and all(rows_equal(x, y) for x, y in zip(a, b))
     pa = spark.read.parquet(jobs.Layout(raw).prepared_trips).count()
     assert pa == spark.read.parquet(jobs.Layout(stored).prepared_trips).count() > 0
+
+
+def test_rerun_of_a_month_drops_blocks_that_are_gone(spark, tmp_path):
+    import datetime as dt
+
+    from routeledger.sources import sinks
+    path, month = str(tmp_path / "report"), dt.date(2025, 1, 1)
+    for scopes in (["all", "north"], ["all"]):
+        rows = spark.createDataFrame([(s, 1, month) for s in scopes], "scope string, trips int, month date")
+        sinks.replace_month_blocks(rows, path, month, "scope")
+    sinks.replace_month_blocks(rows, path, dt.date(2025, 2, 1), "scope")
+    assert {(r.month, r.scope) for r in spark.read.parquet(path).collect()} == {(month, "all"), (dt.date(2025, 2, 1), "all")}
