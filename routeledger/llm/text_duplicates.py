@@ -123,6 +123,14 @@ def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
     return pairs.where(F.col("component_a") != F.col("component_b"))
 
 
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after further links; only the links between components are followed, not those within them."""
+    between = _apart(links, components).select("component_a", "component_b")
+    moved = connected_components(between).select(F.col("node").alias("component"), F.col("component").alias("least"))
+    return stored(components.join(moved, "component", "left")
+                  .select("node", F.coalesce("least", "component").alias("component")).unionAll(moved), "components")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Near-duplicate class of every row of ``documents`` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
@@ -159,14 +167,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                    .select("a", "b", _distance("x", "y").alias("distance")), "pairs")
 
     # 1: each document with its smallest close pivot; most groups are whole after this
-    links = stored(_confirmed(close.groupBy("b").agg(F.min("a").alias("a")), texts), "links")
-    components = connected_components(links)
+    components = connected_components(_confirmed(close.groupBy("b").agg(F.min("a").alias("a")), texts))
     # 2: for each two components that a pivot still joins, the closest pair
     joining = stored(_apart(close, components).groupBy("component_a", "component_b").agg(
         F.min(F.struct("distance", "a", "b")).alias("best")).select("best.a", "best.b"), "joining")
     if not joining.isEmpty():
-        links = stored(links.unionAll(_confirmed(joining, texts)), "links")
-        components = connected_components(links)
+        components = _joined(components, _confirmed(joining, texts))
     # 3: all members of a bucket that are still apart
     placed = shared.select("bucket", "doc_id").join(
         components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
@@ -180,7 +186,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rest = stored(rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
                   .join(joining, ["a", "b"], "left_anti"), "rest")
     if not rest.isEmpty():
-        components = connected_components(links.unionAll(_confirmed(rest, texts)))
+        components = _joined(components, _confirmed(rest, texts))
     followed = copies.join(components, F.col("first") == F.col("node"), "left").select(
         F.col("doc_id").alias("node"), F.coalesce("component", "first").alias("component"))
     components = components.unionAll(followed)
