@@ -6,7 +6,9 @@ the five groups fixed in advance, so no job has to discover pivot values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routeledger.functions.dates import month_start, utc_date, utc_midnight_seconds
@@ -120,34 +122,40 @@ def approx_distinct_incidents(incidents_with_site: DataFrame, rsd: float = 0.01)
 
 # ---------------------------------------------------------------- matrix
 
-def report_calendar(*dated: tuple[DataFrame, str]) -> DataFrame:
-    """Every calendar day from the first day of the earliest month to the last day of the latest month.
+def report_days(*dated: tuple[DataFrame, str]) -> Column:
+    """Array of every calendar day from the earliest month's first day to the latest month's last day.
 
-    The bounds are taken over the given ``(frame, date column)`` pairs inside the
-    plan, so nothing is collected; the frames are aggregates that the report joins
-    again, and Spark reuses their shuffles.
+    Only the first and the last date over the given ``(frame, date column)`` pairs reach the driver. Without any
+    date the array is null, and exploding it gives no day.
     """
-    dates = None
-    for df, col in dated:
-        d = df.select(F.col(col).alias("d"))
-        dates = d if dates is None else dates.unionByName(d)
-    bounds = dates.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-    return (bounds.where(F.col("lo").isNotNull())
-            .select(F.explode(F.sequence(F.trunc("lo", "month"), F.last_day("hi"))).alias("event_date")))
+    dates = reduce(DataFrame.unionByName, (df.select(F.col(col).alias("d")) for df, col in dated))
+    first, last = dates.agg(F.min("d"), F.max("d")).first()
+    return calendar_days(F.lit(first).cast("date"), F.lit(last).cast("date"))
+
+
+def calendar_days(first: Column, last: Column) -> Column:
+    """Array of all days of the months from ``first`` to ``last``; null when either is null."""
+    return F.sequence(F.trunc(first, "month"), F.last_day(last))
+
+
+def day_spine(spark: SparkSession, days: Column) -> DataFrame:
+    """One row per calendar day."""
+    return spark.range(1).select(F.explode(days).alias("event_date"))
+
 
+def site_spine(fleet_units: DataFrame, days: Column) -> DataFrame:
+    """Every calendar day for each distinct site of the fleet-unit register."""
+    return _keyed_spine(fleet_units.select("site"), days)
 
-def site_names(fleet_units: DataFrame, limit: int = 10_000) -> list[str]:
-    """Distinct non-null sites of the fleet-unit register (a small fixed table, size checked)."""
-    rows = (fleet_units.where(F.col("site").isNotNull()).select("site").distinct()
-            .limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} sites in the fleet-unit register")
-    return sorted(r["site"] for r in rows)
 
+def unit_spine(fleet_units: DataFrame, days: Column) -> DataFrame:
+    """Every calendar day for each distinct short unit number of the fleet-unit register."""
+    return _keyed_spine(fleet_units.select(unit_from_label("unit_label").alias("fleet_unit")), days)
 
-def site_calendar(calendar: DataFrame, sites: list[str]) -> DataFrame:
-    """Every calendar day for every site, without a join: sites are expanded per day."""
-    return keyed_calendar(calendar, "site", sites)
+
+def _keyed_spine(keys: DataFrame, days: Column) -> DataFrame:
+    key = keys.columns[0]
+    return keys.where(F.col(key).isNotNull()).distinct().select(key, F.explode(days).alias("event_date"))
 
 
 def _group_cells(long_form: DataFrame, keys: list[str]) -> DataFrame:
@@ -225,22 +233,6 @@ def damage_by_unit_group(facts: DataFrame) -> DataFrame:
             .agg(_damage_sum().alias("damage_sum"), F.count_distinct("id").alias("incidents")))
 
 
-def unit_numbers(fleet_units: DataFrame, limit: int = 100_000) -> list[str]:
-    """Distinct short unit numbers of the fleet-unit register (a small fixed table, size checked)."""
-    rows = (fleet_units.select(unit_from_label("unit_label").alias("u")).where(F.col("u").isNotNull())
-            .distinct().limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} units in the fleet-unit register")
-    return sorted(r["u"] for r in rows)
-
-
-def keyed_calendar(calendar: DataFrame, key: str, values: list[str]) -> DataFrame:
-    """Every calendar day for every key value, without a join: values are expanded per day."""
-    if not values:
-        return calendar.select(F.lit(None).cast("string").alias(key), "event_date").where(F.lit(False))
-    return calendar.select(F.explode(F.array(*[F.lit(v) for v in values])).alias(key), "event_date")
-
-
 def with_next_day_empty(rows: DataFrame, keys: tuple[str, ...] = ("scope",)) -> DataFrame:
     """Flag rows whose next day (within the same scope) has all matrix values blank; false on the last day."""
     empty = F.coalesce(*[F.col(c) for c in MATRIX_COLUMNS]).isNull()

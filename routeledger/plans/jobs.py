@@ -185,10 +185,9 @@ def damage_report_job(spark: SparkSession, source_root: str, layout: Layout, mon
                      .select(F.col("scope").alias("site"), "trip_date", "max_damage"))
     by_site = reuse(damage.damage_by_site_group(facts))
     all_sites = damage.damage_all_sites(by_site)
-    cal = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("event_date"))
-    overall = damage.damage_matrix(cal, all_sites, daily)
-    per_site = damage.damage_matrix_by_site(damage.site_calendar(cal, damage.site_names(t.fleet_units)),
-                                            by_site, daily_by_site)
+    days = damage.calendar_days(F.lit(first), F.lit(last))
+    overall = damage.damage_matrix(damage.day_spine(spark, days), all_sites, daily)
+    per_site = damage.damage_matrix_by_site(damage.site_spine(t.fleet_units, days), by_site, daily_by_site)
     rows = damage.damage_report_rows(overall, per_site).withColumn("month", F.lit(first))
     sinks.replace_month_blocks(rows, layout.damage_matrix, first, "scope")
     return rows

@@ -1,7 +1,8 @@
 """Named report queries over a dataset root: each takes ``(spark, root)`` and returns a DataFrame.
 
-These compose the operators over the stored input tables. Nothing here collects
-data to the driver; the caller decides whether to show, count or write a result.
+These compose the operators over the stored input tables. Only lookup sizes, the first
+and last report date and fitted models reach the driver; the caller decides whether to
+show, count or write a result.
 """
 
 from __future__ import annotations
@@ -311,23 +312,23 @@ def approx_distinct_incidents(spark: SparkSession, root: str) -> DataFrame:
     return damage.approx_distinct_incidents(rows)
 
 
+def damage_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Daily responsibility matrix for the whole operator."""
+    daily = reuse(plan_fact.daily_totals(prepared_trips(spark, root)))
+    all_sites = reuse(damage.damage_all_sites(damage.damage_by_site_group(_facts(spark, root))))
+    days = damage.report_days((all_sites, "event_date"), (daily, "trip_date"))
+    return damage.damage_matrix(damage.day_spine(spark, days), all_sites, daily)
+
+
 def _matrices(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    t = _tables(spark, root)
     both = reuse(plan_fact.daily_overall_and_sites(prepared_trips(spark, root)))
     daily = both.where(F.col("overall")).drop("overall", "site")
     daily_by_site = both.where(~F.col("overall")).drop("overall")
     by_site = reuse(damage.damage_by_site_group(_facts(spark, root)))
-    all_sites = damage.damage_all_sites(by_site)
-    cal = damage.report_calendar((all_sites, "event_date"), (daily, "trip_date"))
-    overall = damage.damage_matrix(cal, all_sites, daily)
-    per_site = damage.damage_matrix_by_site(damage.site_calendar(cal, damage.site_names(t.fleet_units)),
-                                            by_site, daily_by_site)
-    return overall, per_site
-
-
-def damage_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Daily responsibility matrix for the whole operator."""
-    return _matrices(spark, root)[0]
+    days = damage.report_days((by_site, "event_date"), (daily, "trip_date"))
+    overall = damage.damage_matrix(damage.day_spine(spark, days), damage.damage_all_sites(by_site), daily)
+    sites = damage.site_spine(_tables(spark, root).fleet_units, days)
+    return overall, damage.damage_matrix_by_site(sites, by_site, daily_by_site)
 
 
 def damage_matrix_by_site(spark: SparkSession, root: str) -> DataFrame:
@@ -438,8 +439,7 @@ def damage_matrix_by_unit(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     daily = reuse(plan_fact.daily_totals(prepared_trips(spark, root), by=("fleet_unit",)))
     by_unit = reuse(damage.damage_by_unit_group(_facts(spark, root, with_site=False)))
-    cal = damage.report_calendar((by_unit, "event_date"), (daily, "trip_date"))
-    spine = damage.keyed_calendar(cal, "fleet_unit", damage.unit_numbers(t.fleet_units))
+    spine = damage.unit_spine(t.fleet_units, damage.report_days((by_unit, "event_date"), (daily, "trip_date")))
     return damage.damage_matrix_by_key(spine, by_unit, daily, "fleet_unit")
 
 

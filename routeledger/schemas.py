@@ -1,7 +1,7 @@
 """Declared schemas of the stored input tables.
 
-Inputs are read with these schemas, so a table whose columns drift fails at the
-scan instead of producing wrong totals later.
+Every read compares a table's columns with these, so a table whose columns drift
+is refused instead of producing wrong totals later.
 """
 
 from __future__ import annotations

@@ -17,13 +17,27 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table; fixed-width tables are read with their declared schema."""
-    path = table_path(root, name)
+    """Read one stored table; a table that lacks a declared column, or has it in another type, is refused."""
+    stored = spark.read.parquet(table_path(root, name))
     if name in schemas.FIXED_SCHEMAS:
-        return spark.read.schema(schemas.FIXED_SCHEMAS[name]).parquet(path)
+        return check_columns(stored, schemas.FIXED_SCHEMAS[name], name)
     if name == "route_rates":
-        return check_rate_sheet(spark.read.parquet(path))
-    return spark.read.parquet(path)
+        return check_rate_sheet(stored)
+    return stored
+
+
+def check_columns(stored: DataFrame, declared: T.StructType, name: str) -> DataFrame:
+    """The declared columns of a table, in their order; other columns are left out.
+
+    A missing column or a type other than the declared one raises an error that names them, since a renamed column
+    would otherwise read as null.
+    """
+    found = {f.name: f.dataType.simpleString() for f in stored.schema.fields}
+    wrong = [f"{f.name} is {found.get(f.name, 'missing')}, not {f.dataType.simpleString()}"
+             for f in declared.fields if found.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"columns of {name}: {'; '.join(wrong)}")
+    return stored.select(*declared.fieldNames())
 
 
 def check_rate_sheet(rates: DataFrame) -> DataFrame:
