@@ -1,7 +1,8 @@
 """Command line.
 
 ``python -m routeledger consolidate --source DIR --output DIR`` stores the current
-trip table by month (undated rows set aside);
+trip table by month (undated rows set aside), with ``--exports DIR`` in place of
+``--source`` from a folder of daily export CSV files;
 ``python -m routeledger run --source DIR --output DIR --month YYYY-MM [--stored-trips]``
 runs the monthly plan/fact, completion and damage reports in order. Either exits
 with status 1 (after logging the error) if a step fails.
@@ -26,7 +27,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--stored-trips", action="store_true",
                      help="read current trips from the stored table under --output instead of the raw exports")
     cons = sub.add_parser("consolidate", help="store the current trip table by month")
-    cons.add_argument("--source", required=True, help="folder holding the input tables")
+    given = cons.add_mutually_exclusive_group(required=True)
+    given.add_argument("--source", help="folder holding the input tables")
+    given.add_argument("--exports", help="folder of daily export CSV files")
     cons.add_argument("--output", required=True, help="folder the tables are written to")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -37,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
 
         spark = SparkSession.builder.appName(f"routeledger-{args.command}").getOrCreate()
         if args.command == "consolidate":
-            jobs.consolidate_exports_job(spark, args.source, jobs.Layout(args.output))
+            jobs.consolidate_exports_job(spark, args.source, jobs.Layout(args.output), args.exports)
         else:
             jobs.monthly_reporting_run(spark, args.source, args.output, args.month, args.stored_trips)
     except Exception:

@@ -17,6 +17,7 @@ from routeledger.operators import completion, damage, enrich, incidents, plan_fa
 from routeledger.operators.joins import reuse
 from routeledger.rules import SCOPE_ALL
 from routeledger.sources import sinks
+from routeledger.sources.exports import read_trip_exports
 from routeledger.sources.tables import TransitTables
 
 
@@ -84,9 +85,15 @@ class Layout:
 
 # ---------------------------------------------------------------- trips
 
-def consolidate_exports_job(spark: SparkSession, source_root: str, layout: Layout) -> None:
-    """Write the current trip table by month (only months present are replaced) and quarantine undated rows."""
-    current = trips.current_trips(TransitTables(spark, source_root).trip_records)
+def consolidate_exports_job(spark: SparkSession, source_root: str | None, layout: Layout,
+                            exports: str | None = None) -> None:
+    """Write the current trip table by month (only months present are replaced) and quarantine undated rows.
+
+    The trips come from the stored ``trip_records`` table, or from the export CSV files of the folder ``exports``.
+    """
+    records = (TransitTables(spark, source_root).trip_records if exports is None
+               else read_trip_exports(spark, exports).drop("source_path"))
+    current = trips.current_trips(records)
     sinks.write_partitions(current.where(F.col("month").isNotNull()), layout.current_trips, ["month"])
     sinks.replace_table(current.where(F.col("month").isNull()).drop("month"), layout.undated_trips)
 

@@ -59,6 +59,20 @@ def test_consolidation_quarantines_undated_rows(spark, small_root, tmp_path):
     assert undated.where(F.col("trip_date").isNotNull()).count() == 0
 
 
+def test_consolidation_reads_a_folder_of_exports(spark, small_root, tmp_path):
+    from routeledger.__main__ import main
+    from routeledger.sources.exports import write_trip_exports
+    from routeledger.sources.tables import read_table
+    files, out = str(tmp_path / "csv"), str(tmp_path / "out")
+    write_trip_exports(read_table(spark, small_root, "trip_records"), files)
+    assert main(["consolidate", "--exports", files, "--output", out]) == 0
+    layout, columns = jobs.Layout(out), ["trip_id", "route", "trip_date", "reason", "duty"]
+    stored = spark.read.parquet(layout.current_trips).select(columns).unionByName(
+        spark.read.parquet(layout.undated_trips).select(columns))
+    current = queries.consolidate_trip_exports(spark, small_root).select(columns)
+    assert stored.exceptAll(current).isEmpty() and current.exceptAll(stored).isEmpty()
+
+
 def test_cli_reports_failure():
     from routeledger.__main__ import main
     assert main(["run", "--source", "/nonexistent-input", "--output", "/nonexistent-output", "--month", "13-2025"]) == 1
