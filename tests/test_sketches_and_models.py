@@ -69,8 +69,10 @@ def test_trip_failure_scores_are_probabilities_no_worse_than_constant(spark, sma
     assert scored.count() == june
     assert scored.where("p_fail < 0 OR p_fail > 1 OR p_fail IS NULL").count() == 0
     rate = labels.where("trip_date < DATE '2025-06-01'").agg(F.avg("failed")).first()[0]
-    model_loss = models.mean_log_loss(scored, labels.drop("trip_date")).first()[0]
-    const_loss = models.mean_log_loss(scored.withColumn("p_fail", F.lit(rate)), labels.drop("trip_date")).first()[0]
+    scored = scored.join(labels.select("trip_id", "failed").distinct(), "trip_id")
+    assert scored.count() == june
+    model_loss = models.mean_log_loss(scored).first()[0]
+    const_loss = models.mean_log_loss(scored.withColumn("p_fail", F.lit(rate))).first()[0]
     assert model_loss <= const_loss + 1e-12
 
 
