@@ -3,6 +3,10 @@
 Texts become templates: numbers, names and units turn into typed placeholders. Windows of template words are hashed
 and joined with those of the benchmark. What stood in the placeholders is compared along each aligned match: a copied
 question keeps its values, a re-parameterised one replaces each value by the same other value throughout.
+
+A capital shows a name only within a sentence of ordinary writing. Texts are therefore compared in three forms: with
+names as plain words, which finds copies in other capitals; with capitalised words within sentences as names; and with
+those that open sentences as names too.
 """
 
 from __future__ import annotations
@@ -39,6 +43,9 @@ _point = np.zeros(256, bool)
 _point[[0x2C, 0x2E]] = True
 _stop = np.zeros(256, bool)
 _stop[[0x0A, 0x0D, 0x21, 0x2E, 0x3A, 0x3F]] = True
+#: Second bytes of the small letters of Cyrillic capitals, whose first byte is 0xD0.
+_small_cyrillic = np.arange(256, dtype=np.uint8)
+_small_cyrillic[0x80:0xB0] = [*range(0x90, 0xA0), *range(0xB0, 0xC0), *range(0x80, 0x90)]
 
 NUMBER, NAME, UNIT = random_odd(61, 3)
 WIDTH_FACTOR = random_odd(62, WIDTH + 1)
@@ -47,16 +54,22 @@ _first, _last = run_edges(_word[_units], np.array([0, len(_units)]))
 UNIT_HASHES = np.unique(run_hashes(_units, np.flatnonzero(_first), np.flatnonzero(_last) + 1, BYTE_VALUE))
 
 
-def _templates(text: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Template word hashes, whether each is a placeholder, word starts and ends, and each row's first word.
+def _templates(text: np.ndarray, edges: np.ndarray) -> tuple:
+    """Word hashes and whether each is a placeholder, for each form; the text in small letters, word starts and ends, and each row's first word.
 
-    A name is a capitalised word within a sentence; words in capitals throughout are ordinary words.
+    The forms take as names no words, capitalised words within a sentence, and all capitalised words. Words in capitals
+    throughout are ordinary words.
     """
     text = text.copy()
     capital = _capital[text]
     accented = np.zeros(len(text), bool)
-    accented[1:] = (text[:-1] == 0xC3) & (text[1:] >= 0x80) & (text[1:] <= 0x9E) & (text[1:] != 0x97)
+    lead, tail = text[:-1], text[1:]
+    cyrillic = (lead == 0xD0) & (tail <= 0xAF)
+    accented[1:] = (lead == 0xC3) & (tail >= 0x80) & (tail <= 0x9E) & (tail != 0x97)
     text[accented] += 0x20
+    lead[cyrillic & ((tail < 0x90) | (tail >= 0xA0))] = 0xD1
+    tail[cyrillic] = _small_cyrillic[tail[cyrillic]]
+    accented[1:] |= cyrillic
     capital[:-1] |= accented[1:]
     small = np.concatenate([(text >= 97) & ~accented | (text < 65), [True, True]])  # no capital, or no letter
     small[:len(text)] &= ~capital
@@ -75,48 +88,54 @@ def _templates(text: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, ...]:
     opens[firsts[:-1][firsts[:-1] < len(starts)]] = True
     after_number &= ~opens
     unit = after_number & np.isin(hashes, UNIT_HASHES)
-    second = starts + 1 + (text[starts] == 0xC3)
-    name = capital[starts] & (stops > second) & small[second] & ~opens & ~unit
-    hashes[number], hashes[unit], hashes[name] = NUMBER, UNIT, NAME
-    return hashes, number | unit | name, starts, stops, firsts
+    second = starts + 1 + np.isin(text[starts], (0xC3, 0xD0, 0xD1))
+    name = capital[starts] & (stops > second) & small[second] & ~unit
+    hashes[number], hashes[unit] = NUMBER, UNIT
+    forms = [(np.where(names, NAME, hashes), number | unit | names) for names in (name & False, name & ~opens, name)]
+    return forms, text, starts, stops, firsts
 
 
 def _windows(column: pa.Array, widths: list[int] | None, bitmap: np.ndarray | None) -> Iterator[tuple]:
-    """(row, position, windows of the row, hash, placeholders) of template windows, of those in ``bitmap`` if given.
+    """Row, position, windows of the row, width, form, hash, placeholders and ordinary words of template windows.
 
+    With a ``bitmap`` only windows whose hash is in it.
     ``widths`` None takes the full width, or the whole text where it is shorter.
     """
     data, offsets = text_buffers(column)
     for top, end in chunks(offsets):
         base = int(offsets[top])
         text = data[base:int(offsets[end])]
-        hashes, slots, starts, stops, firsts = _templates(text, offsets[top:end + 1] - base)
+        forms, text, starts, stops, firsts = _templates(text, offsets[top:end + 1] - base)
         words = np.diff(firsts)
         for width in widths or range(1, WIDTH + 1):
-            count = max(0, len(hashes) - width + 1)
-            rolled = np.full(count, WIDTH_FACTOR[width])
-            for k in range(width):
-                rolled += hashes[k:k + count] * PLACE[k]
-            rolled = mixed(rolled)
+            count = max(0, len(starts) - width + 1)
             fits = words >= width if widths or width == WIDTH else words == width
-            good = np.zeros(len(hashes) + 1, np.int64)
-            np.add.at(good, firsts[:-1][fits], 1)
-            np.add.at(good, firsts[1:][fits] - width + 1, -1)
-            good = np.cumsum(good)[:count] > 0
-            if bitmap is not None:
-                held = bitmap[((rolled & np.uint64(FILTER_BITS - 1)) >> np.uint64(6)).astype(np.int64)]
-                good &= (held >> (rolled & np.uint64(63))) & np.uint64(1) > 0
-            found = np.flatnonzero(good)
-            rows = np.searchsorted(firsts, found, "right") - 1
-            for row, at, code in zip(rows.tolist(), found.tolist(), rolled[found].view(np.int64).tolist()):
-                held = [{"at": int(k - firsts[row]), "value": text[starts[k]:stops[k]].tobytes().decode().lower()}
-                        for k in range(at, at + width) if slots[k]]
-                yield top + row, at - int(firsts[row]), max(1, int(words[row]) - width + 1), width, code, held
+            whole = np.zeros(len(starts) + 1, np.int64)
+            np.add.at(whole, firsts[:-1][fits], 1)
+            np.add.at(whole, firsts[1:][fits] - width + 1, -1)
+            whole = np.cumsum(whole)[:count] > 0
+            for form, (hashes, slots) in enumerate(forms):
+                rolled = np.full(count, WIDTH_FACTOR[width])
+                for k in range(width):
+                    rolled += hashes[k:k + count] * PLACE[k]
+                rolled = mixed(rolled)
+                good = whole
+                if bitmap is not None:
+                    held = bitmap[((rolled & np.uint64(FILTER_BITS - 1)) >> np.uint64(6)).astype(np.int64)]
+                    good = whole & ((held >> (rolled & np.uint64(63))) & np.uint64(1) > 0)
+                found = np.flatnonzero(good)
+                rows = np.searchsorted(firsts, found, "right") - 1
+                plain = hashes.view(np.int64)
+                for row, at, code in zip(rows.tolist(), found.tolist(), rolled[found].view(np.int64).tolist()):
+                    held = [{"at": int(k - firsts[row]), "value": text[starts[k]:stops[k]].tobytes().decode().lower()}
+                            for k in range(at, at + width) if slots[k]]
+                    yield (top + row, at - int(firsts[row]), max(1, int(words[row]) - width + 1), width, form, code, held,
+                           plain[at:at + width][~slots[at:at + width]].tolist())
 
 
 _SLOTS = pa.list_(pa.struct([("at", pa.int64()), ("value", pa.string())]))
-_FIELDS = [("position", pa.int64()), ("windows", pa.int64()), ("width", pa.int64()), ("hash", pa.int64()),
-           ("slots", _SLOTS)]
+_FIELDS = [("position", pa.int64()), ("windows", pa.int64()), ("width", pa.int64()), ("form", pa.int64()),
+           ("hash", pa.int64()), ("slots", _SLOTS), ("words", pa.list_(pa.int64()))]
 
 
 def _template_windows(texts: DataFrame, key: str, widths: list[int] | None = None,
@@ -124,13 +143,13 @@ def _template_windows(texts: DataFrame, key: str, widths: list[int] | None = Non
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             found = list(_windows(part.column(1), widths, bitmap and bitmap.value))
-            columns = list(zip(*found)) if found else [[] for _ in range(6)]
+            columns = list(zip(*found)) if found else [[] for _ in range(len(_FIELDS) + 1)]
             arrays = [part.column(0).take(pa.array(columns[0], pa.int64()))]
             arrays += [pa.array(values, kind) for values, (_, kind) in zip(columns[1:], _FIELDS)]
             yield pa.RecordBatch.from_arrays(arrays, names=[key, *(name for name, _ in _FIELDS)])
     return texts.select(F.col(key).cast("long"), F.col("text").cast("string")).where(F.col(key).isNotNull()).mapInArrow(
-        batches, f"{key} long, position long, windows long, width long, hash long, "
-                 "slots array<struct<at: long, value: string>>")
+        batches, f"{key} long, position long, windows long, width long, form long, hash long, "
+                 "slots array<struct<at: long, value: string>>, words array<long>")
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -151,11 +170,11 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     bitmap[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
     passing = _template_windows(documents, "doc_id", widths, documents.sparkSession.sparkContext.broadcast(bitmap))
 
-    met = stored(passing.alias("d").join(items.alias("i"), ["hash", "width"]).select(
-        "doc_id", "item_id", (F.col("d.position") - F.col("i.position")).alias("shift"), F.col("i.position"),
+    met = stored(passing.alias("d").join(items.alias("i"), ["hash", "width", "form"]).select(
+        "doc_id", "item_id", "form", (F.col("d.position") - F.col("i.position")).alias("shift"), F.col("i.position"),
         F.col("i.windows"), F.arrays_zip(F.col("i.slots").alias("asked"), F.col("d.slots").alias("found")).alias(
             "slots")), "matches")
-    aligned = ["doc_id", "item_id", "shift"]
+    aligned = ["doc_id", "item_id", "form", "shift"]
     lines = met.groupBy(aligned).agg(F.countDistinct("position").alias("matched"), F.max("windows").alias("total"))
     lines = lines.where((F.col("matched") >= F.col("total") * LEAST_SHARE) | (F.col("matched") >= LEAST_WINDOWS))
     # for each value asked for, how often its most frequent replacement stands in its place
