@@ -26,6 +26,8 @@ WIDTH = 8
 #: A match is this share of a benchmark item's windows, or this many windows in line: 13 words in a row.
 LEAST_SHARE, LEAST_WINDOWS = 0.5, 6
 LEAST_AGREEMENT = 0.75
+#: With fewer different ordinary words in common, only windows with the item's own values count.
+LEAST_WORDS = 4
 #: Bits of the benchmark's window filter, whatever the size of the benchmark.
 FILTER_BITS = 1 << 25
 
@@ -158,7 +160,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     One row per pair: doc_id, item_id, windows (template windows in line), share (of the item's windows) and agreement
     (share of placeholder values that are replaced consistently; 1 without placeholders). A pair counts from half of
     the item's eight-word windows or 13 words in a row, and an agreement of 0.75. An item of fewer than eight words
-    must occur whole. Null and empty texts match nothing, and rows without an id are left out. Rows that repeat an id
+    must occur whole. Where fewer than four different ordinary words match, as in sums and number series, only windows
+    with the same values count, since any table of numbers fits their placeholders. Null and empty texts match nothing, and rows without an id are left out. Rows that repeat an id
     count together. Other columns are ignored.
     """
     items = stored(_template_windows(benchmark, "item_id"), "benchmark")
@@ -173,9 +176,16 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     met = stored(passing.alias("d").join(items.alias("i"), ["hash", "width", "form"]).select(
         "doc_id", "item_id", "form", (F.col("d.position") - F.col("i.position")).alias("shift"), F.col("i.position"),
         F.col("i.windows"), F.arrays_zip(F.col("i.slots").alias("asked"), F.col("d.slots").alias("found")).alias(
-            "slots")), "matches")
+            "slots"), F.col("i.words")), "matches")
     aligned = ["doc_id", "item_id", "form", "shift"]
-    lines = met.groupBy(aligned).agg(F.countDistinct("position").alias("matched"), F.max("windows").alias("total"))
+    copied = F.forall("slots", lambda slot: slot["asked"]["value"] == slot["found"]["value"])
+    lines = met.groupBy(*aligned, "position").agg(
+        F.max("windows").alias("windows"), F.max(copied).alias("copied"), F.max("words").alias("words"))
+    lines = lines.groupBy(aligned).agg(
+        F.count(F.lit(1)).alias("matched"), F.count_if("copied").alias("copied"), F.max("windows").alias("total"),
+        (F.size(F.array_distinct(F.flatten(F.collect_set("words")))) >= LEAST_WORDS).alias("worded"))
+    lines = lines.withColumn("matched", F.when(F.col("worded"), F.col("matched")).otherwise(F.col("copied")))
+    lines = lines.where("matched > 0")
     lines = lines.where((F.col("matched") >= F.col("total") * LEAST_SHARE) | (F.col("matched") >= LEAST_WINDOWS))
     # for each value asked for, how often its most frequent replacement stands in its place
     slots = met.select(*aligned, F.explode("slots").alias("slot")).select(
@@ -184,7 +194,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     kept = slots.groupBy(*aligned, "asked", "found").agg(F.count(F.lit(1)).alias("n"))
     kept = kept.groupBy(*aligned, "asked").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
     kept = kept.groupBy(aligned).agg((F.sum("most") / F.sum("n")).alias("agreement"))
-    lines = lines.join(kept, aligned, "left").withColumn("agreement", F.coalesce("agreement", F.lit(1.0)))
+    lines = lines.join(kept, aligned, "left").withColumn(
+        "agreement", F.when(F.col("worded"), F.coalesce("agreement", F.lit(1.0))).otherwise(1.0))
     return (lines.where(F.col("agreement") >= LEAST_AGREEMENT).groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("matched", "total", "agreement")).alias("best"))
             .select("doc_id", "item_id", F.col("best.matched").alias("windows"),
