@@ -53,14 +53,18 @@ def _same_format(value: Column, seed: Column, alphabets: list[str]) -> Column:
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
-def _picked(options: list[str], seed: Column, place: int) -> Column:
-    return F.element_at(F.array(*map(F.lit, options)), _drawn(seed, F.lit(place), len(options)) + 1)
+def _picked(options: list[str], seed: Column, place: Column) -> Column:
+    return F.element_at(F.array(*map(F.lit, options)), _drawn(seed, place, len(options)) + 1)
 
 
 def _name(value: Column, gender: Column, seed: Column) -> Column:
-    """A name of the value's script; the ending follows the gender of a given name and that of a Cyrillic surname."""
+    """A name of the value's script; the ending follows the gender of a given name and that of a Cyrillic surname.
+
+    Each earlier try adds a syllable, so there are names for any number of values.
+    """
     def made(parts: tuple[list[str], list[str]], male: str, female: str) -> Column:
-        stem = F.concat(_picked(parts[0], seed, 0), *(_picked(parts[1], seed, k) for k in (2, 4, 6)))
+        stem = F.concat(_picked(parts[0], seed, F.lit(0)), *(_picked(parts[1], seed, F.lit(k)) for k in (2, 4, 6)), F.array_join(
+            F.transform(F.array_repeat(F.lit(0), F.col("tries")), lambda _, k: _picked(parts[1], seed, k * 2 + 8)), ""))
         return F.concat(stem, F.when(gender == "f", female).when(gender == "m", male).otherwise(""))
     return F.when(value.rlike(r"\p{IsCyrillic}"), made(CYRILLIC, "", "а")).otherwise(made(LATIN, "o", "a"))
 
@@ -71,7 +75,7 @@ def _surrogate(key: str) -> Column:
     seed = F.sha2(F.concat_ws("\u0001", F.lit(key), "kind", "value", "tries"), 512)
     plain = _same_format(value, seed, ALPHABETS)
     at = F.instr(value, "@")
-    email = F.concat(_same_format(F.substring(value, F.lit(1), at), seed, ALPHABETS),
+    email = F.concat(_same_format(F.concat(F.repeat(F.lit("a"), F.col("tries")), F.substring(value, F.lit(1), at)), seed, ALPHABETS),
                      F.regexp_replace(_same_format(F.substring(value, at + 1, F.length(value)),
                                                    F.reverse(seed), ALPHABETS), r"[^.]+$", "example"))
     octets = F.concat_ws(".", F.lit("10"), *(_drawn(seed, F.lit(k), 256).cast("string") for k in (0, 2, 4)))
