@@ -13,21 +13,33 @@ from pyspark.sql import functions as F
 
 from routeledger.llm.storage import stored
 
-MALE = "Mr|Herr|Señor|Sr|Monsieur|Don|г-н|господин"
-FEMALE = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Doña|г-жа|госпожа"
-TITLE = rf"(?:{MALE}|{FEMALE})\.?[ ]"
-NAME = r"\p{Lu}\p{Ll}{1,30}(?!\p{L})"
+MALE = "Mr|Herr|Herrn|Señor|Sr|Monsieur|Don|Sir|г-н|господин"
+FEMALE = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Doña|Lady|г-жа|госпожа"
+NEUTRAL = "Dr|Dra|Prof|Professor|Doctor|Doktor|Mx|доктор|профессор"
+GAP = r"(?:\.[ \n\u00A0]?|[ \n\u00A0])"
+TITLE = rf"(?:(?:{MALE}|{FEMALE}|{NEUTRAL}){GAP})"
+#: Initials and small words that stand before or within a name.
+BETWEEN = (r"(?:\p{Lu}\.[ ]?)*(?:(?:von|van|der|den|de|del|della|di|da|dos|du|la|le|los|las|zu|zur|ter|ten|bin|al|y)[ ])*")
+#: One part of a name, as Jones, McDonald or O'Brien; compound names have several.
+NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{L}++"
+TITLED = rf"{TITLE}+{BETWEEN}{NAME}"
+FULL_NAME = rf"(?<![\p{{L}}\p{{N}}._%+-]){TITLED}(?:(?:-|[ ]{BETWEEN})(?!{TITLE}){NAME}){{0,4}}"
 KINDS = [
     ("email", r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"),
     ("secret", r"(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}])"),
     ("address", r"\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"),
-    ("phone", r"(?=[+(\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
+    ("phone", r"(?=[+(\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+              # any grouping after a country code, or after an area code that starts with 0 and is no date
+              r"|\+[1-9](?:[ ./-]?[ ]?\(?\d\)?){6,14}(?!\d)"
+              r"|(?!\d\d[./-]\d\d[./-]\d{4})(?:\(0\d{1,4}\)[ ]?|0\d{1,4}[ ./-])\d(?:[ ./-]?\d){5,10}(?![ -]?\d)"
+              r"|(?:8[ -]?)?\(\d{3,5}\)[ ]?\d{1,3}(?:[ -]?\d\d){2}(?!\d)"),
     ("card", r"\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"),
-    ("given", rf"{TITLE}{NAME}[ ](?={NAME})"),
-    ("surname", rf"{TITLE}{NAME}|(?=\p{{Lu}})(?<=(?:^|[^\p{{L}}\p{{N}}]){TITLE}\p{{Lu}}\p{{Ll}}{{1,30}}[ ]){NAME}"),
 ]
 #: A value starts where no letter, digit or part of an address goes before it.
-PATTERN = r"(?<![\p{L}\p{N}._%+-])(?:" + "|".join(f"(?:{pattern})" for _, pattern in KINDS) + ")"
+START = r"(?<![\p{L}\p{N}._%+-])"
+VALUE = "(?:" + "|".join(f"(?:{pattern})" for _, pattern in KINDS) + ")"
+#: Places that may be replaced: values, names after a title, and all words that may repeat such a name.
+PLACES = rf"{START}(?:{VALUE}|{TITLED}(?![\p{{L}}\p{{N}}._%+-]*@))|(?<![\p{{L}}\p{{N}}]){NAME}"
 
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "абвгдежзиклмнопрстуфхцчшэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"]
@@ -75,7 +87,8 @@ def _surrogate(key: str) -> Column:
     seed = F.sha2(F.concat_ws("\u0001", F.lit(key), "kind", "value", "tries"), 512)
     plain = _same_format(value, seed, ALPHABETS)
     at = F.instr(value, "@")
-    email = F.concat(_same_format(F.concat(F.repeat(F.lit("a"), F.col("tries")), F.substring(value, F.lit(1), at)), seed, ALPHABETS),
+    local = F.concat(F.repeat(F.lit("a"), F.col("tries")), F.substring(value, F.lit(1), at))
+    email = F.concat(_same_format(local, seed, ALPHABETS),
                      F.regexp_replace(_same_format(F.substring(value, at + 1, F.length(value)),
                                                    F.reverse(seed), ALPHABETS), r"[^.]+$", "example"))
     octets = F.concat_ws(".", F.lit("10"), *(_drawn(seed, F.lit(k), 256).cast("string") for k in (0, 2, 4)))
@@ -91,18 +104,41 @@ def _surrogate(key: str) -> Column:
             .when(kind == "card", card).when(kind == "secret", secret).otherwise(_name(value, F.col("gender"), seed)))
 
 
-def _described(mention: Column) -> list[Column]:
-    """Kind, gender and value of a mention, and what stands before the value in it."""
-    kind = F.lit("surname")
-    for name, pattern in reversed(KINDS[:5]):
+def _value_entries(mention: Column) -> Column:
+    """The entry of a value that is no name: the mention, its kind, gender and value, and its rank."""
+    kind = F.lit(KINDS[-1][0])
+    for name, pattern in reversed(KINDS[:-1]):
         kind = F.when(mention.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
-    titled = mention.rlike(rf"^(?:{MALE}|{FEMALE})\.?[ ]")
-    kind = F.when(titled & mention.endswith(" "), "given").when(titled, "surname").otherwise(kind)
-    female = mention.rlike(rf"^(?:{FEMALE})\.?[ ]")
-    value = F.when(kind.isin("given", "surname"), F.regexp_extract(mention, rf"({NAME})[ ]?$", 1)).otherwise(mention)
-    gender = F.when(kind == "given", F.when(female, "f").otherwise("m")).when(
-        (kind == "surname") & value.rlike(r"\p{IsCyrillic}"), F.when(value.rlike("[ая]$"), "f").otherwise("m")).otherwise("")
-    return [kind.alias("kind"), gender.alias("gender"), value.alias("value")]
+    return F.array(_entry(mention, kind, F.lit(""), mention, 0))
+
+
+def _entry(mention: Column, kind: Column, gender: Column, value: Column, rank: int) -> Column:
+    return F.struct(mention.alias("mention"), kind.alias("kind"), gender.alias("gender"), value.alias("value"),
+                    F.lit(rank).alias("rank"))
+
+
+def _name_entries(full: Column) -> Column:
+    """Entries of a full name after a title: its first part with the title, and each part alone.
+
+    The last word is the surname. A part that is both in one text counts as a surname where it stands alone.
+    """
+    def titled(titles: str) -> Column:
+        return full.rlike(rf"^(?:(?:{NEUTRAL}){GAP})*(?:{titles}){GAP}")
+    gender = F.when(titled(FEMALE), "f").when(titled(MALE), "m").otherwise("")
+    name = F.regexp_replace(full, rf"^{TITLE}+(?={BETWEEN}{NAME})", "")
+    last = F.regexp_extract(name, r"[^ ]+$", 0)
+    before = F.substring(name, F.lit(1), F.length(name) - F.length(last))
+
+    def surname(part: Column, mention: Column, rank: int) -> Column:
+        ending = F.when(part.rlike(r"\p{IsCyrillic}"), F.when(part.rlike("[ая]$"), "f").otherwise("m")).otherwise("")
+        return _entry(mention, F.lit("surname"), ending, part, rank)
+    givens, surnames = (F.regexp_extract_all(part, F.lit(NAME), F.lit(0)) for part in (before, last))
+    head = F.regexp_extract(full, f"^{TITLED}", 0)
+    return F.concat(
+        F.array(F.when(F.size(givens) > 0, _entry(head, F.lit("given"), gender, F.get(givens, F.lit(0)), 0))
+                .otherwise(surname(F.get(surnames, F.lit(0)), head, 0))),
+        F.transform(surnames, lambda part: surname(part, part, 1)),
+        F.transform(givens, lambda part: _entry(part, F.lit("given"), gender, part, 2)))
 
 
 def surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -122,33 +158,37 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
 def pseudonymised(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with personal data and secrets in ``text`` replaced, and ``n_replaced``, the number of places.
 
-    Found are e-mail and network addresses, phone and card numbers, hexadecimal secrets, and names after a title. The
-    same ``key`` and corpus give the same surrogates. All rows and columns are kept; a column named ``n_replaced`` is
-    replaced. Null and empty texts stay as they are.
+    Found are e-mail and network addresses, phone and card numbers, hexadecimal secrets, names after a title, and all
+    other mentions of the parts of such a name in the same text. Initials stay. The same ``key`` and
+    corpus give the same surrogates. All rows and columns are kept; a column named ``n_replaced`` is replaced. Null and
+    empty texts stay as they are.
     """
     rows = documents.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
     # most texts hold no digit, @ or title, which is quicker to see than that no pattern matches
     possible = F.col("text").rlike("[0-9@]")
-    for title in f"{MALE}|{FEMALE}".split("|"):
+    for title in f"{MALE}|{FEMALE}|{NEUTRAL}".split("|"):
         possible = possible | F.col("text").contains(title)
-    has = F.coalesce(possible & F.col("text").rlike(PATTERN), F.lit(False))
+    has = F.coalesce(possible & F.col("text").rlike(f"{START}{VALUE}|{FULL_NAME}"), F.lit(False))
     holding = stored(rows.where(has).withColumn("digest", F.sha2("text", 256)), "holding")
-    mentions = stored(holding.select("digest", F.explode(F.array_distinct(F.regexp_extract_all(
-        "text", F.lit(PATTERN), F.lit(0)))).alias("mention")).distinct(), "mentions")
-    described = mentions.select("digest", "mention", *_described(F.col("mention")))
+    def found(pattern: str) -> Column:
+        return F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))).alias("found")
+    entries = [holding.select("digest", found(pattern)).distinct().select("digest", F.inline(described(F.col("found"))))
+               for pattern, described in ((START + VALUE, _value_entries), (FULL_NAME, _name_entries))]
+    described = stored(entries[0].unionAll(entries[1]), "mentions")
     named = surrogates(described.select("kind", "gender", "value").distinct(), key)
-    replaced = described.join(named, ["kind", "gender", "value"]).select("digest", F.struct(
-        "mention", F.when(F.col("kind").isin("given", "surname"), F.concat(
-            F.regexp_extract("mention", rf"^((?:{MALE}|{FEMALE})\.?[ ])?", 0), "surrogate",
-            F.when(F.col("mention").endswith(" "), " ").otherwise(""))).otherwise(F.col("surrogate"))).alias("pair"))
+    # a mention ends with its value, after a title if it has one
+    replaced = described.join(named, ["kind", "gender", "value"]).groupBy("digest", "mention").agg(F.min(F.struct(
+        "rank", F.concat(F.substring("mention", F.lit(1), F.length("mention") - F.length("value")), "surrogate").alias(
+            "placed"))).alias("best"))
     # a group holds the distinct mentions of one text
-    tables = replaced.groupBy("digest").agg(F.map_from_entries(F.collect_list("pair")).alias("table"))
-    places = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
-    changed = holding.join(tables, "digest").withColumn("places", places)
+    tables = replaced.groupBy("digest").agg(F.map_from_entries(F.collect_list(
+        F.struct("mention", "best.placed"))).alias("table"))
+    changed = holding.join(tables, "digest").withColumn("places", F.regexp_extract_all("text", F.lit(PLACES), F.lit(0)))
+    changed = changed.withColumn("placed", F.transform("places", lambda m: F.element_at("table", m)))
     texts = F.array_join(F.zip_with(
-        F.split("text", PATTERN, -1), F.concat(F.transform("places", lambda m: F.element_at("table", m)), F.array(F.lit(""))),
+        F.split("text", PLACES, -1), F.concat(F.zip_with("placed", "places", lambda new, old: F.coalesce(new, old)), F.array(F.lit(""))),
         lambda kept, placed: F.concat(kept, placed)), "")
-    parts = [changed.select("row", texts.alias("text"), F.size("places").alias("n")),
+    parts = [changed.select("row", texts.alias("text"), F.size(F.array_compact("placed")).alias("n")),
              rows.where(~has).select("row", "text", F.lit(0).alias("n"))]
     return parts[0].unionAll(parts[1]).select(
         *(F.col("text") if name == "text" else F.col("row")[name].alias(name)
