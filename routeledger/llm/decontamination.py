@@ -57,7 +57,9 @@ UNIT_HASHES = np.unique(run_hashes(_units, np.flatnonzero(_first), np.flatnonzer
 
 
 def _templates(text: np.ndarray, edges: np.ndarray) -> tuple:
-    """Word hashes and whether each is a placeholder, for each form; the text in small letters, word starts and ends, and each row's first word.
+    """For each form, word hashes and whether each is a placeholder; then what the forms share.
+
+    That is the text in small letters, word starts and ends, and each row's first word.
 
     The forms take as names no words, capitalised words within a sentence, and all capitalised words. Words in capitals
     throughout are ordinary words.
@@ -161,8 +163,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     (share of placeholder values that are replaced consistently; 1 without placeholders). A pair counts from half of
     the item's eight-word windows or 13 words in a row, and an agreement of 0.75. An item of fewer than eight words
     must occur whole. Where fewer than four different ordinary words match, as in sums and number series, only windows
-    with the same values count, since any table of numbers fits their placeholders. Null and empty texts match nothing, and rows without an id are left out. Rows that repeat an id
-    count together. Other columns are ignored.
+    with the same values count, since any table of numbers fits their placeholders. Null and empty texts match nothing,
+    and rows without an id are left out. Rows that repeat an id count together. Other columns are ignored.
     """
     items = stored(_template_windows(benchmark, "item_id"), "benchmark")
     # both collections are bounded: by the eight widths, and by the size of the filter
