@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeledger.llm import (
-    decontamination, licenses, packing, pii, text_duplicates, token_files, toxicity, vector_duplicates, warc)
+    decontamination, lexical_search, licenses, packing, pii, secrets, text_duplicates, token_files, toxicity,
+    vector_duplicates, warc)
 
 SURROGATE_KEY = "corpus"
 
@@ -79,3 +80,21 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place of every piece of every document in training sequences."""
     return packing.packed_documents(table(spark, sf_dir, "documents"), word_tokenizer())
+
+
+def ranked_benchmark_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return lexical_search.ranked_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets of every document: counts and a digest of those of known shape, and the places of all."""
+    found = secrets.secret_spans(table(spark, sf_dir, "documents"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    shapes = secrets.KINDS[:3]
+    return found.select("doc_id", *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in shapes],
+                        F.sha2(secrets.listed(of_kinds(*shapes)).cast("binary"), 256).alias("base_sha256"),
+                        secrets.listed(F.col("spans")).alias("spans"))
