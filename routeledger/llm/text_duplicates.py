@@ -2,8 +2,9 @@
 
 Documents with equal shingle sets are folded into the one with the smallest id first, so groups of copies of any
 size cost one comparison each. The others meet in buckets of equal band values. A bucket is not expanded into pairs:
-each member is compared with one pivot, which differs from band to band, and only members that are still in
-different components afterwards are compared with each other. Every link is confirmed on the full shingle sets.
+each member is compared with one pivot, which differs from band to band. Members that are still in different components
+afterwards are compared within tasks, in blocks of bounded size, and a task returns only links that join components.
+Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -26,12 +27,18 @@ PERCENT = 75
 BANDS, ROWS = 42, 6
 SKETCH_BITS = 256
 SLICE = 4096
+#: Rows of a bucket whose sketches, and shingles of a bucket whose full sets, are compared by one task.
+BLOCK_ROWS, BLOCK_SHINGLES = 4096, 1 << 19
 
 FACTOR = random_odd(11, SKETCH_BITS, np.uint32)
 SHIFT = random_odd(12, SKETCH_BITS, np.uint32)
 BAND_FACTOR = random_odd(13, ROWS)
 BAND_NUMBER = random_odd(14, BANDS)
 
+#: Bits in which the sketches of two texts at the threshold differ, plus 5.3 deviations.
+BIT_SHARE = (1 - PERCENT / 100) / 2
+MOST_BITS = int(SKETCH_BITS * BIT_SHARE + 5.3 * (SKETCH_BITS * BIT_SHARE * (1 - BIT_SHARE)) ** 0.5)
+
 SKETCH = ["sketch0", "sketch1", "sketch2", "sketch3"]
 SIGNATURE_SCHEMA = ("doc_id long, n_shingles long, set_sum long, set_xor long, "
                     + ", ".join(f"{s} long" for s in SKETCH) + ", bands array<long>")
@@ -78,13 +85,6 @@ def signatures(documents: DataFrame) -> DataFrame:
             .mapInArrow(batches, SIGNATURE_SCHEMA))
 
 
-def _sketches_close(a: str, b: str):
-    """Whether two sketches differ in at most the bits that pairs at the threshold differ in, plus 5.3 deviations."""
-    share = (1 - PERCENT / 100) / 2
-    most = int(SKETCH_BITS * share + 5.3 * (SKETCH_BITS * share * (1 - share)) ** 0.5)
-    return _distance(a, b) <= most
-
-
 def _distance(a: str, b: str):
     return sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCH[1:]),
                F.bit_count(F.col(f"{a}.{SKETCH[0]}").bitwiseXOR(F.col(f"{b}.{SKETCH[0]}"))))
@@ -114,6 +114,65 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .mapInArrow(_similar, "a long, b long"))
 
 
+def _in_blocks(members: DataFrame, weight: str, most: int) -> DataFrame:
+    """Deal each bucket into blocks of about ``most`` by weight, and repeat its rows for each pair of blocks."""
+    parts = members.groupBy("bucket").agg(F.ceil(F.sum(F.expr(weight)) / most).cast("int").alias("parts"))
+    block = F.pmod(F.xxhash64("doc_id", "bucket"), F.col("parts")).cast("int")
+    return (members.join(parts, "bucket").withColumn("block", block)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+            .drop("parts", "block", "other"))
+
+
+def _beside_largest(labels: np.ndarray) -> np.ndarray:
+    """Rows outside the most frequent component: every pair of components has one of them."""
+    names, place, counts = np.unique(labels, return_inverse=True, return_counts=True)
+    return np.flatnonzero(names[place] != names[counts.argmax()])
+
+
+def _close_rows(table: pa.Table) -> pa.Table:
+    """Rows of a block with a close sketch in another component."""
+    labels = table["component"].to_numpy()
+    sketches = np.stack([table[name].to_numpy() for name in SKETCH], axis=1)
+    close = np.zeros(len(labels), bool)
+    for row in _beside_largest(labels).tolist():
+        near = np.bitwise_count(sketches ^ sketches[row]).sum(axis=1) <= MOST_BITS
+        near &= labels != labels[row]
+        close |= near
+        close[row] |= near.any()
+    return table.select(["bucket", "doc_id"]).filter(pa.array(close))
+
+
+def _spanning_links(table: pa.Table) -> pa.Table:
+    """Links between components of a block by full shingle sets; links within a joined component are left out."""
+    ids, labels = table["doc_id"].to_numpy(), table["component"].to_numpy().copy()
+    sets = list(text_shingle_sets(table["text"].combine_chunks(), WIDTH))
+    sizes = np.array([len(x) for x in sets])
+    starts = np.cumsum(sizes) - sizes
+    shingles, places = np.unique(np.concatenate(sets), return_inverse=True)
+    marked, links = np.zeros(len(shingles), bool), []
+    for row in _beside_largest(labels).tolist():
+        own = places[starts[row]:starts[row] + sizes[row]]
+        marked[own] = True
+        common = np.add.reduceat(marked[places], starts, dtype=np.int64)
+        marked[own] = False
+        similar = 100 * common >= PERCENT * (sizes + sizes[row] - common)
+        for other in np.flatnonzero(similar & (labels != labels[row])).tolist():
+            if labels[other] != labels[row]:
+                links.append((ids[row], ids[other]))
+                labels[labels == labels[other]] = labels[row]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _links_between(placed: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that join the components (bucket, doc_id, component) which meet in a bucket."""
+    close = _in_blocks(placed.join(sketches, "doc_id"), "1", BLOCK_ROWS).groupBy("bucket", "low", "high").applyInArrow(
+        _close_rows, "bucket long, doc_id long")
+    close = stored(placed.join(close.distinct(), ["bucket", "doc_id"], "left_semi"), "close")
+    return (_in_blocks(close.join(texts, "doc_id"), "octet_length(text) div 4 + 1", BLOCK_SHINGLES)
+            .groupBy("bucket", "low", "high").applyInArrow(_spanning_links, "a long, b long"))
+
+
 def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs whose ends are in different components so far, with both components."""
     for side in "ab":
@@ -163,7 +222,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
              .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct())
     close = stored(pairs.join(sketches.alias("x"), F.col("a") == F.col("x.doc_id"))
                    .join(sketches.alias("y"), F.col("b") == F.col("y.doc_id"))
-                   .where(_sketches_close("x", "y"))
+                   .where(_distance("x", "y") <= MOST_BITS)
                    .select("a", "b", _distance("x", "y").alias("distance")), "pairs")
 
     # 1: each document with its smallest close pivot; most groups are whole after this
@@ -178,15 +237,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = (placed.join(split.where("low != high").select("bucket"), "bucket", "left_semi")
-              .join(sketches, "doc_id"))
-    x, y = placed.alias("x"), placed.alias("y")
-    rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component"))
-                  & _sketches_close("x", "y"))
-    rest = stored(rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-                  .join(joining, ["a", "b"], "left_anti"), "rest")
-    if not rest.isEmpty():
-        components = _joined(components, _confirmed(rest, texts))
+    placed = stored(placed.join(split.where("low != high").select("bucket"), "bucket", "left_semi"), "placed")
+    between = stored(_links_between(placed, sketches, texts), "between")
+    if not between.isEmpty():
+        components = _joined(components, between)
     followed = copies.join(components, F.col("first") == F.col("node"), "left").select(
         F.col("doc_id").alias("node"), F.coalesce("component", "first").alias("component"))
     components = components.unionAll(followed)

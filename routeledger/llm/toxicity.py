@@ -6,19 +6,23 @@ where it lies, with a weight table that travels with the tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from routeledger.llm.storage import stored
 from routeledger.llm.words import random_odd
 
 #: Labelled documents that the classifier is fitted on, at most.
 SAMPLE_ROWS = 12_000
 THRESHOLD = 0.7
+#: Tasks that count n-grams; each sends a table of 8 MB to the driver.
+COUNT_TASKS = 8
 
 GRAM_SIZES = (4, 5)
 TABLE_BITS = 20
@@ -64,26 +68,32 @@ def _logistic(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit_texts(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
-    """Fit the classifier; without both classes it gives every text the share of toxic ones, or 0 without any text."""
-    toxic = np.asarray(toxic, bool)
-    if not toxic.any() or toxic.all():
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 30.0 if len(toxic) and toxic.all() else -30.0)
-    grams = [np.unique(character_grams(text)) for text in texts]
-    rows = np.repeat(np.arange(len(grams)), [len(x) for x in grams])
-    places = np.concatenate(grams)
-    size = 1 << TABLE_BITS
-    positive = np.bincount(places[toxic[rows]], minlength=size)
-    negative = np.bincount(places[~toxic[rows]], minlength=size)
-    ratio = np.log((positive + 1) / (toxic.sum() + 2)) - np.log((negative + 1) / ((~toxic).sum() + 2))
+def _class_counts(texts: Iterable[str | None], toxic: Iterable[bool]) -> np.ndarray:
+    """How many clean (row 0) and toxic (row 1) texts have each n-gram; one text is held at a time."""
+    counts = np.zeros((2, 1 << TABLE_BITS), np.int32)
+    for text, label in zip(texts, toxic):
+        counts[int(label), np.unique(character_grams(text))] += 1
+    return counts
+
+
+def _selected(counts: np.ndarray, n_clean: int, n_toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and log-count ratios of the n-grams that are frequent and telling enough."""
+    negative, positive = counts
+    ratio = np.log((positive + 1) / (n_toxic + 2)) - np.log((negative + 1) / (n_clean + 2))
     used = np.flatnonzero((positive + negative >= LEAST_DOCUMENTS) & (np.abs(ratio) >= LEAST_RATIO))
-    column = np.full(size, -1)
-    column[used] = np.arange(len(used))
-    kept = column[places] >= 0
-    rows, columns = rows[kept], column[places[kept]]
-    values = ratio[used][columns]
+    return used, ratio[used]
+
+
+def _features(text: str | None, used: np.ndarray) -> np.ndarray:
+    """Which of the selected n-grams a text has."""
+    return np.flatnonzero(np.isin(used, character_grams(text)))
 
-    # both classes weigh the same; steps by accelerated gradient
+
+def _solved(features: list[np.ndarray], toxic: np.ndarray, used: np.ndarray, ratio: np.ndarray) -> ToxicityModel:
+    """Fit the weights; both classes weigh the same, and steps go by accelerated gradient."""
+    rows = np.repeat(np.arange(len(features)), [len(x) for x in features])
+    columns = np.concatenate(features)
+    values = ratio[columns]
     weight = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     penalty = PENALTY / len(toxic)
     beta, intercept = np.zeros(len(used)), 0.0
@@ -98,47 +108,82 @@ def fit_texts(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
         pull = step / (step + 3)
         ahead, ahead_intercept = fresh + pull * (fresh - beta), fresh_intercept + pull * (fresh_intercept - intercept)
         beta, intercept = fresh, fresh_intercept
-    return ToxicityModel(used, beta * ratio[used], float(intercept))
+    return ToxicityModel(used, beta * ratio, float(intercept))
 
 
 def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit on up to ``sample_rows`` documents (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1.
 
-    The sample is drawn by a hash of doc_id; one task holds it and fits. Labels that are null, or that contradict
-    each other for a document, are left out.
+    The sample is drawn by a hash of doc_id; of texts that repeat a doc_id the first in order is used. Labels that are
+    null, or that contradict each other for a document, are left out. Tasks count n-grams text by text; only the
+    selected n-grams of each document, not its text, meet in the task that fits. Without documents of both classes every
+    text scores as the one class, and without any as clean.
     """
     marked = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(
         F.min("toxic").alias("toxic"), F.max("toxic").alias("most")).where("toxic = most and toxic in (0, 1)")
     drawn = marked.select(F.col("doc_id").cast("long"), "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(
         sample_rows)
-    sample = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(
-        F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"])
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    sample = stored(texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id").agg(
+        F.min("text").alias("text"), F.first("toxic").alias("toxic")), "labelled")
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, sizes = np.zeros((2, 1 << TABLE_BITS), np.int32), np.zeros(2, np.int64)
+        for batch in batches:
+            toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            counts += _class_counts((text.as_py() for text in batch.column(0)), toxic)
+            sizes += np.bincount(toxic, minlength=2)
+        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()]), pa.array([sizes.tolist()])], names=["counts", "sizes"])
+
+    # a table of fixed size from each of a few tasks
+    tables = sample.select("text", "toxic").coalesce(COUNT_TASKS).mapInArrow(
+        counted, "counts binary, sizes array<long>").collect()
+    n_clean, n_toxic = np.sum([row["sizes"] for row in tables], axis=0) if tables else (0, 0)
+    if not n_clean or not n_toxic:
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 30.0 if n_toxic else -30.0)
+    counts = sum(np.frombuffer(row["counts"], np.int32).reshape(2, -1) for row in tables)
+    used, ratio = _selected(counts, n_clean, n_toxic)
+
+    def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_features(text.as_py(), used).astype(np.int32) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(found, pa.list_(pa.int32()))],
+                names=["doc_id", "toxic", "features"])
 
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = sorted(((i, x, t) for b in batches for i, x, t in zip(*(c.to_pylist() for c in b.columns))),
-                      key=lambda row: row[0])
-        model = fit_texts([row[1] for row in rows], np.array([row[2] for row in rows], bool))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([model.places.tolist()]), pa.array([model.weights.astype(float).tolist()], pa.list_(pa.float64())),
-             pa.array([model.intercept])], names=["places", "weights", "intercept"])
+        rows = pa.Table.from_batches(list(batches)).sort_by("doc_id")
+        if rows.num_rows:
+            features = [x.values.to_numpy() for x in rows["features"]]
+            model = _solved(features, rows["toxic"].to_numpy().astype(bool), used, ratio)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([model.weights.tolist()], pa.list_(pa.float64())), pa.array([model.intercept])],
+                names=["weights", "intercept"])
 
-    row = (sample.select("doc_id", "text", "toxic").repartition(1)
-           .mapInArrow(fitted, "places array<long>, weights array<double>, intercept double").first())
-    if row is None:
-        return fit_texts([], np.zeros(0))
-    return ToxicityModel(np.array(row["places"], np.int64), np.array(row["weights"], float), row["intercept"])
+    row = (sample.select("doc_id", "text", F.col("toxic").cast("int"))
+           .mapInArrow(featured, "doc_id long, toxic int, features array<int>").repartition(1)
+           .mapInArrow(fitted, "weights array<double>, intercept double").first())
+    return ToxicityModel(used, np.array(row["weights"], float), row["intercept"])
 
 
-def scored(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Score of every document (doc_id, text): doc_id, score from 0 to 1. A null text scores as an empty one."""
+def with_scores(documents: DataFrame, model: ToxicityModel, score: str) -> DataFrame:
+    """``documents`` with the toxicity score of ``text`` in a further column; every row has its own."""
+    place = documents.columns.index("text")
+
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = model.table()
         for part in parts:
             margins = np.full(part.num_rows, model.intercept)
-            for row, text in enumerate(part.column(1)):
+            for row, text in enumerate(part.column(place)):
                 places = character_grams(text.as_py())
                 found = np.unique(places[table[places] != 0])
                 margins[row] += table[found].sum(dtype=np.float64)
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(_logistic(margins))], names=["doc_id", "score"])
-    return (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(batches, "doc_id long, score double"))
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(_logistic(margins))], names=[*part.schema.names, score])
+
+    return documents.mapInArrow(batches, StructType([*documents.schema.fields, StructField(score, DoubleType())]))
+
+
+def scored(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Score of every document (doc_id, text): doc_id, score from 0 to 1. A null text scores as an empty one."""
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return with_scores(texts, model, "score").select("doc_id", "score")

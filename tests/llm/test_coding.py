@@ -1,4 +1,4 @@
-"""Parts that need no Spark session: range coder, word-wise encoding, packing plans and the classifier."""
+"""Range coder, word-wise encoding, packing plans and the classifier on their own."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pytest
 
 from routeledger.llm.packing import plan_sequences
 from routeledger.llm.range_coder import decode_block, encode_block
-from routeledger.llm.toxicity import character_grams, fit_texts
+from routeledger.llm.toxicity import THRESHOLD, character_grams, fit, scored
 from routeledger.llm.word_tokens import text_encoder
 
 ALPHABET = 49408
@@ -69,7 +69,7 @@ def test_plans_place_every_piece_once_without_gaps():
             assert end <= capacity
 
 
-def test_classifier_finds_held_out_texts_with_marked_words():
+def test_classifier_finds_held_out_texts_with_marked_words(spark):
     # made-up words stand for toxic ones
     rng = random.Random(9)
     plain = ["river", "stone", "garden", "window", "paper", "lamp", "bridge", "cloud", "forest", "table"]
@@ -80,8 +80,8 @@ def test_classifier_finds_held_out_texts_with_marked_words():
             words[rng.randrange(30)] = rng.choice(["grumblefex", "zorkwit", "snazzlord"])
         texts.append(" ".join(words))
         toxic.append(row % 4 == 0)
-    model = fit_texts(texts[:300], np.array(toxic[:300]))
-    table = model.table()
-    margins = np.array([model.intercept + table[np.unique(character_grams(text))].sum() for text in texts[300:]])
-    assert ((margins > np.log(0.7 / 0.3)) == np.array(toxic[300:])).mean() > 0.97
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(x)) for i, x in enumerate(toxic[:300])], "doc_id long, toxic int")
+    found = {r.doc_id: r.score >= THRESHOLD for r in scored(documents, fit(documents, labels)).collect()}
+    assert np.mean([found[i] == toxic[i] for i in range(300, 400)]) > 0.97
     assert character_grams(None).tolist() == character_grams("").tolist()
