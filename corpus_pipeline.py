@@ -22,8 +22,7 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold."""
     model = toxicity.fit(docs, table(spark, sf_dir, "labels"))
-    scores = toxicity.scored(docs, model)
-    return without_ids(docs, stored(scores.where(F.col("score") >= toxicity.THRESHOLD).select("doc_id"), "toxic"))
+    return toxicity.with_scores(docs, model, "_toxicity").where(F.col("_toxicity") < toxicity.THRESHOLD).drop("_toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
