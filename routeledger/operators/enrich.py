@@ -244,15 +244,17 @@ def trips_for_reports(current: DataFrame, rules: ReportRules = DEFAULT_RULES) ->
 
 
 def prepare_trips(current: DataFrame, distances: DataFrame, capacities: DataFrame,
-                  rates: DataFrame, roster: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+                  rates: DataFrame, roster: DataFrame, rules: ReportRules = DEFAULT_RULES,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Enrich each reportable trip with distance, capacity, rate, fleet unit and site.
 
     Lookups are joined in the order capacity, distance, roster, rate; the rate join
-    comes last because duplicate rate rows intentionally repeat a trip.
+    comes last because duplicate rate rows intentionally repeat a trip. Further columns
+    of ``current`` named in ``keep`` are carried along.
     """
     trips = (trips_for_reports(current, rules)
              .select("trip_id", "route", "trip_date", clear_excused_reason(F.col("reason"), rules).alias("reason"),
-                     "direction", "planned_start", "duty"))
+                     "direction", "planned_start", "duty", *keep))
     sizes = lookup_sizes(distances=distances, capacities=capacities, rates=rates, roster=roster)
     cap = bounded_broadcast(route_capacity(capacities).alias("c"), sizes["capacities"])
     with_cap = (trips.alias("t").join(cap, F.col("t.route") == F.col("c.route"), "left")
@@ -260,7 +262,7 @@ def prepare_trips(current: DataFrame, distances: DataFrame, capacities: DataFram
     enriched = with_roster(with_asof_distance(with_cap, distances, rules, sizes), roster, sizes)
     return (with_period_rate(enriched, rates, sizes)
             .withColumn("month", month_start("trip_date"))
-            .select(*PREPARED_COLUMNS))
+            .select(*PREPARED_COLUMNS, *keep))
 
 
 def unit_numbers(roster: DataFrame) -> DataFrame:

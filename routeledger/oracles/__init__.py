@@ -7,7 +7,8 @@ two implementations check each other.
 
 from __future__ import annotations
 
-from routeledger.operators import audits, completion, damage, enrich, incidents, plan_fact, trips
+from routeledger.operators import (
+    audits, completion, damage, enrich, finance, incidents, matching, plan_fact, projection, service, trips)
 
 ORACLE_SQL: dict[str, str] = {
     "consolidate_trip_exports": trips.CONSOLIDATE_TRIP_EXPORTS_SQL,
@@ -37,6 +38,11 @@ ORACLE_SQL: dict[str, str] = {
     "finance_route_month": plan_fact.FINANCE_ROUTE_MONTH_SQL,
     "route_month_valuation": plan_fact.ROUTE_MONTH_VALUATION_SQL,
     "route_loss_ranking": plan_fact.ROUTE_LOSS_RANKING_SQL,
+    "finance_month_restatement": finance.FINANCE_MONTH_RESTATEMENT_SQL,
+    "revenue_change_bridge": finance.REVENUE_CHANGE_BRIDGE_SQL,
+    "service_gaps": service.SERVICE_GAPS_SQL,
+    "incident_confirmation_match": matching.INCIDENT_CONFIRMATION_MATCH_SQL,
+    "recent_damage_projection": projection.RECENT_DAMAGE_PROJECTION_SQL,
     "completion_base": completion.COMPLETION_BASE_SQL,
     "completion_route_day": completion.COMPLETION_ROUTE_DAY_SQL,
     "completion_unit_day": completion.COMPLETION_UNIT_DAY_SQL,

@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeledger.operators import audits, completion, damage, enrich, incidents, models, plan_fact, trips
+from routeledger.operators import (
+    audits, completion, damage, enrich, finance, incidents, matching, models, plan_fact, projection, service, trips, vehicles)
 from routeledger.operators.joins import reuse
 from routeledger.sources.tables import TransitTables
 
@@ -447,3 +448,37 @@ def unit_site_history(spark: SparkSession, root: str) -> DataFrame:
     """Which site each fleet unit served on each roster day, against its registered site."""
     t = _tables(spark, root)
     return audits.unit_site_history(t.duty_roster, t.fleet_units)
+
+
+def incident_confirmation_match(spark: SparkSession, root: str) -> DataFrame:
+    """Each forecast incident with the confirmed incident it became, and those without a partner."""
+    t = _tables(spark, root)
+    counted = incidents.counted_incidents(t.forecast_incidents, t.confirmed_incidents)
+    return matching.confirmation_matches(counted, _facts(spark, root, with_site=False))
+
+
+def service_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps between running departures in which a planned one was lost."""
+    return service.service_gaps(current_trips(spark, root))
+
+
+def recent_damage_projection(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """Projected final damage of the days whose incidents are still being recorded."""
+    return projection.projected_damage(_facts(spark, root, with_site=False), as_of)
+
+
+def revenue_change_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Each route's monthly change in delivered revenue by trips, trip length and price."""
+    return finance.revenue_bridge(reuse(route_month_valuation(spark, root)))
+
+
+def vehicle_failure_risk(spark: SparkSession, root: str, since: dt.date = dt.date(2025, 6, 1)) -> DataFrame:
+    """Expected share of failing trips of each vehicle in service since a day, from its earlier trips."""
+    t = _tables(spark, root)
+    return vehicles.failure_risk(vehicles.vehicle_trips(current_trips(spark, root), t.vehicle_duties), t.vehicles, since)
+
+
+def finance_month_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """The finance report per month and route as reported at the month's close and as known now."""
+    t = _tables(spark, root)
+    return finance.finance_restatement(t.trip_records, t.route_distances, t.route_capacities, t.route_rates, t.duty_roster)

@@ -72,6 +72,21 @@ PRICES = T.StructType([
     T.StructField("trip_price", T.DecimalType(18, 2)),
 ])
 
+VEHICLES = T.StructType([
+    T.StructField("vehicle_id", T.LongType()),
+    T.StructField("model", T.StringType()),
+    T.StructField("built_year", T.IntegerType()),
+    T.StructField("last_overhaul", T.DateType()),
+])
+
+VEHICLE_DUTIES = T.StructType([
+    T.StructField("assignment_id", T.LongType()),
+    T.StructField("route", T.StringType()),
+    T.StructField("service_date", T.DateType()),
+    T.StructField("duty", T.IntegerType()),
+    T.StructField("vehicle_id", T.LongType()),
+])
+
 # The rate sheet has one DECIMAL(8,4) column per tariff period, so its width
 # varies; only the key column is fixed and the period columns are validated by name.
 RATE_KEY = "route"
@@ -88,4 +103,6 @@ FIXED_SCHEMAS: dict[str, T.StructType] = {
     "confirmed_incidents": INCIDENTS,
     "forecast_prices": PRICES,
     "confirmed_prices": PRICES,
+    "vehicles": VEHICLES,
+    "vehicle_duties": VEHICLE_DUTIES,
 }
