@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeledger.operators import completion, damage, enrich, incidents, plan_fact, trips
+from routeledger.operators import completion, damage, enrich, finance, incidents, plan_fact, trips
 from routeledger.operators.joins import reuse
 from routeledger.rules import SCOPE_ALL
 from routeledger.sources import sinks
+from routeledger.sources.delivered import DeliveredFiles
 from routeledger.sources.exports import read_trip_exports
 from routeledger.sources.tables import TransitTables
 
@@ -93,7 +94,7 @@ def consolidate_exports_job(spark: SparkSession, source_root: str | None, layout
     """
     records = (TransitTables(spark, source_root).trip_records if exports is None
                else read_trip_exports(spark, exports).drop("source_path"))
-    current = trips.current_trips(records)
+    current = reuse(trips.current_trips(records))
     sinks.write_partitions(current.where(F.col("month").isNotNull()), layout.current_trips, ["month"])
     sinks.replace_table(current.where(F.col("month").isNull()).drop("month"), layout.undated_trips)
 
@@ -129,7 +130,10 @@ def prepare_trips_job(spark: SparkSession, source_root: str, layout: Layout,
     t = TransitTables(spark, source_root)
     current = current_trips_for(spark, source_root, layout, month, stored_trips)
     prepared = enrich.prepare_trips(current, t.route_distances, t.route_capacities, t.route_rates, t.duty_roster)
-    sinks.write_partitions(prepared, layout.prepared_trips, ["month"])
+    if month is None:
+        sinks.write_partitions(prepared, layout.prepared_trips, ["month"])
+    else:
+        sinks.replace_month(prepared, layout.prepared_trips, month_bounds(month)[0])
 
 
 def stored_prepared_trips(spark: SparkSession, layout: Layout, month: str | None = None) -> DataFrame:
@@ -154,10 +158,45 @@ def plan_fact_report_job(spark: SparkSession, source_root: str, layout: Layout,
     prepared = stored_prepared_trips(spark, layout, month)
     rows = plan_fact.daily_report_rows(prepared).withColumn("month", F.trunc("trip_date", "month"))
     sinks.replace_month_blocks(rows, layout.plan_fact_daily, month_bounds(month)[0], "scope")
-    sinks.write_partitions(plan_fact.finance_route_month(prepared), layout.finance, ["month"])
+    sinks.replace_month(plan_fact.finance_route_month(prepared), layout.finance, month_bounds(month)[0])
     return rows
 
 
+def publish_plan_fact(spark: SparkSession, layout: Layout, trip_records: DataFrame, distances: DataFrame,
+                      capacities: DataFrame, rates: DataFrame, roster: DataFrame) -> DataFrame:
+    """Plan/fact report of all months in ``trip_records``, returned as it was published.
+
+    Prepared trips are stored by month, and the daily rows by month and scope; both replace the partitions they hold.
+    """
+    prepared = enrich.prepare_trips(trips.current_trips(trip_records), distances, capacities, rates, roster)
+    sinks.write_partitions(prepared, layout.prepared_trips, ["month"])
+    rows = plan_fact.daily_report_rows(spark.read.schema(prepared.schema).parquet(layout.prepared_trips))
+    sinks.write_partitions(rows.withColumn("month", F.trunc("trip_date", "month")), layout.plan_fact_daily, ["month", "scope"])
+    return spark.read.schema(rows.schema).parquet(layout.plan_fact_daily).select(*rows.columns)
+
+
+def plan_fact_from_files(spark: SparkSession, files: DeliveredFiles, roster: DataFrame, layout: Layout) -> DataFrame:
+    """Plan/fact report straight from the delivered exports and workbooks; the roster comes as a table.
+
+    The order of the files doesn't matter, and a second copy of an export file changes nothing.
+    """
+    return publish_plan_fact(spark, layout, files.trip_records(spark), files.route_distances(spark),
+                             files.route_capacities(spark), files.route_rates(spark), roster)
+
+
+def finance_report_job(spark: SparkSession, source_root: str, layout: Layout) -> DataFrame:
+    """Publish the finance report of every month by itself, and return how it differs from the one at the month's close.
+
+    It needs none of the other reports. Months that the exports no longer have stay as they are.
+    """
+    t = TransitTables(spark, source_root)
+    restated = reuse(finance.finance_restatement(
+        t.trip_records, t.route_distances, t.route_capacities, t.route_rates, t.duty_roster))
+    current = restated.where("plan_trips > 0").select("month", "route", *finance.FINANCE_MEASURES)
+    sinks.write_partitions(current, layout.finance, ["month"])
+    return restated
+
+
 def completion_report_job(spark: SparkSession, layout: Layout, month: str) -> DataFrame:
     """Publish the month's completion pivot and site summary from the stored prepared trips."""
     first, _ = month_bounds(month)

@@ -3,8 +3,25 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def new_output_folder(spark: SparkSession, name: str) -> str:
+    """A folder that nothing else uses, below the checkpoint folder that all executors share.
+
+    A session without one gets a temporary folder when it runs in one local process; a cluster must name one.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("name an output folder, or set spark.checkpoint.dir to a folder that all executors share")
+        shared = tempfile.mkdtemp(prefix="reports-")
+        spark.sparkContext.setCheckpointDir(shared)
+    return f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str] | tuple[str, ...]) -> None:
@@ -32,6 +49,11 @@ def replace_months(df: DataFrame, path: str, months: list[dt.date | None]) -> No
         df.drop("month").limit(0).write.mode("overwrite").parquet(f"{path}/month={name}")
 
 
+def replace_month(df: DataFrame, path: str, month: dt.date) -> None:
+    """Replace one month of a table partitioned by ``month``, also when ``df`` has no rows for it any more."""
+    df.drop("month").write.mode("overwrite").parquet(f"{path}/month={month.isoformat()}")
+
+
 def replace_month_blocks(df: DataFrame, path: str, month: dt.date, block: str) -> None:
     """Replace one month of a table partitioned by month and ``block``, with every block that it had."""
     (df.drop("month").write.mode("overwrite").option("partitionOverwriteMode", "static")
