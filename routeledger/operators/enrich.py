@@ -17,7 +17,7 @@ from routeledger import schemas
 from routeledger.operators import trips as trips_sql
 from routeledger.functions.dates import month_start, parse_service_date
 from routeledger.functions.text import digits_key, route_key_upper, unit_from_label
-from routeledger.operators.joins import bounded_broadcast, input_sizes
+from routeledger.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, input_sizes
 from routeledger.rules import DEFAULT_RULES, ReportRules
 
 PREPARED_COLUMNS = (
@@ -96,21 +96,36 @@ def distance_intervals(distances: DataFrame) -> DataFrame:
             .select("route", "valid_from", "valid_to", "km_outbound", "km_inbound", "row_no"))
 
 
+def _cut_by_month(intervals: DataFrame, trips: DataFrame) -> DataFrame:
+    """Repeat each validity interval for every month of the trips that it touches."""
+    span = trips.agg(F.min("trip_date").alias("first"), F.max("trip_date").alias("last")).first()
+    first, last = (F.lit(span[side]).cast("date") for side in ("first", "last"))
+    start = month_start(F.greatest("valid_from", first))
+    stop = F.least(F.coalesce(F.date_sub("valid_to", 1), last), last)
+    return intervals.where(start <= stop).withColumn("month", F.explode(F.sequence(start, stop, F.expr("INTERVAL 1 MONTH"))))
+
+
 def with_asof_distance(trips: DataFrame, distances: DataFrame, rules: ReportRules = DEFAULT_RULES,
                        sizes: dict[str, int] | None = None) -> DataFrame:
     """Attach ``distance_km``: the version in force on the trip date, by direction.
 
     Backward, inclusive as-of join expressed as an equi-join on route plus a range
     test against the validity intervals, which never overlap, so a trip matches at
-    most one version. Outbound directions take ``km_outbound``, any other non-null
+    most one version. Versions that are too many to broadcast are cut by month, so that
+    trips are dealt by route and month and no busy route fills one task. Outbound directions take ``km_outbound``, any other non-null
     direction ``km_inbound``; a null direction or no earlier version gives null.
     """
     sizes = sizes or lookup_sizes(distances=distances)
-    iv = bounded_broadcast(distance_intervals(distances).alias("iv"), sizes["distances"])
+    intervals, many = distance_intervals(distances), sizes["distances"] > BROADCAST_ROW_LIMIT
+    if many:
+        intervals = _cut_by_month(intervals, trips)
+    iv = bounded_broadcast(intervals.alias("iv"), sizes["distances"])
     t = trips.alias("t")
     cond = ((F.col("t.route") == F.col("iv.route"))
             & (F.col("t.trip_date") >= F.col("iv.valid_from"))
             & (F.col("iv.valid_to").isNull() | (F.col("t.trip_date") < F.col("iv.valid_to"))))
+    if many:
+        cond &= month_start("t.trip_date") == F.col("iv.month")
     direction = F.col("t.direction")
     km = (F.when(direction.isNull(), F.lit(None).cast("decimal(8,3)"))
           .when(direction.isin(*rules.outbound_directions), F.col("iv.km_outbound"))
@@ -215,23 +230,6 @@ def with_period_rate(trips: DataFrame, rates: DataFrame, sizes: dict[str, int] |
 
 # ---------------------------------------------------------------- whole enrichment
 
-TRIP_COLUMNS = ("trip_id", "route", "trip_date", "reason", "direction", "planned_start", "duty")
-
-
-def normalise_trip_columns(trips: DataFrame) -> DataFrame:
-    """Keep the trip columns the reports use, with route and duty as text (nulls stay null).
-
-    Whole numbers that arrive as numbers render without a fractional part, so a
-    duty read as ``7.0`` and one read as ``7`` become the same text.
-    """
-    def as_text(name: str) -> Column:
-        c = F.col(name)
-        return F.regexp_replace(c.cast("string"), r"^(-?[0-9]+)\.0+$", "$1")
-
-    cols = [as_text(c).alias(c) if c in ("route", "duty") else F.col(c) for c in TRIP_COLUMNS]
-    return trips.select(*cols)
-
-
 def for_sites(df: DataFrame, sites: list[str] | tuple[str, ...]) -> DataFrame:
     """Rows of the given depot sites only."""
     return df.where(F.col("site").isin(*sites))

@@ -46,6 +46,11 @@ def current_trips(trip_records: DataFrame) -> DataFrame:
     return with_service_date(latest).select(*CURRENT_TRIP_COLUMNS)
 
 
+def in_id_order(current: DataFrame) -> DataFrame:
+    """Current trips dealt and sorted by month and trip_id, so that each stored file covers a narrow range of ids."""
+    return current.repartitionByRange("month", "trip_id").sortWithinPartitions("month", "trip_id")
+
+
 def service_date_lookup(trip_records: DataFrame) -> DataFrame:
     """Each distinct non-null raw date text, the date it denotes (or null) and its row count."""
     return (trip_records.where(F.col("trip_date").isNotNull())

@@ -95,7 +95,7 @@ def consolidate_exports_job(spark: SparkSession, source_root: str | None, layout
     records = (TransitTables(spark, source_root).trip_records if exports is None
                else read_trip_exports(spark, exports).drop("source_path"))
     current = reuse(trips.current_trips(records))
-    sinks.write_partitions(current.where(F.col("month").isNotNull()), layout.current_trips, ["month"])
+    sinks.write_partitions(trips.in_id_order(current.where(F.col("month").isNotNull())), layout.current_trips, ["month"])
     sinks.replace_table(current.where(F.col("month").isNull()).drop("month"), layout.undated_trips)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,3 +59,34 @@ def test_consolidation_partial_aggregate_before_shuffle(spark, small_root):
 def test_top_k_is_cut_before_the_shuffle(spark, small_root, name):
     text = plan_text(getattr(queries, name)(spark, small_root))
     assert "WindowGroupLimit" in text
+
+
+def test_many_distance_versions_join_on_route_and_month(spark, small_root):
+    from routeledger.operators import enrich, trips
+    tables = queries._tables(spark, small_root)
+    dated = trips.current_trips(tables.trip_records).where("trip_date IS NOT NULL")
+    columns = ("trip_id", "distance_km")
+    want = enrich.with_asof_distance(dated, tables.route_distances).select(*columns)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = enrich.with_asof_distance(dated, tables.route_distances, sizes={"distances": 10**9}).select(*columns)
+        assert re.search(r"hashpartitioning\(route#\d+, trunc\(trip_date", plan_text(found))
+        assert sorted(found.collect()) == sorted(want.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_history_lookup_reads_the_id_range_of_the_batch(spark, small_root, tmp_path):
+    from routeledger.streaming.trips import earlier_versions
+    layout = jobs.Layout(str(tmp_path))
+    jobs.consolidate_exports_job(spark, small_root, layout)
+    stored = spark.read.parquet(layout.current_trips)
+    batch = stored.where("trip_date = DATE '2025-03-10'")
+    ids = batch.agg(F.min("trip_id"), F.max("trip_id")).first()
+    found = earlier_versions(stored, batch)
+    assert f"GreaterThanOrEqual(trip_id,{ids[0]}), LessThanOrEqual(trip_id,{ids[1]})" in plan_text(found)
+    assert found.count() == batch.count() > 0
+    for file in tmp_path.glob("current_trips/month=*/*.parquet"):
+        held = spark.read.parquet(str(file)).select("trip_id").collect()
+        assert held == sorted(held)

@@ -166,18 +166,13 @@ def test_service_dates_and_unit_labels(spark):
     assert got == [(D(2025, 1, 5), "7"), (D(2025, 1, 5), "12"), (None, "7"), (None, None), (None, "7")]
 
 
-def test_calendar_labels_and_trip_columns(spark):
+def test_calendar_labels_and_sites(spark):
     from routeledger.functions.dates import day_label, month_name, previous_day
-    from routeledger.operators.enrich import for_sites, normalise_trip_columns
+    from routeledger.operators.enrich import for_sites
     r = spark.createDataFrame([(D(2025, 3, 1),)], "d date").select(
         day_label("d").alias("l"), previous_day("d").alias("p"), month_name("d").alias("m")).first()
     assert (r.l, r.p, r.m) == ("01.03", D(2025, 2, 28), "Март")
-    trips = spark.createDataFrame([(1, 105.0, D(2025, 1, 1), None, "НП", "06:00", 7.0, "x"),
-                                   (2, None, D(2025, 1, 1), "Сход", None, None, None, "y")],
-                                  "trip_id long, route double, trip_date date, reason string, direction string, "
-                                  "planned_start string, duty double, site string")
-    out = normalise_trip_columns(trips).collect()
-    assert [(o.route, o.duty) for o in out] == [("105", "7"), (None, None)]
+    trips = spark.createDataFrame([(1, "x"), (2, "y")], "trip_id long, site string")
     assert for_sites(trips, ["x"]).count() == 1
 
 
