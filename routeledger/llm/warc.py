@@ -26,7 +26,8 @@ from routeledger.llm.storage import new_folder, stored
 MAGIC = b"WARC/1.1\r\n"
 ARCHIVE_BYTES = 1 << 30
 SPLIT_BYTES = 32 << 20
-LONGEST_HEADER = 1 << 16
+#: Bytes that are read for a header at first; longer ones are read on to their end.
+HEADER_BYTES = 1 << 16
 
 RECORD_SCHEMA = ("file string, split long, offset long, successor long, leaves long, page_id long, url string, "
                  "record_type string, refers_to long, payload_bytes long, payload_digest string, sound boolean")
@@ -57,8 +58,8 @@ def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int
     """Write ``pages`` (page_id, url, html) to archives below ``folder``; return their list: file, size.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with the smallest page_id is written as a
-    response and the others as revisits of it. A null html is an empty payload. Rows that repeat a page_id and its html
-    are alike. Only files in the list are complete; a task that was run twice leaves one that is not in it. Without
+    response and the others as revisits of it. A null html is an empty payload. Rows that repeat a page_id are records of
+    their own. Only files in the list are complete; a task that was run twice leaves one that is not in it. Without
     ``folder`` a new one in the shared folder is used.
     """
     spark = pages.sparkSession
@@ -66,11 +67,11 @@ def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"))
-    digests = stored(rows.where(F.octet_length("html") >= least_bytes)
-                     .select("page_id", F.unhex(F.sha1(F.encode("html", "UTF-8"))).alias("digest")), "digests")
+    digest = F.unhex(F.sha1(F.encode("html", "UTF-8")))
+    digests = stored(rows.where(F.octet_length("html") >= least_bytes).select("page_id", digest.alias("digest")), "digests")
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
     revisits = stored(digests.join(first.where("refers_to != last").drop("last"), "digest")
-                      .where("page_id != refers_to").select("page_id", "refers_to").distinct(), "revisits")
+                      .where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits")
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _open_folder(folder)
@@ -92,7 +93,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int
             stream.close()
             yield pa.RecordBatch.from_pylist([{"file": f"{folder}/{name}", "size": size}])
 
-    return stored(rows.join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to")
+    return stored(rows.withColumn("digest", digest).join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
                   .mapInArrow(written, "file string, size long"), "archive-list")
 
 
@@ -106,7 +107,7 @@ def _candidates(file: str, size: int, start: int, split_bytes: int) -> list[dict
     system, path = _open_folder(file)
     with system.open_input_file(path) as handle:
         split_end = min(start + split_bytes, size)
-        data = handle.read_at(min(split_bytes + LONGEST_HEADER, size - start), start)
+        data = handle.read_at(min(split_bytes + HEADER_BYTES, size - start), start)
 
         def piece(first: int, last: int) -> bytes:
             if last <= start + len(data):
@@ -116,8 +117,11 @@ def _candidates(file: str, size: int, start: int, split_bytes: int) -> list[dict
         found, at = [], data.find(MAGIC)
         while at >= 0 and start + at < split_end:
             offset = start + at
-            header = piece(offset, min(offset + LONGEST_HEADER, size))
-            end = header.find(b"\r\n\r\n")
+            taken = HEADER_BYTES
+            header = piece(offset, min(offset + taken, size))
+            while (end := header.find(b"\r\n\r\n")) < 0 and offset + len(header) < size:
+                taken *= 2
+                header = piece(offset, min(offset + taken, size))
             length = _number(rb"\r\nContent-Length: (\d{1,18})\r\n", header[:end + 2]) if end > 0 else None
             successor = offset + end + 4 + (length or 0) + 4
             if length is not None and successor <= size and piece(successor - 4, successor) == b"\r\n\r\n":
@@ -148,7 +152,8 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
     """Records of the listed archives (file, size): columns of ``RECORD_SCHEMA`` but split and leaves.
 
     ``payload_bytes`` and ``payload_digest`` are of the full payload, for revisits too; ``sound`` says that a
-    response's payload has the digest that its header names.
+    response's payload has the digest that its header names. An archive whose records do not lead to its end raises an
+    error, so a damaged one loses nothing unnoticed.
     """
     fields = [part.strip().split(" ") for part in RECORD_SCHEMA.split(",")]
     kinds = {"string": pa.string(), "long": pa.int64(), "boolean": pa.bool_()}
@@ -177,6 +182,11 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
         jumps = stored(jumps.join(jumps.toDF("file", "next", "beyond"), ["file", "next"], "left").select(
             "file", "offset", F.coalesce("beyond", "next").alias("next")), "jumps")
 
+    reached = entries.join(found, ["file", "offset"]).groupBy("file").agg(F.max("leaves").alias("reached"))
+    broken = archives.where("size > 0").join(reached, "file", "left").where("not (reached <=> size)").first()
+    if broken:
+        raise ValueError(f"{broken['file']} has no record at {broken['reached'] or 0}, before its end at {broken['size']}")
+
     def walked(part: pd.DataFrame) -> pd.DataFrame:
         after = dict(zip(part.offset, part.successor))
         at, chain = part.entry.iloc[0], set()
