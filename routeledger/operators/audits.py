@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeledger.functions.text import normalise_reason, route_key_upper, unit_from_label
+from routeledger.functions.dates import utc_date
+from routeledger.functions.text import digits_key, normalise_reason, route_key_upper, unit_from_label
 from routeledger.operators import enrich as enrich_sql
 from routeledger.operators import trips as trips_sql
 from routeledger.operators.joins import bounded_broadcast, input_sizes
@@ -180,3 +181,49 @@ FROM duty_roster r LEFT JOIN fleet_units f ON f.unit_label = r.unit_label
 WHERE r.unit_label IS NOT NULL
 GROUP BY ALL
 """
+
+
+def missing_duty_exports(trip_records: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per route and day, the rostered duties without a single trip in the exports.
+
+    Duties compare as numbers, so ``07`` is ``7``; entries that are no number are left out. Days from that of the latest
+    export on can't have been exported yet and don't count. ``no_trips`` tells a day that is missing altogether from one
+    that lacks single duties. Rosters and trips meet in one aggregate rather than in a join, so a busy route's trips
+    collapse to its duties before the shuffle.
+    """
+    latest = trip_records.agg(utc_date(F.max("exported_at")).alias("latest_export"))
+    rostered = (roster.select("route", F.col("roster_date").alias("service_date"), F.explode("duties").alias("duty"))
+                .join(F.broadcast(latest), F.col("service_date") < F.col("latest_export"))
+                .select("route", "service_date", digits_key("duty").alias("duty"), F.lit(True).alias("rostered"))
+                .where("duty is not null"))
+    ran = (trips_sql.current_trips(trip_records).where("trip_date is not null")
+           .select("route", F.col("trip_date").alias("service_date"), digits_key("duty").alias("duty"), F.lit(False).alias("rostered")))
+    duties = rostered.unionByName(ran).groupBy("route", "service_date", "duty").agg(
+        F.bool_or("rostered").alias("rostered"), F.bool_or(~F.col("rostered")).alias("exported"))
+    missing = F.col("rostered") & ~F.col("exported")
+    # numbers of any length in ascending order: shorter ones first, then by their digits
+    ordered = F.array_sort(F.collect_list(F.when(missing, F.struct(F.length("duty"), "duty"))))
+    days = duties.groupBy("route", "service_date").agg(
+        F.count_if("rostered").alias("rostered"), F.count_if(missing).alias("missing"),
+        F.array_join(F.transform(ordered, lambda entry: entry["duty"]), ", ").alias("missing_duties"),
+        (~F.bool_or("exported")).alias("no_trips"))
+    return days.where("missing > 0")
+
+
+MISSING_DUTY_EXPORTS_SQL = trips_sql.CURRENT_TRIPS_SQL_CTE + r""",
+listed AS (SELECT route, roster_date, unnest(duties) AS duty FROM duty_roster),
+due AS (
+    SELECT DISTINCT route, roster_date AS service_date, CAST(duty AS HUGEINT) AS duty
+    FROM listed WHERE regexp_full_match(duty, '[0-9]+')
+      AND roster_date < (SELECT CAST(max(exported_at) AS DATE) FROM trip_records)
+),
+checked AS (
+    SELECT *, EXISTS (SELECT 1 FROM cur_m t WHERE t.route = due.route AND t.trip_date = due.service_date
+                      AND CASE WHEN regexp_full_match(t.duty, '[0-9]+') THEN CAST(t.duty AS HUGEINT) END = due.duty) AS present
+    FROM due
+)
+SELECT route, service_date, count(*) AS rostered, count(*) FILTER (WHERE NOT present) AS missing,
+       string_agg(CAST(duty AS VARCHAR), ', ' ORDER BY duty) FILTER (WHERE NOT present) AS missing_duties,
+       NOT EXISTS (SELECT 1 FROM cur_m t WHERE t.route = c.route AND t.trip_date = c.service_date) AS no_trips
+FROM checked c GROUP BY route, service_date HAVING count(*) FILTER (WHERE NOT present) > 0
+"""

@@ -14,6 +14,9 @@ from routeledger.functions.dates import month_start
 from routeledger.functions.ratios import completion_percent
 from routeledger.operators import enrich as enrich_sql
 
+BASE_KEYS = ("route", "fleet_unit", "trip_date", "site")
+#: Columns of a published completion summary.
+SUMMARY_SCHEMA = "site string, fleet_unit string, is_total boolean, plan long, fact long, pct double, month date"
 DAY_COLUMNS = tuple(f"d{day:02d}" for day in range(1, 32))
 
 
@@ -22,9 +25,8 @@ def completion_base(prepared: DataFrame) -> DataFrame:
 
     ``fact`` is null when nothing ran; the percent is then null, as it is for a zero plan.
     """
-    keys = ["route", "fleet_unit", "trip_date", "site"]
     done = F.count_if(F.col("reason").isNull())
-    base = (prepared.dropna(subset=keys).groupBy(*keys)
+    base = (prepared.dropna(subset=list(BASE_KEYS)).groupBy(*BASE_KEYS)
             .agg(F.count("planned_start").alias("plan"), F.when(done > 0, done).alias("fact")))
     return base.withColumn("pct", completion_percent(F.col("fact"), F.col("plan"), hundred_first=True))
 

@@ -17,6 +17,8 @@ from routeledger.operators import enrich as enrich_sql
 from routeledger.rules import DEFAULT_RULES, SCOPE_ALL, ReportRules
 
 GROUP_KEYS = ("route", "direction", "distance_km", "rate", "capacity", "trip_date")
+#: Columns that a trip needs to enter the finance report.
+FINANCE_KEYS = ("route", "direction", "distance_km", "trip_date")
 COUNT_MEASURES = ("plan_trips", "fact_trips", "delta_trips")
 MONEY_MEASURES = ("plan_km", "fact_km", "delta_km", "plan_cost", "fact_cost", "delta_cost", "max_damage")
 MEASURES = COUNT_MEASURES + MONEY_MEASURES
@@ -36,6 +38,11 @@ def plan_fact_counts(prepared: DataFrame, extra_keys: tuple[str, ...] = ()) -> D
     )
 
 
+def trip_price() -> Column:
+    """Revenue of one trip (km * rate * capacity), exact: no product of these columns' types is cut."""
+    return (F.col("distance_km") * F.col("rate") * F.col("capacity").cast("decimal(10,0)")).cast("decimal(27,7)")
+
+
 def _valued(counts: DataFrame, rules: ReportRules, count_unserved: bool) -> DataFrame:
     """Add the valuation in decimals (internal form, before casting to double).
 
@@ -46,7 +53,7 @@ def _valued(counts: DataFrame, rules: ReportRules, count_unserved: bool) -> Data
     plan = F.col("plan_trips")
     fact = F.coalesce(F.col("fact_trips"), F.lit(0).cast("long")) if count_unserved else F.col("fact_trips")
     km = F.col("distance_km")
-    unit_cost = (km * F.col("rate") * F.col("capacity").cast("decimal(10,0)")).cast("decimal(27,7)")
+    unit_cost = trip_price()
 
     def trips_dec(c: Column) -> Column:
         return c.cast("decimal(10,0)")
@@ -135,7 +142,7 @@ def monthly_report_rows(daily_rows: DataFrame) -> DataFrame:
 
 def finance_route_month(prepared: DataFrame) -> DataFrame:
     """Per month and route: all and completed trips and their km (plan counts every row)."""
-    rows = prepared.dropna(subset=["route", "direction", "distance_km", "trip_date"])
+    rows = prepared.dropna(subset=list(FINANCE_KEYS))
     done = F.col("reason").isNull()
     km = F.col("distance_km")
     return (rows.groupBy("month", "route").agg(

@@ -8,7 +8,8 @@ two implementations check each other.
 from __future__ import annotations
 
 from routeledger.operators import (
-    audits, completion, damage, enrich, finance, incidents, matching, plan_fact, projection, service, trips)
+    audits, completion, damage, enrich, finance, incidents, liability, matching, plan_fact, projection,
+    reconciliation, service, trips, vehicles)
 
 ORACLE_SQL: dict[str, str] = {
     "consolidate_trip_exports": trips.CONSOLIDATE_TRIP_EXPORTS_SQL,
@@ -40,6 +41,10 @@ ORACLE_SQL: dict[str, str] = {
     "route_loss_ranking": plan_fact.ROUTE_LOSS_RANKING_SQL,
     "finance_month_restatement": finance.FINANCE_MONTH_RESTATEMENT_SQL,
     "revenue_change_bridge": finance.REVENUE_CHANGE_BRIDGE_SQL,
+    "vehicle_service_plan": vehicles.VEHICLE_SERVICE_PLAN_SQL,
+    "missing_duty_exports": audits.MISSING_DUTY_EXPORTS_SQL,
+    "report_reconciliation": reconciliation.REPORT_RECONCILIATION_SQL,
+    "lost_trip_liability": liability.LOST_TRIP_LIABILITY_SQL,
     "service_gaps": service.SERVICE_GAPS_SQL,
     "incident_confirmation_match": matching.INCIDENT_CONFIRMATION_MATCH_SQL,
     "recent_damage_projection": projection.RECENT_DAMAGE_PROJECTION_SQL,

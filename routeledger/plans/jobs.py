@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeledger.operators import completion, damage, enrich, finance, incidents, plan_fact, trips
+from routeledger.operators import completion, damage, enrich, finance, incidents, plan_fact, reconciliation, trips
 from routeledger.operators.joins import reuse
 from routeledger.rules import SCOPE_ALL
 from routeledger.sources import sinks
@@ -70,11 +71,19 @@ class Layout:
     def finance(self) -> str:
         return self._p("finance_route_month")
 
+    @property
+    def disagreements(self) -> str:
+        return self._p("report_disagreements")
+
+    @property
+    def completion_summaries(self) -> str:
+        return self._p("completion_summary")
+
     def completion_pivot(self, month: dt.date) -> str:
         return self._p(f"completion_pivot/month={month.isoformat()}")
 
     def completion_summary(self, month: dt.date) -> str:
-        return self._p(f"completion_summary/month={month.isoformat()}")
+        return f"{self.completion_summaries}/month={month.isoformat()}"
 
     @property
     def damage_matrix(self) -> str:
@@ -209,6 +218,35 @@ def completion_report_job(spark: SparkSession, layout: Layout, month: str) -> Da
     return pivot
 
 
+def publish_completion_summaries(spark: SparkSession, layout: Layout) -> None:
+    """Publish the completion summary of every month of the stored prepared trips at once."""
+    summary = completion.completion_site_summary(completion.completion_base(stored_prepared_trips(spark, layout)))
+    sinks.write_csv_partitions(summary, layout.completion_summaries, ["month"])
+
+
+def reconcile_reports_job(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Check the published plan/fact, finance and completion reports against the stored prepared trips.
+
+    Returns how many trips each report counts or leaves out per month. Every month and report whose totals differ from
+    its trips is stored with both totals and named in a warning; there are at most three per month.
+    """
+    coverage = reuse(reconciliation.report_coverage(stored_prepared_trips(spark, layout)))
+    summaries = spark.read.schema(completion.SUMMARY_SCHEMA).option("header", True).csv(layout.completion_summaries)
+    published = {
+        "plan_fact": spark.read.parquet(layout.plan_fact_daily).where(F.col("scope") == SCOPE_ALL).select(
+            "month", F.col("plan_trips").alias("planned"), F.col("fact_trips").alias("fact")),
+        "finance": spark.read.parquet(layout.finance).select(
+            "month", F.col("plan_trips").alias("planned"), F.col("fact_trips").alias("fact")),
+        "completion": summaries.where("is_total").select("month", F.col("plan").alias("planned"), "fact"),
+    }
+    sinks.replace_table(reconciliation.disagreements(coverage, published), layout.disagreements)
+    named = [f"{row['report']} {row['month']:%Y-%m}" for row in
+             spark.read.parquet(layout.disagreements).orderBy("month", "report").collect()]
+    if named:
+        warnings.warn(f"published totals differ from the trips: {', '.join(named)}", stacklevel=2)
+    return coverage
+
+
 def damage_report_job(spark: SparkSession, source_root: str, layout: Layout, month: str) -> DataFrame:
     """Publish the month's responsibility matrix overall and per site, with unclassified incidents aside.
 

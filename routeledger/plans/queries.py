@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeledger.operators import (
-    audits, completion, damage, enrich, finance, incidents, matching, models, plan_fact, projection, service, trips, vehicles)
+    audits, completion, damage, enrich, finance, incidents, liability, matching, models, plan_fact, projection,
+    reconciliation, revisions, service, trips, vehicles)
 from routeledger.operators.joins import reuse
 from routeledger.sources.tables import TransitTables
 
@@ -482,3 +483,34 @@ def finance_month_restatement(spark: SparkSession, root: str) -> DataFrame:
     """The finance report per month and route as reported at the month's close and as known now."""
     t = _tables(spark, root)
     return finance.finance_restatement(t.trip_records, t.route_distances, t.route_capacities, t.route_rates, t.duty_roster)
+
+
+def vehicle_service_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Each vehicle's driven km with the services that fell due and the km since the last."""
+    t = _tables(spark, root)
+    dated = current_trips(spark, root).where("trip_date is not null")
+    return vehicles.service_plan(vehicles.vehicle_trips(
+        enrich.with_asof_distance(dated, t.route_distances), t.vehicle_duties, keep=("distance_km",)))
+
+
+def missing_duty_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Route days whose rostered duties are missing from the exports."""
+    t = _tables(spark, root)
+    return audits.missing_duty_exports(t.trip_records, t.duty_roster)
+
+
+def plan_fact_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How each day's published plan/fact figures changed with later exports."""
+    t = _tables(spark, root)
+    return revisions.plan_fact_revisions(t.trip_records, t.route_distances, t.route_capacities, t.route_rates, t.duty_roster)
+
+
+def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, which prepared trips the plan/fact, finance and completion reports count."""
+    return reconciliation.report_coverage(prepared_trips(spark, root))
+
+
+def lost_trip_liability(spark: SparkSession, root: str) -> DataFrame:
+    """What lost trips cost by the penalty rules against the damage registered for them, per day and group."""
+    return liability.lost_trip_liability(prepared_trips(spark, root), _tables(spark, root).event_rules,
+                                      _facts(spark, root, with_site=False))

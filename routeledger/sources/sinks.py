@@ -72,3 +72,9 @@ def replace_csv_report(df: DataFrame, path: str) -> None:
     parallel; readers take the folder as one table.
     """
     df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def write_csv_partitions(df: DataFrame, path: str, partition_cols: list[str] | tuple[str, ...]) -> None:
+    """Write ``df`` as CSV folders with a header row, one per partition, replacing only the partitions it holds."""
+    (df.repartition(*partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("header", True).partitionBy(*partition_cols).csv(path))

@@ -11,7 +11,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ("trip_records", "route_distances", "route_capacities", "route_rates", "duty_roster", "fleet_units",
-          "event_rules", "forecast_incidents", "confirmed_incidents", "forecast_prices", "confirmed_prices")
+          "event_rules", "forecast_incidents", "confirmed_incidents", "forecast_prices", "confirmed_prices",
+          "vehicle_duties")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
