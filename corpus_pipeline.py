@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeledger.llm import decontamination, packing, pii, text_duplicates, toxicity
-from routeledger.llm.queries import SURROGATE_KEY, table, word_tokenizer
+from routeledger.llm.queries import surrogate_key, table, word_tokenizer
 from routeledger.llm.storage import stored
 
 
@@ -43,7 +43,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data and secrets replaced by surrogates."""
-    replaced = pii.pseudonymised(docs, SURROGATE_KEY)
+    replaced = pii.pseudonymised(docs, surrogate_key())
     if "n_chars" in docs.columns:
         replaced = replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return replaced.select(*docs.columns)

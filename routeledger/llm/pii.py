@@ -24,8 +24,24 @@ BETWEEN = (r"(?:\p{Lu}\.[ ]?)*(?:(?:von|van|der|den|de|del|della|di|da|dos|du|la
 NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{L}++"
 TITLED = rf"{TITLE}+{BETWEEN}{NAME}"
 FULL_NAME = rf"(?<![\p{{L}}\p{{N}}._%+-]){TITLED}(?:(?:-|[ ]{BETWEEN})(?!{TITLE}){NAME}){{0,4}}"
+#: Common given names that are no other words. With a capitalised word after them they are a name also without a title.
+MEN = ("Adam|Ahmed|Alexander|Andreas|Andrew|Anthony|Antonio|Carlos|Charles|Christopher|Daniel|David|Edward|Eric|Fernando|"
+       "George|Hans|Henry|Ivan|James|Javier|John|Jonathan|Joseph|José|Juan|Jürgen|Kevin|Klaus|Luis|Manuel|Martin|Matthew|"
+       "Michael|Miguel|Mohammed|Nicholas|Patrick|Paul|Pedro|Peter|Philip|Pierre|Richard|Robert|Stefan|Stephen|Thomas|"
+       "Timothy|William|Александр|Алексей|Андрей|Владимир|Дмитрий|Иван|Михаил|Николай|Сергей|Юрий")
+WOMEN = ("Alice|Amanda|Ana|Andrea|Angela|Anna|Barbara|Carmen|Catherine|Charlotte|Christine|Claudia|Elena|Elizabeth|Emily|"
+         "Emma|Fatima|Hannah|Helen|Isabel|Jennifer|Jessica|Julia|Karen|Katharina|Laura|Linda|Lisa|Lucía|Margaret|Maria|"
+         "María|Marie|Mary|Michelle|Monika|Nancy|Nicole|Olivia|Patricia|Rachel|Rebecca|Sabine|Sandra|Sarah|Sophie|Susan|"
+         "Ursula|Анна|Екатерина|Елена|Ирина|Мария|Наталья|Ольга|Светлана|Татьяна|Юлия")
+UNTITLED = (rf"(?<![\p{{L}}\p{{N}}._%+@-])(?=\p{{Lu}})(?:{MEN}|{WOMEN})(?![\p{{L}}\p{{N}}])"
+            rf"(?:(?:-|[ ]{BETWEEN})(?!{TITLE}){NAME}){{1,3}}")
+NAMES = f"(?:{FULL_NAME})|(?:{UNTITLED})"
 KINDS = [
     ("email", r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"),
+    ("iban", r"[A-Z]{2}\d{2}[ ]?[A-Z0-9]{4}(?:[ ]?\d{4}){2,6}(?:[ ]?[0-9A-Z]{1,3})?(?![\p{L}\p{N}])"),
+    ("access", r"AKIA[A-Z0-9]{14,}(?![\p{L}\p{N}])"),
+    ("address6", r"(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,5})(?![\p{L}\p{N}:])"),
+    ("social", r"\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}]|-\d)"),
     ("secret", r"(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}])"),
     ("address", r"\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"),
     ("phone", r"(?=[+(\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
@@ -34,6 +50,9 @@ KINDS = [
               r"|(?!\d\d[./-]\d\d[./-]\d{4})(?:\(0\d{1,4}\)[ ]?|0\d{1,4}[ ./-])\d(?:[ ./-]?\d){5,10}(?![ -]?\d)"
               r"|(?:8[ -]?)?\(\d{3,5}\)[ ]?\d{1,3}(?:[ -]?\d\d){2}(?!\d)"),
     ("card", r"\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"),
+    # what is assigned to a sensitive name; the last kind, as only its surroundings tell it
+    ("credential", r"(?=[A-Za-z0-9+/_.=-]{12})(?<=[:=\"' ])(?<=(?i:password|passwd|secret|token|api_?key)[\"']{0,1}[ ]{0,3}[:=][ ]{0,3}"
+                   r"[\"']{0,1})[A-Za-z0-9+/_.=-]{11,}[A-Za-z0-9+/_=-]"),
 ]
 #: A value starts where no letter, digit or part of an address goes before it.
 START = r"(?<![\p{L}\p{N}._%+-])"
@@ -49,6 +68,10 @@ CYRILLIC = (["Ал", "Бор", "Вал", "Гор", "Дан", "Ев", "Зах", "
             ["ан", "ев", "ид", "ор", "ул", "им", "ар", "ет", "ов", "ис", "ен", "ел", "од", "ур", "ин", "ас"])
 
 
+#: A format that has no free value after so many tries is used up, and its surrogates get one more digit per try.
+TRIES_IN_FORMAT = 8
+
+
 def _drawn(seed: Column, place: Column, size) -> Column:
     """A number below ``size`` from the hexadecimal digest ``seed``, which repeats after 60 places."""
     return F.conv(F.substring(seed, (place % 60) * 2 + 1, F.lit(4)), 16, 10).cast("int") % size
@@ -99,9 +122,17 @@ def _surrogate(key: str) -> Column:
     head = F.substring(plain, F.lit(1), F.length(value) - 1)
     card = F.concat(head, F.filter(F.split(F.lit("0123456789"), ""), lambda last: F.call_function("luhn_check", 
         F.concat(F.regexp_replace(head, r"\D", ""), last)) == valid)[0])
-    secret = _same_format(value, seed, ["0123456789", "abcdef", "ABCDEF"])
-    return (F.when(kind == "email", email).when(kind == "address", octets).when(kind == "phone", phone)
-            .when(kind == "card", card).when(kind == "secret", secret).otherwise(_name(value, F.col("gender"), seed)))
+    hexadecimal = _same_format(value, seed, ["0123456789", "abcdef", "ABCDEF"])
+    # the country of an account and the kind of an access key stay
+    fixed = F.when(kind == "iban", 2).when(kind == "access", 4).otherwise(0)
+    headed = F.concat(F.substring(value, F.lit(1), fixed), F.substring(plain, fixed + 1, F.length(value)))
+    formatted = (F.when(kind == "address", octets).when(kind == "phone", phone).when(kind == "card", card)
+                 .when(kind.isin("secret", "address6"), hexadecimal)
+                 .when(kind.isin("iban", "access", "social", "credential"), headed))
+    longer = F.array_join(F.transform(F.array_repeat(F.lit(0), F.col("tries") - TRIES_IN_FORMAT),
+                                      lambda _, k: _drawn(F.reverse(seed), k * 2, 10).cast("string")), "")
+    return F.when(kind == "email", email).otherwise(
+        F.coalesce(F.concat(formatted, longer), _name(value, F.col("gender"), seed)))
 
 
 def _value_entries(mention: Column) -> Column:
@@ -118,13 +149,15 @@ def _entry(mention: Column, kind: Column, gender: Column, value: Column, rank: i
 
 
 def _name_entries(full: Column) -> Column:
-    """Entries of a full name after a title: its first part with the title, and each part alone.
+    """Entries of a full name: its first part with the title, if there is one, and each part alone.
 
     The last word is the surname. A part that is both in one text counts as a surname where it stands alone.
     """
     def titled(titles: str) -> Column:
         return full.rlike(rf"^(?:(?:{NEUTRAL}){GAP})*(?:{titles}){GAP}")
-    gender = F.when(titled(FEMALE), "f").when(titled(MALE), "m").otherwise("")
+    def known(names: str) -> Column:
+        return full.rlike(rf"^(?:{names})(?!\p{{L}})")
+    gender = F.when(titled(FEMALE) | known(WOMEN), "f").when(titled(MALE) | known(MEN), "m").otherwise("")
     name = F.regexp_replace(full, rf"^{TITLE}+(?={BETWEEN}{NAME})", "")
     last = F.regexp_extract(name, r"[^ ]+$", 0)
     before = F.substring(name, F.lit(1), F.length(name) - F.length(last))
@@ -158,26 +191,29 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
 def pseudonymised(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with personal data and secrets in ``text`` replaced, and ``n_replaced``, the number of places.
 
-    Found are e-mail and network addresses, phone and card numbers, hexadecimal secrets, names after a title, and all
-    other mentions of the parts of such a name in the same text. Initials stay. The same ``key`` and
-    corpus give the same surrogates. All rows and columns are kept; a column named ``n_replaced`` is replaced. Null and
+    Found are e-mail and network addresses, phone, card, account and social security numbers, access keys, hexadecimal
+    secrets, values assigned to passwords and the like, names after a title or with a common given name, and all other
+    mentions of the parts of such a name in the same text. Initials stay. A given name has one gender in the whole corpus,
+    that of most of its mentions. The same ``key`` and corpus give the same surrogates. All rows and columns are kept; a column named ``n_replaced`` is replaced. Null and
     empty texts stay as they are.
     """
     rows = documents.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
     # most texts hold no digit, @ or title, which is quicker to see than that no pattern matches
-    possible = F.col("text").rlike("[0-9@]")
+    possible = F.col("text").rlike(rf"[0-9@=]|[dtnyDTNY][\"']?[ ]*:|{UNTITLED}")
     for title in f"{MALE}|{FEMALE}|{NEUTRAL}".split("|"):
         possible = possible | F.col("text").contains(title)
-    has = F.coalesce(possible & F.col("text").rlike(f"{START}{VALUE}|{FULL_NAME}"), F.lit(False))
+    has = F.coalesce(possible & F.col("text").rlike(f"{START}{VALUE}|{NAMES}"), F.lit(False))
     holding = stored(rows.where(has).withColumn("digest", F.sha2("text", 256)), "holding")
     def found(pattern: str) -> Column:
         return F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))).alias("found")
     entries = [holding.select("digest", found(pattern)).distinct().select("digest", F.inline(described(F.col("found"))))
-               for pattern, described in ((START + VALUE, _value_entries), (FULL_NAME, _name_entries))]
+               for pattern, described in ((START + VALUE, _value_entries), (NAMES, _name_entries))]
     described = stored(entries[0].unionAll(entries[1]), "mentions")
-    named = surrogates(described.select("kind", "gender", "value").distinct(), key)
+    women, men = (F.count_if(F.col("gender") == gender) for gender in "fm")
+    values = described.groupBy("kind", "value").agg(F.when(women > men, "f").when(men > 0, "m").otherwise("").alias("gender"))
+    named = surrogates(values, key).drop("gender")
     # a mention ends with its value, after a title if it has one
-    replaced = described.join(named, ["kind", "gender", "value"]).groupBy("digest", "mention").agg(F.min(F.struct(
+    replaced = described.join(named, ["kind", "value"]).groupBy("digest", "mention").agg(F.min(F.struct(
         "rank", F.concat(F.substring("mention", F.lit(1), F.length("mention") - F.length("value")), "surrogate").alias(
             "placed"))).alias("best"))
     # a group holds the distinct mentions of one text

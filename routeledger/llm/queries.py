@@ -14,7 +14,14 @@ from routeledger.llm import (
     decontamination, lexical_search, licenses, packing, pii, secrets, text_duplicates, token_files, toxicity,
     vector_duplicates, warc)
 
-SURROGATE_KEY = "corpus"
+
+def surrogate_key() -> str:
+    """The secret that surrogates of personal data depend on, from the environment variable SURROGATE_KEY.
+
+    Without it a known key is used, with which anyone can test guesses against the output; set it for data that leaves
+    the house.
+    """
+    return os.environ.get("SURROGATE_KEY", "corpus")
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -63,7 +70,7 @@ def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents with personal data and secrets replaced."""
-    return pii.pseudonymised(table(spark, sf_dir, "documents"), SURROGATE_KEY)
+    return pii.pseudonymised(table(spark, sf_dir, "documents"), surrogate_key())
 
 
 def document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
