@@ -14,31 +14,43 @@ from routeledger.llm.queries import surrogate_key, table, word_tokenizer
 from routeledger.llm.storage import stored
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows whose doc_id is not in the single column of ``ids``; rows without one stay."""
-    return docs.join(ids.toDF("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """(row, document): every row of ``docs`` with a number of its own, so that missing or repeated doc_ids don't matter."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
+
+
+def texts(rows: DataFrame) -> DataFrame:
+    """Numbers and texts of numbered documents, for operations that tell documents apart by doc_id."""
+    return rows.select(F.col("row").alias("doc_id"), "document.text")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The numbered documents whose number is not in ``dropped`` (row)."""
+    return rows.join(stored(dropped, "dropped"), "row", "left_anti").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold."""
     model = toxicity.fit(docs, table(spark, sf_dir, "labels"))
-    return toxicity.with_scores(docs, model, "_toxicity").where(F.col("_toxicity") < toxicity.THRESHOLD).drop("_toxicity")
+    score = "_".join(["score", *docs.columns])  # longer than any column's name
+    return toxicity.with_scores(docs, model, score).where(F.col(score) < toxicity.THRESHOLD).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates; of rows that repeat a doc_id one stays as well."""
-    found = stored(text_duplicates.near_duplicates(docs), "duplicates")
-    kept = without_ids(docs, found.where(~F.col("kept")).select("doc_id"))
-    repeated = found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    repeated = stored(repeated, "repeated")
-    return without_ids(kept, repeated).unionByName(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns))
+    """One document of each group of near-duplicates, that with the smallest doc_id."""
+    rows = numbered(docs)
+    classes = stored(text_duplicates.near_duplicates(texts(rows)).select(F.col("doc_id").alias("row"), "component_id").join(
+        rows.select("row", "document.doc_id"), "row"), "classes")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = classes.groupBy("component_id").agg(F.min_by("row", order).alias("row"))
+    return without(rows, classes.join(kept, "row", "left_anti").select("row"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    found = decontamination.contaminated(docs, table(spark, sf_dir, "benchmark"))
-    return without_ids(docs, stored(found.select("doc_id"), "contaminated"))
+    rows = numbered(docs)
+    found = decontamination.contaminated(texts(rows), table(spark, sf_dir, "benchmark"))
+    return without(rows, found.select(F.col("doc_id").alias("row")).distinct())
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
