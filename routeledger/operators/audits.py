@@ -81,7 +81,7 @@ def top_failure_reasons(prepared: DataFrame, top: int = 5) -> DataFrame:
     """
     failed = prepared.where(F.col("reason").isNotNull()).withColumn("reason", normalise_reason("reason"))
     counts = failed.groupBy("month", "reason").agg(F.count(F.lit(1)).alias("failed"))
-    totals = failed.groupBy("month").agg(F.count(F.lit(1)).alias("month_failed"))
+    totals = counts.groupBy("month").agg(F.sum("failed").alias("month_failed"))
     w = Window.partitionBy("month").orderBy(F.col("failed").desc())
     top_rows = counts.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= top)
     return (top_rows.join(totals, "month")

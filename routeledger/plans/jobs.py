@@ -11,12 +11,12 @@ import re
 import warnings
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeledger.operators import completion, damage, enrich, finance, incidents, plan_fact, reconciliation, trips
 from routeledger.operators.joins import reuse
-from routeledger.rules import SCOPE_ALL
+from routeledger.rules import SCOPE_ALL, UNKNOWN_GROUP
 from routeledger.sources import sinks
 from routeledger.sources.delivered import DeliveredFiles
 from routeledger.sources.exports import read_trip_exports
@@ -89,8 +89,9 @@ class Layout:
     def damage_matrix(self) -> str:
         return self._p("damage_matrix")
 
-    def unclassified(self, month: dt.date) -> str:
-        return self._p(f"unclassified_incidents/month={month.isoformat()}")
+    @property
+    def unclassified(self) -> str:
+        return self._p("unclassified_incidents")
 
 
 # ---------------------------------------------------------------- trips
@@ -212,9 +213,9 @@ def completion_report_job(spark: SparkSession, layout: Layout, month: str) -> Da
     base = completion.completion_base(stored_prepared_trips(spark, layout, month))
     pivot = completion.completion_pivot(base)
     summary = completion.completion_site_summary(base).drop("month")
-    sinks.replace_csv_report(completion.completion_display_order(pivot).drop("month").coalesce(1),
+    sinks.replace_csv_report(completion.completion_display_order(pivot).drop("month"),
                              layout.completion_pivot(first))
-    sinks.replace_csv_report(summary.coalesce(1), layout.completion_summary(first))
+    sinks.replace_csv_report(summary, layout.completion_summary(first))
     return pivot
 
 
@@ -247,6 +248,42 @@ def reconcile_reports_job(spark: SparkSession, layout: Layout) -> DataFrame:
     return coverage
 
 
+def _unclassified(facts: DataFrame) -> DataFrame:
+    """Incidents that no responsibility rule fits, with the conditions that each one met."""
+    return facts.where(F.col("grp") == UNKNOWN_GROUP).select(
+        "register", "id", "event_date", "department", "reason", *incidents.rule_flags(F.col("department")))
+
+
+def _damage_rows(facts: DataFrame, daily_rows: DataFrame, fleet_units: DataFrame, days: Column | None = None) -> DataFrame:
+    """Responsibility matrix overall and per site for ``days``, by default all months with incidents or trips.
+
+    ``daily_rows`` is the published daily plan/fact table, whose penalties the damage is measured against.
+    """
+    overall = F.col("scope") == SCOPE_ALL
+    daily = daily_rows.where(overall).select("trip_date", "max_damage")
+    daily_by_site = daily_rows.where(~overall).select(F.col("scope").alias("site"), "trip_date", "max_damage")
+    by_site = reuse(damage.damage_by_site_group(facts))
+    days = damage.report_days((by_site, "event_date"), (daily, "trip_date")) if days is None else days
+    return damage.damage_report_rows(
+        damage.damage_matrix(damage.day_spine(facts.sparkSession, days), damage.damage_all_sites(by_site), daily),
+        damage.damage_matrix_by_site(damage.site_spine(fleet_units, days), by_site, daily_by_site))
+
+
+def publish_damage(spark: SparkSession, source_root: str, layout: Layout) -> DataFrame:
+    """Responsibility matrix of all months, returned as it was published by month and scope.
+
+    Needs the published daily plan/fact table. Unclassified incidents are stored by month beside it.
+    """
+    t = TransitTables(spark, source_root)
+    facts = incidents.incident_facts(t.forecast_incidents, t.confirmed_incidents, t.forecast_prices, t.confirmed_prices,
+                                     t.event_rules, t.fleet_units)
+    month = F.trunc("event_date", "month")
+    sinks.write_partitions(_unclassified(facts).withColumn("month", month), layout.unclassified, ["month"])
+    rows = _damage_rows(facts, spark.read.parquet(layout.plan_fact_daily), t.fleet_units)
+    sinks.write_partitions(rows.withColumn("month", month), layout.damage_matrix, ["month", "scope"])
+    return spark.read.schema(rows.schema).parquet(layout.damage_matrix).select(*rows.columns)
+
+
 def damage_report_job(spark: SparkSession, source_root: str, layout: Layout, month: str) -> DataFrame:
     """Publish the month's responsibility matrix overall and per site, with unclassified incidents aside.
 
@@ -258,21 +295,10 @@ def damage_report_job(spark: SparkSession, source_root: str, layout: Layout, mon
     in_month = F.col("event_date").between(F.lit(first), F.lit(last))
     facts = incidents.incident_facts(t.forecast_incidents.where(in_month), t.confirmed_incidents.where(in_month),
                                      t.forecast_prices, t.confirmed_prices, t.event_rules, t.fleet_units)
-    sinks.replace_table(facts.where(F.col("grp") == "unknown")
-                        .select("register", "id", "event_date", "department", "reason",
-                                *incidents.rule_flags(F.col("department"))),
-                        layout.unclassified(first))
-    daily_rows = (spark.read.parquet(layout.plan_fact_daily)
-                  .where(F.col("month") == F.lit(first)))
-    daily = daily_rows.where(F.col("scope") == SCOPE_ALL).select("trip_date", "max_damage")
-    daily_by_site = (daily_rows.where(F.col("scope") != SCOPE_ALL)
-                     .select(F.col("scope").alias("site"), "trip_date", "max_damage"))
-    by_site = reuse(damage.damage_by_site_group(facts))
-    all_sites = damage.damage_all_sites(by_site)
-    days = damage.calendar_days(F.lit(first), F.lit(last))
-    overall = damage.damage_matrix(damage.day_spine(spark, days), all_sites, daily)
-    per_site = damage.damage_matrix_by_site(damage.site_spine(t.fleet_units, days), by_site, daily_by_site)
-    rows = damage.damage_report_rows(overall, per_site).withColumn("month", F.lit(first))
+    sinks.replace_month(_unclassified(facts).withColumn("month", F.lit(first)), layout.unclassified, first)
+    daily_rows = spark.read.parquet(layout.plan_fact_daily).where(F.col("month") == F.lit(first))
+    rows = _damage_rows(facts, daily_rows, t.fleet_units, damage.calendar_days(F.lit(first), F.lit(last)))
+    rows = rows.withColumn("month", F.lit(first))
     sinks.replace_month_blocks(rows, layout.damage_matrix, first, "scope")
     return rows
 

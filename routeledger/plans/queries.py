@@ -423,7 +423,7 @@ def daily_loss_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def department_imputation_model(spark: SparkSession, root: str) -> DataFrame:
     """Suggested responsibility group for incidents the rules leave unknown."""
-    return models.responsibility_suggestions(_facts(spark, root, with_site=False))[0]
+    return models.responsibility_suggestions(_facts(spark, root, with_site=False))
 
 
 def route_profile_clusters(spark: SparkSession, root: str) -> DataFrame:

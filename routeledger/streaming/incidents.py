@@ -22,7 +22,7 @@ from routeledger.operators import incidents as inc
 from routeledger.operators.damage import recorded_in_time
 from routeledger.operators.joins import bounded_broadcast, input_sizes
 from routeledger.rules import DEFAULT_RULES, ReportRules
-from routeledger.streaming.state import merge_updates
+from routeledger.streaming.state import materialise, merge_updates
 
 
 INCIDENT_FILES = T.StructType([*schemas.INCIDENTS.fields, T.StructField("register", T.StringType())])
@@ -64,10 +64,13 @@ def incident_damage_total(rules: ReportRules = DEFAULT_RULES) -> Column:
 
 def priced_incident_rows(stream: DataFrame, prices: DataFrame, event_rules: DataFrame,
                          fleet_units: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """One row per counted, priced incident with its damage total, group and site (stream-static joins)."""
+    """One row per counted, priced incident with its damage total, group and site (stream-static joins).
+
+    Prices are folded once, when the stream starts.
+    """
     sizes = input_sizes({"prices": (prices, None), "event_rules": (event_rules, None),
                          "fleet_units": (fleet_units, None)})
-    folded = bounded_broadcast(folded_prices(prices), sizes["prices"])
+    folded = bounded_broadcast(materialise(folded_prices(prices)), sizes["prices"])
     ev = bounded_broadcast(event_rules.select(F.col("event").alias("rule_event"),
                                               F.col("department").alias("rule_department"), "penalty_free"),
                            sizes["event_rules"])

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from routeledger.plans import jobs, queries
+from routeledger.plans import jobs, published, queries
 from tests.oracle import rows_equal
 
 
@@ -101,3 +101,16 @@ def test_rerun_of_a_month_drops_blocks_that_are_gone(spark, tmp_path):
         sinks.replace_month_blocks(rows, path, month, "scope")
     sinks.replace_month_blocks(rows, path, dt.date(2025, 2, 1), "scope")
     assert {(r.month, r.scope) for r in spark.read.parquet(path).collect()} == {(month, "all"), (dt.date(2025, 2, 1), "all")}
+
+
+def test_damage_report_is_stored_by_month_and_scope(spark, odd_root, tmp_path):
+    layout = jobs.Layout(str(tmp_path / "out"))
+    got = published.damage_report(spark, odd_root, layout.root)
+    want = queries.damage_report(spark, odd_root)
+    got_rows, want_rows = _rows(got, want.columns), _rows(want, want.columns)
+    assert want_rows and len(got_rows) == len(want_rows)
+    assert all(rows_equal(a, b) for a, b in zip(got_rows, want_rows))
+    unclassified = spark.read.parquet(layout.unclassified)
+    audit = queries.unclassified_audit(spark, odd_root)
+    assert _rows(unclassified, ["register", "id"]) == _rows(audit, ["register", "id"])
+    assert unclassified.where("month != trunc(event_date, 'month')").isEmpty()

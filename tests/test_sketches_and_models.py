@@ -78,10 +78,9 @@ def test_trip_failure_scores_are_probabilities_no_worse_than_constant(spark, sma
 
 def test_responsibility_suggestions_beat_majority(spark, small_root):
     facts = queries._facts(spark, small_root, with_site=False)
-    suggestions, quality = models.responsibility_suggestions(facts)
-    q = quality.first()
+    q = models.suggestion_quality(facts).first()
     assert q.accuracy > q.baseline_accuracy
-    rows = suggestions.collect()
+    rows = models.responsibility_suggestions(facts).collect()
     unknown = facts.where("grp = 'unknown'").select("register", "id").distinct().count()
     assert len(rows) == unknown
     assert all(r.suggested in ("no_driver", "repair", "operations", "other", "oedo") and 0 <= r.confidence <= 1
