@@ -21,8 +21,8 @@ from routeledger.llm.words import random_odd
 #: Labelled documents that the classifier is fitted on, at most.
 SAMPLE_ROWS = 12_000
 THRESHOLD = 0.7
-#: Tasks that count n-grams; each sends a table of 8 MB to the driver.
-COUNT_TASKS = 8
+#: Tasks that count n-grams, each in a table of 8 MB, and slices in which the tables are added up.
+COUNT_TASKS, SLICES = 8, 32
 
 GRAM_SIZES = (4, 5)
 TABLE_BITS = 20
@@ -127,22 +127,28 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS)
     sample = stored(texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id").agg(
         F.min("text").alias("text"), F.first("toxic").alias("toxic")), "labelled")
 
+    sizes = {int(row["toxic"]): row["count"] for row in sample.groupBy("toxic").count().collect()}
+    n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
+    if not n_clean or not n_toxic:
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 30.0 if n_toxic else -30.0)
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, sizes = np.zeros((2, 1 << TABLE_BITS), np.int32), np.zeros(2, np.int64)
+        counts = np.zeros((2, 1 << TABLE_BITS), np.int32)
         for batch in batches:
             toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
             counts += _class_counts((text.as_py() for text in batch.column(0)), toxic)
-            sizes += np.bincount(toxic, minlength=2)
-        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()]), pa.array([sizes.tolist()])], names=["counts", "sizes"])
-
-    # a table of fixed size from each of a few tasks
-    tables = sample.select("text", "toxic").coalesce(COUNT_TASKS).mapInArrow(
-        counted, "counts binary, sizes array<long>").collect()
-    n_clean, n_toxic = np.sum([row["sizes"] for row in tables], axis=0) if tables else (0, 0)
-    if not n_clean or not n_toxic:
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 30.0 if n_toxic else -30.0)
-    counts = sum(np.frombuffer(row["counts"], np.int32).reshape(2, -1) for row in tables)
-    used, ratio = _selected(counts, n_clean, n_toxic)
+        slices = [part.tobytes() for part in np.split(counts, SLICES, axis=1)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(slices)], names=["slice", "counts"])
+
+    def selected(tables: pa.Table) -> pa.Table:
+        counts = sum(np.frombuffer(part.as_py(), np.int32).reshape(2, -1) for part in tables["counts"])
+        places, ratio = _selected(counts, n_clean, n_toxic)
+        return pa.table({"place": places + tables["slice"][0].as_py() * counts.shape[1], "ratio": ratio})
+
+    # at most one row per place of the table
+    features = (sample.select("text", "toxic").coalesce(COUNT_TASKS).mapInArrow(counted, "slice int, counts binary")
+                .groupBy("slice").applyInArrow(selected, "place long, ratio double").toArrow().sort_by("place"))
+    used, ratio = features["place"].to_numpy(), features["ratio"].to_numpy()
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
