@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from routeledger.functions.text import digits_key
 from routeledger.operators.enrich import ASOF_DISTANCE_SQL, clear_excused_reason
+from routeledger.operators.joins import reuse
 from routeledger.rules import DEFAULT_RULES, ReportRules
 
 #: A vehicle is due for a service each time it has driven this many km.
@@ -42,7 +43,7 @@ def failure_risk(trips: DataFrame, vehicles: DataFrame, since: dt.date) -> DataF
     counts = trips.groupBy("vehicle_id").agg(
         F.count_if(~before).alias("trips"), F.count_if(~before & F.col("failed")).alias("failed"),
         F.count_if(before).alias("n"), F.count_if(before & F.col("failed")).alias("k"))
-    counts = counts.join(vehicles.select("vehicle_id", "model").dropDuplicates(["vehicle_id"]), "vehicle_id", "left")
+    counts = reuse(counts.join(vehicles.select("vehicle_id", "model").dropDuplicates(["vehicle_id"]), "vehicle_id", "left"))
     total = counts.agg(F.sum("n").alias("n"), F.sum("k").alias("k"), F.count_if(F.col("n") > 0).alias("vehicles"),
                        F.sum(F.col("n").cast("double") * F.col("n")).alias("squares")).first()
     rate = total["k"] / total["n"] if total["n"] else 0.5
