@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from routeledger.functions.dates import utc_midnight_seconds
 from routeledger.operators import enrich, plan_fact, trips
+from routeledger.operators.joins import repeated_keys_apart
 
 #: A month's report is closed at 00:00 UTC on this day of the next month.
 CLOSING_DAY = 2
@@ -25,7 +26,9 @@ def reported_trip_versions(trip_records: DataFrame) -> DataFrame:
     copies of a version hold for no time at all, except for one.
     """
     following = F.lead("exported_at").over(Window.partitionBy("trip_id").orderBy("exported_at"))
-    versions = trips.with_service_date(trip_records.withColumn("replaced_at", following))
+    once, again = repeated_keys_apart(trip_records, "trip_id")
+    versions = trips.with_service_date(again.withColumn("replaced_at", following).unionByName(
+        once.withColumn("replaced_at", F.lit(None).cast("timestamp"))))
     closing = _closing_micros(F.col("month"))
     held = ((F.unix_micros("exported_at") < closing)
             & (F.col("replaced_at").isNull() | (F.unix_micros("replaced_at") >= closing)))
