@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from routeledger.functions.dates import utc_date
 from routeledger.operators import enrich, plan_fact, trips
+from routeledger.operators.joins import repeated_keys_apart
 
 FIGURES = ("plan_trips", "fact_trips", "fact_cost")
 
@@ -17,11 +18,13 @@ def trip_versions_by_day(trip_records: DataFrame) -> DataFrame:
     Of the exports of one UTC day only a trip's latest counts. ``valid_to`` is null while no later day replaces it.
     """
     values = F.struct("exported_at", *trips.TRIP_VALUE_COLUMNS)
-    daily = (trip_records.groupBy("trip_id", utc_date("exported_at").alias("valid_from"))
+    once, again = repeated_keys_apart(trip_records, "trip_id")
+    daily = (again.groupBy("trip_id", utc_date("exported_at").alias("valid_from"))
              .agg(F.max_by(values, "exported_at").alias("version")))
     following = F.lead("valid_from").over(Window.partitionBy("trip_id").orderBy("valid_from"))
-    return trips.with_service_date(daily.withColumn("valid_to", following)
-                                   .select("trip_id", "valid_from", "valid_to", "version.*"))
+    replaced = daily.withColumn("valid_to", following).select("trip_id", "valid_from", "valid_to", "version.*")
+    never = once.select("*", utc_date("exported_at").alias("valid_from"), F.lit(None).cast("date").alias("valid_to"))
+    return trips.with_service_date(replaced.unionByName(never.select(*replaced.columns)))
 
 
 def plan_fact_revisions(trip_records: DataFrame, distances: DataFrame, capacities: DataFrame, rates: DataFrame,
