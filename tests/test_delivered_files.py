@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import gzip
 import io
 import zipfile
 
@@ -84,3 +85,12 @@ def test_finance_job_needs_no_other_report(spark, small_root, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["finance_route_month"]
     assert {(r.month, r.route): (r.plan_trips, r.fact_km) for r in stored} == {
         key: (r.plan_trips, r.fact_km) for key, r in restated.items() if r.plan_trips}
+
+
+def test_compressed_exports_are_read(spark, tmp_path):
+    heading = "trip_id,route,trip_date,reason,direction,planned_start,duty,export_file,exported_at\n"
+    # made-up exports
+    with gzip.open(tmp_path / "day.csv.gz", "wt", encoding="utf-8") as file:
+        file.write(heading + "1,0105,01.01.2025,,НП,10:00,7,day.csv,2025-01-02T07:45:00Z\n")
+    (tmp_path / "next.csv").write_text(heading + "2,5,02.01.2025,,НП,10:00,7,next.csv,2025-01-03T07:45:00Z\n", encoding="utf-8")
+    assert sorted((r.trip_id, r.route) for r in read_export_files(spark, str(tmp_path)).collect()) == [(1, "0105"), (2, "5")]
