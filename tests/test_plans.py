@@ -30,7 +30,9 @@ def test_no_python_rows_or_cartesian_products(spark, small_root, name):
 def test_lookups_are_broadcast_and_trips_read_once(spark, small_root):
     text = plan_text(queries.prepared_trips(spark, small_root))
     assert text.count("BroadcastHashJoin") >= 5
-    assert text.count("trip_records.parquet]") == 1
+    # whole rows of trips exported once and of those exported again, each with the ids that tell them apart
+    scans = re.findall(r"trip_records\.parquet\]\n(?:Pushed.*\n)?ReadSchema: (.*)", text)
+    assert len(scans) == text.count("trip_records.parquet]") == 4 and scans.count("struct<trip_id:bigint>") == 2
     assert "SortMergeJoin" not in text
 
 
@@ -52,7 +54,11 @@ def test_register_month_filter_reaches_the_scan(spark, small_root):
 
 def test_consolidation_partial_aggregate_before_shuffle(spark, small_root):
     text = plan_text(queries.current_trips(spark, small_root))
-    assert "partial_max_by" in text and text.count("Exchange (") == 1
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
+    # ids and their bitmap for each of the two parts, and whole rows only once, after the partial aggregate
+    assert "partial_max_by" in text and sorted(re.sub(r"#\d+L?", "", columns) for columns in shuffled) == [
+        "_word, bit_or", "_word, bit_or", "trip_id, count", "trip_id, count",
+        "trip_id, valueWithExtremumOrdering, extremumOrdering"]
 
 
 @pytest.mark.parametrize("name", ["trip_audit_sample", "top_failure_reasons", "route_loss_ranking"])
