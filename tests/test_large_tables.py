@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from routeledger.operators import enrich, plan_fact, trips
 from routeledger.operators.joins import repeated_keys_apart, reuse
-from routeledger.plans import queries
+from routeledger.plans import jobs, queries
 from routeledger.sources.tables import TransitTables
 
 
@@ -49,3 +51,22 @@ def test_one_roster_row_per_route_and_day(spark):
 def test_intermediates_are_stored_as_parquet(spark):
     kept = reuse(spark.range(5))
     assert kept.count() == 5 and kept.inputFiles() and all(name.endswith(".parquet") for name in kept.inputFiles())
+
+
+def test_stored_trips_are_dealt_once(spark):
+    exports = [(1, "01.02.2025", 1), (1, None, 2), (2, "x", 1), (2, "03.02.2025", 2), (3, "04.03.2025", 1), (4, "", 1)]
+    records = spark.createDataFrame(exports, "trip_id long, trip_date string, version int").selectExpr(
+        "trip_id", "'7' as route", "trip_date", "string(null) as reason", "'КП' as direction", "'05:00' as planned_start",
+        "'1' as duty", "concat('v', version) as export_file", "timestamp_seconds(version) as exported_at")
+    dated, undated = trips.dated_trips_by_id(records), trips.undated_trips(records)
+    assert sorted((r.trip_id, r.export_file, r.month.month) for r in dated.collect()) == [(2, "v2", 2), (3, "v1", 3)]
+    assert sorted((r.trip_id, r.export_file, r.month) for r in undated.collect()) == [(1, "v2", None), (4, "v1", None)]
+    plan = trips.dated_trips_by_id(records)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning(trip_id") == 1
+
+
+def test_a_month_reads_only_its_days_of_the_roster(spark, small_root, tmp_path, monkeypatch):
+    seen, prepare = [], enrich.prepare_trips
+    monkeypatch.setattr(enrich, "prepare_trips", lambda *tables: seen.append(tables[-1]) or prepare(*tables))
+    jobs.prepare_trips_job(spark, small_root, jobs.Layout(str(tmp_path)), "2025-02")
+    assert {r.roster_date.replace(day=1) for r in seen[0].collect()} == {dt.date(2025, 2, 1)}
