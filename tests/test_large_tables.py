@@ -70,3 +70,13 @@ def test_a_month_reads_only_its_days_of_the_roster(spark, small_root, tmp_path,
     monkeypatch.setattr(enrich, "prepare_trips", lambda *tables: seen.append(tables[-1]) or prepare(*tables))
     jobs.prepare_trips_job(spark, small_root, jobs.Layout(str(tmp_path)), "2025-02")
     assert {r.roster_date.replace(day=1) for r in seen[0].collect()} == {dt.date(2025, 2, 1)}
+
+
+def test_damage_reports_price_incidents_once(spark, small_root, tmp_path, monkeypatch):
+    seen, unclassified = [], jobs._unclassified
+    monkeypatch.setattr(jobs, "_unclassified", lambda facts: seen.append(facts) or unclassified(facts))
+    layout = jobs.Layout(str(tmp_path))
+    jobs.plan_fact_report_job(spark, small_root, layout, "2025-02")
+    jobs.damage_report_job(spark, small_root, layout, "2025-02")
+    jobs.publish_damage(spark, small_root, layout)
+    assert len(seen) == 2 and all("Join" not in _plan(facts) for facts in seen)
