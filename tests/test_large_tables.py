@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from routeledger.operators import enrich, plan_fact, trips
 from routeledger.operators.joins import repeated_keys_apart, reuse
 from routeledger.plans import jobs, queries
@@ -80,3 +82,16 @@ def test_damage_reports_price_incidents_once(spark, small_root, tmp_path, monkey
     jobs.damage_report_job(spark, small_root, layout, "2025-02")
     jobs.publish_damage(spark, small_root, layout)
     assert len(seen) == 2 and all("Join" not in _plan(facts) for facts in seen)
+
+
+@pytest.mark.parametrize("report", [
+    "site_daily_scorecard",
+])
+def test_counting_reports_carry_no_texts_of_trips(spark, small_root, monkeypatch, report):
+    seen, totals = [], plan_fact.daily_totals
+    monkeypatch.setattr(plan_fact, "daily_totals", lambda rows, **by: seen.append((rows, by)) or totals(rows, **by))
+    getattr(queries, report)(spark, small_root)
+    (rows, by), = seen
+    texts = rows.select("reason", "planned_start").distinct().collect()
+    assert {text for row in texts for text in row} == {None, ""}
+    assert sorted(totals(rows, **by).collect()) == sorted(totals(queries.prepared_trips(spark, small_root), **by).collect())
