@@ -88,6 +88,7 @@ def test_damage_reports_price_incidents_once(spark, small_root, tmp_path, monkey
     "site_daily_scorecard",
     "plan_fact_daily_by_site",
     "damage_matrix_by_unit",
+    "plan_fact_daily_by_unit",
 ])
 def test_counting_reports_carry_no_texts_of_trips(spark, small_root, monkeypatch, report):
     seen, totals = [], plan_fact.daily_totals
